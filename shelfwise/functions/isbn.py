@@ -34,6 +34,31 @@ def isbn10_check_char(body: Column) -> Column:
     return F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
 
 
+def squeeze_isbn(raw: Column | str) -> Column:
+    """Blanks and hyphens deleted, letters upper-cased."""
+    raw = F.col(raw) if isinstance(raw, str) else raw
+    return F.upper(F.regexp_replace(raw, r"[\s-]", ""))
+
+
+def canonical_from_squeezed(squeezed: Column) -> Column:
+    """Canonical ISBN-10 of an already squeezed spelling, or NULL."""
+    is_978 = squeezed.rlike(r"^978[0-9]{10}$")
+    body = F.substring(squeezed, 4, 9)
+    candidate = F.when(is_978, F.concat(body, isbn10_check_char(body))).otherwise(squeezed)
+    return F.when(candidate.rlike(CANONICAL_PATTERN), candidate)
+
+
+def with_canonical_isbn(df, raw: str, out: str):
+    """Add column ``out``, the canonical ISBN of column ``raw``.
+
+    Computed in two projections, so the squeezed text is evaluated once per
+    row even inside wide expressions.
+    """
+    tmp = f"_{out}_squeezed"
+    return (df.withColumn(tmp, squeeze_isbn(F.col(raw)))
+            .withColumn(out, canonical_from_squeezed(F.col(tmp))).drop(tmp))
+
+
 def canonical_isbn(raw: Column | str) -> Column:
     """The canonical ISBN-10 of a raw spelling, or NULL when there is none."""
     raw = F.col(raw) if isinstance(raw, str) else raw

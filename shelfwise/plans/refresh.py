@@ -60,19 +60,16 @@ class RefreshResult:
     published: str | None
 
 
-def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) -> Prepared:
-    """Validate, number and split one snapshot of raw ratings.
+def prepare_typed(ratings: DataFrame, workdir: str | None = None, split_seed: int = 42,
+                  quarantine: DataFrame | None = None) -> Prepared:
+    """Number the ISBNs of typed ratings and label them train or test.
 
-    Typed ratings, quarantine, ISBN dictionary and labelled ratings are
-    written as tables under ``workdir`` and read back, so every later step
-    sees the same snapshot and lineage stays short.
+    The ISBN dictionary and the labelled ratings are written as tables under
+    ``workdir`` and read back, so every later step sees one snapshot and
+    lineage stays short.
     """
-    spark = raw.sparkSession
+    spark = ratings.sparkSession
     workdir = workdir or new_scratch_path(spark, "refresh")
-    annotated = annotate(raw)
-    typed_ratings(annotated).write.parquet(f"{workdir}/ratings")
-    rejected_rows(annotated).write.parquet(f"{workdir}/quarantine")
-    ratings = spark.read.parquet(f"{workdir}/ratings")
     dictionary = frequency_dictionary(ratings, "isbn")
     dictionary.write.parquet(f"{workdir}/isbn_dictionary")
     dictionary = spark.read.parquet(f"{workdir}/isbn_dictionary")
@@ -80,8 +77,22 @@ def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) ->
                 .join(dictionary.select(F.col("label").alias("isbn"),
                                         F.col("idx").alias("item_idx")), "isbn"))
     labelled.write.parquet(f"{workdir}/labelled")
-    return Prepared(ratings, spark.read.parquet(f"{workdir}/quarantine"), dictionary,
-                    spark.read.parquet(f"{workdir}/labelled"))
+    if quarantine is None:
+        quarantine = spark.createDataFrame([], "user_id bigint, isbn string, rating int, "
+                                               "rated_at timestamp, loaded_at timestamp, reason string")
+    return Prepared(ratings, quarantine, dictionary, spark.read.parquet(f"{workdir}/labelled"))
+
+
+def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) -> Prepared:
+    """Validate one snapshot of raw ratings, quarantine failing rows, then
+    number and split the valid ones (see :func:`prepare_typed`)."""
+    spark = raw.sparkSession
+    workdir = workdir or new_scratch_path(spark, "refresh")
+    annotated = annotate(raw)
+    typed_ratings(annotated).write.parquet(f"{workdir}/ratings")
+    rejected_rows(annotated).write.parquet(f"{workdir}/quarantine")
+    return prepare_typed(spark.read.parquet(f"{workdir}/ratings"), workdir, split_seed,
+                         spark.read.parquet(f"{workdir}/quarantine"))
 
 
 def fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
@@ -106,13 +117,13 @@ def heldout_rmse(model: ALSModel | None, prepared: Prepared) -> DataFrame:
     return metrics.rmse(scored)
 
 
-def refresh(raw: DataFrame, publish_target: str | None = None, workdir: str | None = None,
+def refresh(raw: DataFrame | None, publish_target: str | None = None, workdir: str | None = None,
             k: int = TOP_K, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
             seed: int = 42, split_seed: int = 42, num_user_blocks: int = 10,
             num_item_blocks: int = 10, prepared: Prepared | None = None) -> RefreshResult:
     """The whole refresh over one snapshot; publishes when a target is given."""
-    spark = raw.sparkSession
     prepared = prepared or prepare(raw, workdir, split_seed)
+    spark = prepared.ratings.sparkSession
     model = fit(prepared.train, rank, max_iter, reg, seed, num_user_blocks, num_item_blocks)
     if model is None:
         ranked = empty_ranked(spark)
