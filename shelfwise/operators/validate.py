@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.functions.isbn import canonical_isbn
+from shelfwise.functions.isbn import with_canonical_isbn
 from shelfwise.functions.tokens import INT32_MAX, INT32_MIN
 
 RATING_MIN = 0
@@ -37,8 +37,7 @@ def valid_user(user: Column) -> Column:
 def annotate(raw: DataFrame, isbn_col: str = "isbn", rating_col: str = "rating",
              user_col: str = "user_id") -> DataFrame:
     """Add ``canonical`` and ``reason`` (NULL for a valid row) to raw rows."""
-    canonical = canonical_isbn(F.col(isbn_col))
-    with_key = raw.withColumn("canonical", canonical)
+    with_key = with_canonical_isbn(raw, isbn_col, "canonical")
     reason = (F.when(F.col("canonical").isNull(), F.lit(REASON_ISBN))
               .when(~valid_rating(F.col(rating_col)), F.lit(REASON_RATING))
               .when(~valid_user(F.col(user_col)), F.lit(REASON_USER)))

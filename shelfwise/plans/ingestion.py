@@ -23,7 +23,7 @@ from shelfwise.operators.validate import (
     ingest_to_tables,
     valid_rating,
 )
-from shelfwise.plans.reference_sql import VALID_RATINGS_CTE
+from shelfwise.plans.reference_sql import VALID_RATINGS_CTE, canonical_isbn_ctes
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.tables import read_table, snapshot
 
@@ -141,14 +141,12 @@ SELECT user_id, isbn, rating, rated_at, loaded_at, reason FROM annotated WHERE r
 
 SNAPSHOT_RATES_SQL = "SELECT user_id, isbn, rating, rated_at, loaded_at, source FROM rates"
 
-NORMALIZE_ISBN_SQL = "WITH " + VALID_RATINGS_CTE.replace("FROM rates", """FROM (
-    SELECT DISTINCT isbn, NULL::BIGINT AS user_id, NULL::INTEGER AS rating,
-           NULL::TIMESTAMPTZ AS rated_at, NULL::TIMESTAMPTZ AS loaded_at, NULL::VARCHAR AS source
-    FROM (SELECT isbn FROM rates UNION ALL SELECT isbn FROM score_requests)
-    WHERE isbn IS NOT NULL)""", 1) + """
+NORMALIZE_ISBN_SQL = "WITH " + canonical_isbn_ctes("n", """(
+    SELECT DISTINCT isbn FROM (SELECT isbn FROM rates UNION ALL SELECT isbn FROM score_requests)
+    WHERE isbn IS NOT NULL)""") + """
 SELECT a.isbn AS raw, a.canonical,
        CASE WHEN a.canonical IS NULL THEN NULL ELSE b.isbn IS NOT NULL END AS in_catalogue
-FROM annotated a LEFT JOIN books b ON a.canonical = b.isbn"""
+FROM n_canon a LEFT JOIN books b ON a.canonical = b.isbn"""
 
 ISBN_DECIMAL_CAST_SQL = r"""
 SELECT isbn,

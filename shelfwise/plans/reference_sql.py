@@ -1,19 +1,23 @@
 """Shared SQL fragments for cross-checking jobs with DuckDB.
 
-Each job module keeps its own full SQL beside the job that it checks; these
-common table expressions spell out, in DuckDB's dialect, the validation rule
-of the raw ratings table (``rates``) and the keyed split, so those SQL texts
-do not repeat them.
+Each job module keeps its own full SQL beside the job that it checks; the
+common table expressions here spell out, in DuckDB's dialect, the canonical
+ISBN rule, the validation of the raw ratings table (``rates``) and the keyed
+split, so those SQL texts do not repeat them.
 """
 
-# Canonical ISBN and validation reason of every raw rates row, then the valid
-# rows typed as ratings (``valid``). Weights 10..2 apply to the nine body
-# digits of a 978-prefixed ISBN-13.
-VALID_RATINGS_CTE = r"""
-_sq AS (
-  SELECT *, upper(regexp_replace(isbn, '[\s-]', '', 'g')) AS _squeezed FROM rates
+
+def canonical_isbn_ctes(prefix: str, source: str) -> str:
+    """CTEs ending in ``<prefix>_canon``: every column of ``source`` plus
+    ``canonical``, the canonical ISBN-10 of its ``isbn`` column or NULL.
+
+    Weights 10..2 apply to the nine body digits of a 978-prefixed ISBN-13.
+    """
+    return rf"""
+{prefix}_sq AS (
+  SELECT *, upper(regexp_replace(isbn, '[\s-]', '', 'g')) AS _squeezed FROM {source}
 ),
-_ck AS (
+{prefix}_ck AS (
   SELECT *, (11 - (10 * TRY_CAST(substr(_squeezed, 4, 1) AS INTEGER)
                  + 9 * TRY_CAST(substr(_squeezed, 5, 1) AS INTEGER)
                  + 8 * TRY_CAST(substr(_squeezed, 6, 1) AS INTEGER)
@@ -23,23 +27,32 @@ _ck AS (
                  + 4 * TRY_CAST(substr(_squeezed, 10, 1) AS INTEGER)
                  + 3 * TRY_CAST(substr(_squeezed, 11, 1) AS INTEGER)
                  + 2 * TRY_CAST(substr(_squeezed, 12, 1) AS INTEGER)) % 11) % 11 AS _check
-  FROM _sq
+  FROM {prefix}_sq
 ),
-_c10 AS (
-  SELECT *, CASE WHEN regexp_full_match(_squeezed, '978[0-9]{10}')
+{prefix}_c10 AS (
+  SELECT *, CASE WHEN regexp_full_match(_squeezed, '978[0-9]{{10}}')
                  THEN substr(_squeezed, 4, 9) || CASE WHEN _check = 10 THEN 'X'
                                                       ELSE CAST(_check AS VARCHAR) END
                  ELSE _squeezed END AS _cand
-  FROM _ck
+  FROM {prefix}_ck
 ),
+{prefix}_canon AS (
+  SELECT * EXCLUDE (_squeezed, _check, _cand),
+         CASE WHEN regexp_full_match(_cand, '[0-9]{{9}}[0-9X]') THEN _cand END AS canonical
+  FROM {prefix}_c10
+)"""
+
+
+# Validation reason of every raw rates row (``annotated``), then the valid rows
+# typed as ratings (``valid``).
+VALID_RATINGS_CTE = canonical_isbn_ctes("r", "rates") + r""",
 annotated AS (
-  SELECT user_id, isbn, rating, rated_at, loaded_at, source,
-         CASE WHEN regexp_full_match(_cand, '[0-9]{9}[0-9X]') THEN _cand END AS canonical,
-         CASE WHEN NOT coalesce(regexp_full_match(_cand, '[0-9]{9}[0-9X]'), false) THEN 'isbn'
+  SELECT user_id, isbn, rating, rated_at, loaded_at, source, canonical,
+         CASE WHEN canonical IS NULL THEN 'isbn'
               WHEN rating IS NULL OR rating < 0 OR rating > 10 THEN 'rating'
               WHEN user_id < -2147483648 OR user_id > 2147483647 THEN 'user_id'
          END AS reason
-  FROM _c10
+  FROM r_canon
 ),
 valid AS (
   SELECT CAST(user_id AS INTEGER) AS user_id, canonical AS isbn, CAST(rating AS INTEGER) AS rating,
@@ -57,3 +70,7 @@ labelled AS (
 ),
 train AS (SELECT * FROM labelled WHERE bucket < 80),
 test AS (SELECT * FROM labelled WHERE bucket >= 80)"""
+
+# Score requests with the canonical form of their ISBN (``requests``).
+REQUESTS_CTE = canonical_isbn_ctes("q", "score_requests") + """,
+requests AS (SELECT request_id, user_id, isbn AS raw_isbn, canonical AS isbn FROM q_canon)"""
