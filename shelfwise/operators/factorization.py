@@ -26,24 +26,79 @@ DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
 
 
+class FactorModel:
+    """A fitted factorization: user and item factor tables plus blocked top-k.
+
+    MLlib updates its "item" side first and its "user" side last in every
+    iteration. The recommender wants each sweep to place users first and
+    books last, so the model is fitted on the transposed matrix (books as
+    MLlib users); the objective is symmetric, so this is the same problem
+    with the sweep order the recommender specifies. This class hides the
+    transposition.
+    """
+
+    def __init__(self, als_model: ALSModel, user_col: str, item_col: str):
+        self.als_model = als_model
+        self.user_col = user_col
+        self.item_col = item_col
+
+    @property
+    def user_factors(self) -> DataFrame:
+        """``id`` (user), ``features`` ARRAY<FLOAT>."""
+        return self.als_model.itemFactors
+
+    @property
+    def item_factors(self) -> DataFrame:
+        """``id`` (item index), ``features`` ARRAY<FLOAT>."""
+        return self.als_model.userFactors
+
+    @property
+    def rank(self) -> int:
+        return self.als_model.rank
+
+    def recommend_for_all_users(self, k: int) -> DataFrame:
+        """``user_col``, ``recommendations`` ARRAY<STRUCT<item_col, rating>>, best first."""
+        return self.als_model.recommendForAllItems(k)
+
+    def recommend_for_user_subset(self, users: DataFrame, k: int) -> DataFrame:
+        return self.als_model.recommendForItemSubset(users, k)
+
+    def transform(self, pairs: DataFrame) -> DataFrame:
+        """MLlib's own scoring of (user, item) pairs, with its cold-start rule."""
+        return self.als_model.transform(pairs)
+
+    def save(self, path: str, overwrite: bool = False) -> None:
+        """Write the model to a folder; an existing folder is an error unless ``overwrite``."""
+        writer = self.als_model.write()
+        if overwrite:
+            writer = writer.overwrite()
+        writer.save(path)
+
+    @classmethod
+    def load(cls, path: str, user_col: str = "user_id", item_col: str = "item_idx") -> "FactorModel":
+        return cls(ALSModel.load(path), user_col, item_col)
+
+
 def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
             item_col: str = "item_idx", rating_col: str = "rating",
             num_user_blocks: int = 10, num_item_blocks: int = 10,
-            checkpoint_interval: int = 10, cold_start: str = "drop") -> ALSModel:
+            checkpoint_interval: int = 10, cold_start: str = "drop") -> FactorModel:
     """Fit ALS on rating rows; always seeded, so a rerun gives the same factors.
 
-    An empty training set cannot be fitted; callers skip the fit instead.
-    Lineage is cut every ``checkpoint_interval`` iterations in the shared
-    checkpoint folder.
+    Each of ``max_iter`` sweeps solves every user's factors and then every
+    item's. An empty training set cannot be fitted; callers skip the fit
+    instead. Lineage is cut every ``checkpoint_interval`` iterations in the
+    shared checkpoint folder.
     """
     scratch_root(train.sparkSession)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
-              userCol=user_col, itemCol=item_col, ratingCol=rating_col,
-              numUserBlocks=num_user_blocks, numItemBlocks=num_item_blocks,
+              userCol=item_col, itemCol=user_col, ratingCol=rating_col,
+              numUserBlocks=num_item_blocks, numItemBlocks=num_user_blocks,
               implicitPrefs=False, nonnegative=False,
               checkpointInterval=checkpoint_interval, coldStartStrategy=cold_start)
-    return als.fit(train.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col)))
+    rows = train.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col))
+    return FactorModel(als.fit(rows), user_col, item_col)
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -71,14 +126,14 @@ def score_pairs(pairs: DataFrame, user_factors: DataFrame, item_factors: DataFra
     return scored.withColumn(out, score).drop("_uid", "_uf", "_iid", "_if")
 
 
-def factor_table(model: ALSModel, dictionary: DataFrame, label: str = "label",
+def factor_table(model: FactorModel, dictionary: DataFrame, label: str = "label",
                  idx_col: str = "idx") -> DataFrame:
     """User and item factors as one table: ``side``, ``id`` (text), ``features``.
 
     Item ids are mapped back from integer indexes to their labels.
     """
-    users = model.userFactors.select(F.lit("user").alias("side"),
+    users = model.user_factors.select(F.lit("user").alias("side"),
                                      F.col("id").cast("string").alias("id"), "features")
-    items = (model.itemFactors.join(dictionary.select(F.col(idx_col).alias("id"), label), "id")
+    items = (model.item_factors.join(dictionary.select(F.col(idx_col).alias("id"), label), "id")
              .select(F.lit("item").alias("side"), F.col(label).alias("id"), "features"))
     return users.unionByName(items)

@@ -1,6 +1,6 @@
 """Top-k recommendation lists and their table shapes.
 
-Scores come from MLlib's blocked top-k (``recommendForAllUsers``), which
+Scores come from MLlib's blocked top-k, which
 multiplies blocks of user and item factors and keeps a bounded heap per user,
 so no user x item pair is ever materialised as a row. Item indexes are mapped
 back to labels with a dictionary join.
@@ -10,10 +10,11 @@ from __future__ import annotations
 
 import math
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from shelfwise.operators.factorization import FactorModel
+
 
 def _explode_recs(recs: DataFrame, user_col: str, item_col: str) -> DataFrame:
     return (recs.select(user_col, F.posexplode("recommendations").alias("_pos", "_rec"))
@@ -28,7 +29,7 @@ def _label(ranked: DataFrame, dictionary: DataFrame, label: str, idx_col: str,
     return ranked.join(lookup, "_idx").drop("_idx")
 
 
-def recommend_ranked(model: ALSModel, dictionary: DataFrame, k: int = 10,
+def recommend_ranked(model: FactorModel, dictionary: DataFrame, k: int = 10,
                      user_col: str = "user_id", item_col: str = "item_idx",
                      label: str = "label", idx_col: str = "idx", out: str = "isbn") -> DataFrame:
     """For every trained user, the k best-scoring trained items, one row per rank.
@@ -37,7 +38,7 @@ def recommend_ranked(model: ALSModel, dictionary: DataFrame, k: int = 10,
     ``score``. Already-rated items may appear; order among equal scores is
     unspecified.
     """
-    ranked = _explode_recs(model.recommendForAllUsers(k), user_col, item_col)
+    ranked = _explode_recs(model.recommend_for_all_users(k), user_col, item_col)
     return _label(ranked, dictionary, label, idx_col, out).select(user_col, "rank", out, "score")
 
 
@@ -83,7 +84,7 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def recommend_unseen(model: ALSModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
+def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
                      user_col: str = "user_id", item_col: str = "item_idx",
                      label: str = "label", idx_col: str = "idx", out: str = "isbn") -> DataFrame:
     """Each user's k best-scoring items among those not rated in ``train``.
@@ -94,7 +95,7 @@ def recommend_unseen(model: ALSModel, train: DataFrame, dictionary: DataFrame, k
     item). The number of tiers grows with log2 of the largest r only.
     """
     rated = train.select(user_col, item_col).distinct()
-    n_items = model.itemFactors.count()
+    n_items = model.item_factors.count()
     counts = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r"))
     tiered = counts.withColumn(
         "_tier", F.ceil(F.log2(F.greatest(F.col("_r"), F.lit(1)).cast("double"))).cast("int"))
@@ -103,7 +104,7 @@ def recommend_unseen(model: ALSModel, train: DataFrame, dictionary: DataFrame, k
     for t in tiers:
         want = int(min(k + 2 ** t, n_items))
         users = tiered.filter(F.col("_tier") == t).select(user_col)
-        part = _explode_recs(model.recommendForUserSubset(users, want), user_col, item_col)
+        part = _explode_recs(model.recommend_for_user_subset(users, want), user_col, item_col)
         candidates = part if candidates is None else candidates.unionByName(part)
     if candidates is None:
         schema = f"{user_col} int, rank int, {out} string, score float"

@@ -11,7 +11,6 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,12 +30,12 @@ GRID_REGS = (0.01, 0.1, 1.0)
 CANDIDATES = 20
 
 
-def _fitted(spark: SparkSession, tables_dir: str) -> tuple[rr.Prepared, ALSModel | None]:
+def _fitted(spark: SparkSession, tables_dir: str) -> tuple[rr.Prepared, fz.FactorModel | None]:
     prepared = rr.prepare(read_table(spark, tables_dir, "rates"))
     return prepared, rr.fit(prepared.train)
 
 
-def _ranked(prepared: rr.Prepared, model: ALSModel | None, k: int = rr.TOP_K) -> DataFrame:
+def _ranked(prepared: rr.Prepared, model: fz.FactorModel | None, k: int = rr.TOP_K) -> DataFrame:
     if model is None:
         return rr.empty_ranked(prepared.ratings.sparkSession)
     return ranking.recommend_ranked(model, prepared.dictionary, k)
@@ -48,9 +47,9 @@ def fit_als_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fz.factor_table(model, prepared.dictionary)
 
 
-def heldout_predictions(prepared: rr.Prepared, model: ALSModel) -> DataFrame:
+def heldout_predictions(prepared: rr.Prepared, model: fz.FactorModel) -> DataFrame:
     """Warm test rows scored by the model (pairs with an untrained side dropped)."""
-    return fz.score_pairs(prepared.test, model.userFactors, model.itemFactors).select(
+    return fz.score_pairs(prepared.test, model.user_factors, model.item_factors).select(
         "user_id", "isbn", "rating", "prediction")
 
 
@@ -96,18 +95,18 @@ def score_candidates(spark: SparkSession, tables_dir: str, candidates: int = CAN
     prepared, model = _fitted(spark, tables_dir)
     wanted = prepared.dictionary.filter(F.col("idx") < candidates).select(
         F.col("idx").alias("id"), F.col("label").alias("isbn"))
-    items = model.itemFactors.join(wanted, "id").select("isbn", F.col("features").alias("_if"))
-    users = model.userFactors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
+    items = model.item_factors.join(wanted, "id").select("isbn", F.col("features").alias("_if"))
+    users = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
     return (users.crossJoin(F.broadcast(items))
             .select("user_id", "isbn", fz.dot(F.col("_uf"), F.col("_if")).cast("float").alias("score")))
 
 
-def score_requests(model: ALSModel, dictionary: DataFrame, requests: DataFrame) -> DataFrame:
+def score_requests(model: fz.FactorModel, dictionary: DataFrame, requests: DataFrame) -> DataFrame:
     """Predicted rating per request, NULL when its user or book is unknown to the model."""
     keyed = (requests.select("request_id", "user_id", canonical_isbn("isbn").alias("isbn"))
              .join(dictionary.select(F.col("label").alias("isbn"), F.col("idx").alias("item_idx")),
                    "isbn", "left"))
-    return fz.score_pairs(keyed, model.userFactors, model.itemFactors, keep_cold=True).select(
+    return fz.score_pairs(keyed, model.user_factors, model.item_factors, keep_cold=True).select(
         "request_id", "user_id", "isbn", "prediction")
 
 
@@ -210,13 +209,10 @@ def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = Non
     """Save the fitted model, load it back and score held-out rows with both copies."""
     prepared, model = _fitted(spark, tables_dir)
     path = path or new_scratch_path(spark, "als-model")
-    writer = model.write()
-    if overwrite:
-        writer = writer.overwrite()
-    writer.save(path)
-    loaded = ALSModel.load(path)
-    in_memory = fz.score_pairs(prepared.test, model.userFactors, model.itemFactors)
-    both = fz.score_pairs(in_memory, loaded.userFactors, loaded.itemFactors, out="loaded_prediction")
+    model.save(path, overwrite=overwrite)
+    loaded = fz.FactorModel.load(path)
+    in_memory = fz.score_pairs(prepared.test, model.user_factors, model.item_factors)
+    both = fz.score_pairs(in_memory, loaded.user_factors, loaded.item_factors, out="loaded_prediction")
     return both.select("user_id", "isbn", "rating", "prediction", "loaded_prediction")
 
 
@@ -243,3 +239,36 @@ cold AS (SELECT DISTINCT user_id FROM (SELECT user_id FROM users UNION ALL SELEC
 SELECT user_id,
 """ + ",\n".join(f"  (SELECT isbn FROM pop WHERE r = {i}) AS recommendation{i}" for i in range(1, 11)) + """
 FROM cold"""
+
+
+# ---------------------------------------------------------------- fixed-start alternating least squares
+
+def _fixed_start(prepared: rr.Prepared, rank: int = 10) -> DataFrame:
+    from shelfwise.operators.alternating import fixed_start_features
+
+    return prepared.dictionary.select(F.col("idx").alias("id"),
+                                      fixed_start_features(F.col("idx"), rank).alias("features"))
+
+
+def fold_in_user_factors(spark: SparkSession, tables_dir: str, rank: int = 10,
+                         reg: float = 0.01) -> DataFrame:
+    """Closed-form user factors against fixed, deterministic book factors."""
+    from shelfwise.operators.alternating import half_step
+
+    scratch = new_scratch_path(spark, "fold-in")
+    prepared = rr.prepare(read_table(spark, tables_dir, "rates"), scratch)
+    users = half_step(prepared.train, _fixed_start(prepared, rank), "user_id", "item_idx", rank, reg)
+    return users.select(F.col("id").alias("user_id"), "features")
+
+
+def als_fixed_start(spark: SparkSession, tables_dir: str, rank: int = 10, reg: float = 0.01,
+                    iterations: int = 10) -> DataFrame:
+    """Ten alternating sweeps from fixed book factors: reproducible factor tables."""
+    from shelfwise.operators.alternating import sweeps
+
+    prepared = rr.prepare(read_table(spark, tables_dir, "rates"))
+    users, items = sweeps(prepared.train, _fixed_start(prepared, rank), rank, reg, iterations)
+    labels = prepared.dictionary.select(F.col("idx").alias("id"), "label")
+    return (users.select(F.lit("user").alias("side"), F.col("id").cast("string").alias("id"), "features")
+            .unionByName(items.join(labels, "id").select(
+                F.lit("item").alias("side"), F.col("label").alias("id"), "features")))

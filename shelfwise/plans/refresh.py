@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALSModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -52,7 +51,7 @@ class Prepared:
 @dataclass
 class RefreshResult:
     prepared: Prepared
-    model: ALSModel | None
+    model: fz.FactorModel | None
     ranked: DataFrame       # user_id, rank, isbn, score
     nested: DataFrame       # user_id, recommendations array<struct<isbn, score>>
     wide: DataFrame         # user_id, recommendation1..10
@@ -96,7 +95,7 @@ def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) ->
 
 
 def fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-        seed: int = 42, num_user_blocks: int = 10, num_item_blocks: int = 10) -> ALSModel | None:
+        seed: int = 42, num_user_blocks: int = 10, num_item_blocks: int = 10) -> fz.FactorModel | None:
     """Fit ALS on labelled training rows; None when there are none."""
     if train.isEmpty():
         return None
@@ -108,12 +107,12 @@ def empty_ranked(spark: SparkSession) -> DataFrame:
     return spark.createDataFrame([], "user_id int, rank int, isbn string, score float")
 
 
-def heldout_rmse(model: ALSModel | None, prepared: Prepared) -> DataFrame:
+def heldout_rmse(model: fz.FactorModel | None, prepared: Prepared) -> DataFrame:
     """RMSE of the model on warm test rows (cold pairs left out), with n."""
     if model is None:
         empty = prepared.test.select("rating", F.lit(None).cast("float").alias("prediction"))
         return metrics.rmse(empty.limit(0))
-    scored = fz.score_pairs(prepared.test, model.userFactors, model.itemFactors)
+    scored = fz.score_pairs(prepared.test, model.user_factors, model.item_factors)
     return metrics.rmse(scored)
 
 
