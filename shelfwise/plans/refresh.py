@@ -138,6 +138,31 @@ def refresh(raw: DataFrame | None, publish_target: str | None = None, workdir: s
     return RefreshResult(prepared, model, ranked, nested, wide, heldout, published)
 
 
+def publish_if_rmse_below(result: RefreshResult, target: str, threshold: float = 3.0,
+                          decisions_path: str | None = None) -> bool:
+    """Publish the refresh's table only when its held-out RMSE passes.
+
+    Passing means at least one warm test row and ``rmse <= threshold``;
+    otherwise the table already published stays in place. The decision and
+    the RMSE are logged and, with ``decisions_path``, appended to a decision
+    table.
+    """
+    row = result.heldout.first()
+    rmse, n = row["rmse"], int(row["n"])
+    passed = n > 0 and rmse is not None and rmse <= threshold
+    if passed:
+        publish(result.wide, target)
+    log.info("%s recommendations: held-out rmse %s over %s rows, threshold %s",
+             "published" if passed else "kept previous", rmse, n, threshold)
+    if decisions_path:
+        spark = result.wide.sparkSession
+        decision = spark.createDataFrame(
+            [(rmse, n, float(threshold), passed)],
+            "rmse double, n bigint, threshold double, published boolean")
+        decision.withColumn("decided_at", F.current_timestamp()).write.mode("append").parquet(decisions_path)
+    return passed
+
+
 def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rates")
 

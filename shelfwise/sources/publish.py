@@ -85,3 +85,20 @@ def create_table(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
     """
     df.write.mode("errorifexists").format(fmt).save(path)
     return df.sparkSession.read.format(fmt).load(path)
+
+
+def append_rows(df: DataFrame, path: str, fmt: str = "parquet") -> DataFrame:
+    """Append rows to a table folder, keeping the rows already there.
+
+    Each task writes its rows as new files in one batch; the table is created
+    by the first append.
+    """
+    df.write.mode("append").format(fmt).save(path)
+    return df.sparkSession.read.format(fmt).load(path)
+
+
+def append_serialized(df: DataFrame, path: str, column: str = "value") -> DataFrame:
+    """Append each row, rendered as one '[a,b,...]' text, to a one-column table."""
+    from shelfwise.functions.tokens import row_text
+
+    return append_rows(df.select(row_text(*df.columns).alias(column)), path)
