@@ -21,6 +21,12 @@ ISBN13_BOOKLAND_PREFIX = "978"
 CANONICAL_PATTERN = r"^[0-9]{9}[0-9X]$"
 
 
+# Characters deleted before matching: blanks (space, tab, line breaks, form
+# feed) and hyphens.
+DELETED_CHARS = " \t\n\f\r-"
+CHECK_CHARS = "0123456789X"
+
+
 def _digit(text: Column, pos: int) -> Column:
     # The code point minus that of '0'; only called on all-digit text.
     return F.ascii(F.substring(text, pos, 1)) - F.lit(48)
@@ -31,39 +37,28 @@ def isbn10_check_char(body: Column) -> Column:
     weighted = reduce(lambda a, b: a + b,
                       [_digit(body, i + 1) * w for i, w in enumerate(ISBN10_WEIGHTS)])
     check = (F.lit(11) - weighted % 11) % 11
-    return F.when(check == 10, F.lit("X")).otherwise(check.cast("string"))
+    return F.substring(F.lit(CHECK_CHARS), check + 1, F.lit(1))
 
 
 def squeeze_isbn(raw: Column | str) -> Column:
     """Blanks and hyphens deleted, letters upper-cased."""
     raw = F.col(raw) if isinstance(raw, str) else raw
-    return F.upper(F.regexp_replace(raw, r"[\s-]", ""))
+    return F.upper(F.translate(raw, DELETED_CHARS, ""))
 
 
 def canonical_from_squeezed(squeezed: Column) -> Column:
     """Canonical ISBN-10 of an already squeezed spelling, or NULL."""
-    is_978 = squeezed.rlike(r"^978[0-9]{10}$")
     body = F.substring(squeezed, 4, 9)
-    candidate = F.when(is_978, F.concat(body, isbn10_check_char(body))).otherwise(squeezed)
-    return F.when(candidate.rlike(CANONICAL_PATTERN), candidate)
+    candidate = (F.when(squeezed.rlike(r"^978[0-9]{10}$"), F.concat(body, isbn10_check_char(body)))
+                 .otherwise(squeezed))
+    return F.regexp_substr(candidate, F.lit(CANONICAL_PATTERN))
 
 
 def with_canonical_isbn(df, raw: str, out: str):
-    """Add column ``out``, the canonical ISBN of column ``raw``.
-
-    Computed in two projections, so the squeezed text is evaluated once per
-    row even inside wide expressions.
-    """
-    tmp = f"_{out}_squeezed"
-    return (df.withColumn(tmp, squeeze_isbn(F.col(raw)))
-            .withColumn(out, canonical_from_squeezed(F.col(tmp))).drop(tmp))
+    """Add column ``out``, the canonical ISBN of column ``raw``."""
+    return df.withColumn(out, canonical_isbn(F.col(raw)))
 
 
 def canonical_isbn(raw: Column | str) -> Column:
     """The canonical ISBN-10 of a raw spelling, or NULL when there is none."""
-    raw = F.col(raw) if isinstance(raw, str) else raw
-    squeezed = F.upper(F.regexp_replace(raw, r"[\s-]", ""))
-    is_978 = squeezed.rlike(r"^978[0-9]{10}$")
-    body = F.substring(squeezed, 4, 9)
-    candidate = F.when(is_978, F.concat(body, isbn10_check_char(body))).otherwise(squeezed)
-    return F.when(candidate.rlike(CANONICAL_PATTERN), candidate)
+    return canonical_from_squeezed(squeeze_isbn(raw))

@@ -4,16 +4,36 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import new_scratch_path
+from shelfwise.session import new_scratch_path, scratch_root
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet``."""
-    return spark.read.parquet(table_path(tables_dir, name))
+def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
+    """Spread a narrow scan over at least ``min_partitions`` tasks.
+
+    A large input arrives as many files and row groups and is scanned by many
+    tasks already; then this does nothing. A table stored as a few large row
+    groups would be scanned, and every per-row step after it run, by one or
+    two tasks. It is then redistributed round-robin once and checkpointed in
+    the shared folder: the checkpoint is a plan boundary, so later filters
+    and projections run in the spread tasks instead of being pushed back into
+    the narrow scan, and every later step reads the same snapshot.
+    """
+    spark = df.sparkSession
+    want = min_partitions or spark.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < want:
+        scratch_root(spark)
+        return df.repartition(want).checkpoint(eager=True)
+    return df
+
+
+def read_table(spark: SparkSession, tables_dir: str, name: str,
+               min_partitions: int | None = None) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`)."""
+    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
