@@ -9,6 +9,7 @@ first check they failed, so kept plus quarantined rows are all raw rows.
 
 from __future__ import annotations
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -77,7 +78,10 @@ def ingest_to_tables(raw: DataFrame, typed_path: str, quarantine_path: str,
     partition the raw rows exactly.
     """
     spark = raw.sparkSession
-    annotated = annotate(raw)
-    typed_ratings(annotated).write.mode(mode).parquet(typed_path)
-    rejected_rows(annotated).write.mode(mode).parquet(quarantine_path)
+    annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed_ratings(annotated).write.mode(mode).parquet(typed_path)
+        rejected_rows(annotated).write.mode(mode).parquet(quarantine_path)
+    finally:
+        annotated.unpersist()
     return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)

@@ -12,6 +12,7 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -87,9 +88,12 @@ def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) ->
     number and split the valid ones (see :func:`prepare_typed`)."""
     spark = raw.sparkSession
     workdir = workdir or new_scratch_path(spark, "refresh")
-    annotated = annotate(raw)
-    typed_ratings(annotated).write.parquet(f"{workdir}/ratings")
-    rejected_rows(annotated).write.parquet(f"{workdir}/quarantine")
+    annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
+    try:
+        typed_ratings(annotated).write.parquet(f"{workdir}/ratings")
+        rejected_rows(annotated).write.parquet(f"{workdir}/quarantine")
+    finally:
+        annotated.unpersist()
     return prepare_typed(spark.read.parquet(f"{workdir}/ratings"), workdir, split_seed,
                          spark.read.parquet(f"{workdir}/quarantine"))
 
