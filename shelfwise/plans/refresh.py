@@ -99,12 +99,19 @@ def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) ->
 
 
 def fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-        seed: int = 42, num_user_blocks: int = 10, num_item_blocks: int = 10) -> fz.FactorModel | None:
-    """Fit ALS on labelled training rows; None when there are none."""
+        seed: int = 42, num_user_blocks: int | None = None,
+        num_item_blocks: int | None = None) -> fz.FactorModel | None:
+    """Fit ALS on labelled training rows; None when there are none.
+
+    Block counts default to the session's default parallelism, so each half-
+    step uses every core of the cluster it runs on.
+    """
     if train.isEmpty():
         return None
+    cores = train.sparkSession.sparkContext.defaultParallelism
     return fz.fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed,
-                      num_user_blocks=num_user_blocks, num_item_blocks=num_item_blocks)
+                      num_user_blocks=num_user_blocks or cores,
+                      num_item_blocks=num_item_blocks or cores)
 
 
 def empty_ranked(spark: SparkSession) -> DataFrame:
@@ -122,8 +129,8 @@ def heldout_rmse(model: fz.FactorModel | None, prepared: Prepared) -> DataFrame:
 
 def refresh(raw: DataFrame | None, publish_target: str | None = None, workdir: str | None = None,
             k: int = TOP_K, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
-            seed: int = 42, split_seed: int = 42, num_user_blocks: int = 10,
-            num_item_blocks: int = 10, prepared: Prepared | None = None) -> RefreshResult:
+            seed: int = 42, split_seed: int = 42, num_user_blocks: int | None = None,
+            num_item_blocks: int | None = None, prepared: Prepared | None = None) -> RefreshResult:
     """The whole refresh over one snapshot; publishes when a target is given."""
     prepared = prepared or prepare(raw, workdir, split_seed)
     spark = prepared.ratings.sparkSession
