@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 # Weights of the nine ISBN-10 body digits, first to ninth.
 ISBN10_WEIGHTS = (10, 9, 8, 7, 6, 5, 4, 3, 2)
 ISBN13_BOOKLAND_PREFIX = "978"
-CANONICAL_PATTERN = r"^[0-9]{9}[0-9X]$"
-
 
 # Characters deleted before matching: blanks (space, tab, line breaks, form
 # feed) and hyphens.
 DELETED_CHARS = " \t\n\f\r-"
+DIGITS = "0123456789"
 CHECK_CHARS = "0123456789X"
 
 
@@ -32,6 +31,15 @@ def _digit(text: Column, pos: int) -> Column:
     return F.ascii(F.substring(text, pos, 1)) - F.lit(48)
 
 
+def all_digits(text: Column) -> Column:
+    """True when ``text`` is non-empty and every character is an ASCII digit.
+
+    Deleting the digits and measuring what is left is a plain character scan;
+    no regular expression is compiled or run per row.
+    """
+    return (F.length(text) > 0) & (F.length(F.translate(text, DIGITS, "")) == 0)
+
+
 def isbn10_check_char(body: Column) -> Column:
     """Check character of a nine-digit ISBN-10 body: '0'-'9' or 'X'."""
     weighted = reduce(lambda a, b: a + b,
@@ -47,11 +55,21 @@ def squeeze_isbn(raw: Column | str) -> Column:
 
 
 def canonical_from_squeezed(squeezed: Column) -> Column:
-    """Canonical ISBN-10 of an already squeezed spelling, or NULL."""
+    """Canonical ISBN-10 of an already squeezed spelling, or NULL.
+
+    Ten characters pass as they are when the first nine are digits and the
+    last is a digit or X; thirteen digits starting 978 become the ISBN-10 of
+    digits 4 to 12 and a recomputed check character. Everything else,
+    NULL included, has no canonical form.
+    """
+    length = F.length(squeezed)
+    is_isbn10 = ((length == 10) & all_digits(F.substring(squeezed, 1, 9))
+                 & F.substring(squeezed, 10, 1).isin(*CHECK_CHARS))
+    is_isbn13 = ((length == 13) & squeezed.startswith(ISBN13_BOOKLAND_PREFIX)
+                 & all_digits(squeezed))
     body = F.substring(squeezed, 4, 9)
-    candidate = (F.when(squeezed.rlike(r"^978[0-9]{10}$"), F.concat(body, isbn10_check_char(body)))
-                 .otherwise(squeezed))
-    return F.regexp_substr(candidate, F.lit(CANONICAL_PATTERN))
+    return (F.when(is_isbn10, squeezed)
+            .when(is_isbn13, F.concat(body, isbn10_check_char(body))))
 
 
 def with_canonical_isbn(df, raw: str, out: str):

@@ -7,6 +7,14 @@ blocked alternating least squares: ratings are partitioned into user and item
 blocks (exposed as ``num_user_blocks`` / ``num_item_blocks``) and each
 half-step shuffles factor vectors only to the blocks that need them.
 
+MLlib solves each key's normal equations in one task, holding all of that
+key's rating rows. A book or user can carry a large share of all ratings, so
+:func:`fit_als` first measures the heaviest key. Up to ``max_key_rows`` rows
+it uses MLlib; beyond, it runs the same alternating sweeps as DataFrame jobs
+(:mod:`shelfwise.operators.alternating`), where partial aggregation adds up a
+hot key's rows inside every task before the shuffle, and serves the result
+through MLlib's blocked scoring all the same.
+
 Items must be integer ids; the recommender numbers canonical ISBNs with a
 frequency dictionary (see :mod:`shelfwise.operators.indexing`) and maps
 results back with a join.
@@ -14,16 +22,25 @@ results back with a join.
 
 from __future__ import annotations
 
+import json
+import time
+import uuid
+
 from pyspark.ml.recommendation import ALS, ALSModel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from shelfwise.session import scratch_root
+from shelfwise.operators import alternating
+from shelfwise.session import new_scratch_path, scratch_root
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
+# Largest number of rating rows one key may carry for MLlib's solver, which
+# keeps a key's rows (12 bytes each) and its normal equations in one task:
+# about 300 MB of ratings. Heavier keys switch the fit to partial sums.
+MAX_KEY_ROWS = 25_000_000
 
 
 class FactorModel:
@@ -78,20 +95,76 @@ class FactorModel:
     def load(cls, path: str, user_col: str = "user_id", item_col: str = "item_idx") -> "FactorModel":
         return cls(ALSModel.load(path), user_col, item_col)
 
+    @classmethod
+    def from_factor_tables(cls, user_factors: DataFrame, item_factors: DataFrame, rank: int,
+                           path: str, user_col: str = "user_id", item_col: str = "item_idx",
+                           cold_start: str = "drop") -> "FactorModel":
+        """A model serving given factor tables (``id``, ``features``).
+
+        The tables are written at ``path`` in MLlib's saved-model layout (a
+        metadata line and one Parquet folder per side, books on MLlib's user
+        side as in :func:`fit_als`) and loaded, so factors fitted by any
+        method are scored with MLlib's blocked top-k.
+        """
+        spark = user_factors.sparkSession
+
+        def write(df: DataFrame, side: str) -> None:
+            df.select(F.col("id").cast("int").alias("id"),
+                      F.col("features").cast("array<float>").alias("features")
+                      ).write.parquet(f"{path}/{side}")
+
+        write(item_factors, "userFactors")
+        write(user_factors, "itemFactors")
+        metadata = {
+            "class": "org.apache.spark.ml.recommendation.ALSModel",
+            "timestamp": int(time.time() * 1000),
+            "sparkVersion": spark.version,
+            "uid": f"ALS_{uuid.uuid4().hex[:12]}",
+            "paramMap": {"userCol": item_col, "itemCol": user_col,
+                         "coldStartStrategy": cold_start},
+            "defaultParamMap": {},
+            "rank": rank,
+        }
+        spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1) \
+            .write.text(f"{path}/metadata")
+        return cls(ALSModel.load(path), user_col, item_col)
+
+
+def heaviest_key_rows(train: DataFrame, user_col: str = "user_id",
+                      item_col: str = "item_idx") -> int | None:
+    """Rows of the heaviest user or item of ``train``; None when it is empty.
+
+    One aggregation counts rows per user and per item as two grouping sets;
+    partial aggregation adds up a hot key inside each task first.
+    """
+    counts = (train.groupingSets([[user_col], [item_col]], user_col, item_col)
+              .agg(F.count(F.lit(1)).alias("_n")))
+    return counts.agg(F.max("_n")).first()[0]
+
 
 def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
             item_col: str = "item_idx", rating_col: str = "rating",
             num_user_blocks: int = 10, num_item_blocks: int = 10,
-            checkpoint_interval: int = 10, cold_start: str = "drop") -> FactorModel:
+            checkpoint_interval: int = 10, cold_start: str = "drop",
+            max_key_rows: int = MAX_KEY_ROWS, heaviest: int | None = None) -> FactorModel:
     """Fit ALS on rating rows; always seeded, so a rerun gives the same factors.
 
     Each of ``max_iter`` sweeps solves every user's factors and then every
     item's. An empty training set cannot be fitted; callers skip the fit
     instead. Lineage is cut every ``checkpoint_interval`` iterations in the
     shared checkpoint folder.
+
+    ``heaviest`` is the row count of the heaviest user or item (measured
+    when not given). Above ``max_key_rows`` the fit runs as DataFrame jobs
+    (:func:`fit_by_partial_sums`) instead of MLlib's per-key solver.
     """
     scratch_root(train.sparkSession)
+    if heaviest is None:
+        heaviest = heaviest_key_rows(train, user_col, item_col) or 0
+    if heaviest > max_key_rows:
+        return fit_by_partial_sums(train, rank, max_iter, reg, seed, user_col, item_col,
+                                   rating_col, cold_start)
     als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
               userCol=item_col, itemCol=user_col, ratingCol=rating_col,
               numUserBlocks=num_item_blocks, numItemBlocks=num_user_blocks,
@@ -101,6 +174,25 @@ def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_
     return FactorModel(als.fit(rows), user_col, item_col)
 
 
+def fit_by_partial_sums(train: DataFrame, rank: int = DEFAULT_RANK,
+                        max_iter: int = DEFAULT_MAX_ITER, reg: float = DEFAULT_REG,
+                        seed: int = DEFAULT_SEED, user_col: str = "user_id",
+                        item_col: str = "item_idx", rating_col: str = "rating",
+                        cold_start: str = "drop") -> FactorModel:
+    """The same model as MLlib's fit, with no key's rows gathered in one task.
+
+    Items start from seeded unit vectors; each sweep solves users, then items,
+    by :func:`shelfwise.operators.alternating.half_step` (joins, partial sums
+    per key, batched k x k solves), checkpointing every half-step. The factor
+    tables are then served as an MLlib model kept under the shared folder.
+    """
+    rows = train.select(user_col, item_col, F.col(rating_col).cast("double").alias(rating_col))
+    start = alternating.seeded_start(rows.select(F.col(item_col).alias("id")).distinct(), rank, seed)
+    users, items = alternating.sweeps(rows, start, rank, reg, max_iter, user_col, item_col, rating_col)
+    path = new_scratch_path(train.sparkSession, "als-model")
+    return FactorModel.from_factor_tables(users, items, rank, path, user_col, item_col, cold_start)
+
+
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length numeric arrays, computed in the JVM."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),

@@ -100,18 +100,23 @@ def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) ->
 
 def fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
         seed: int = 42, num_user_blocks: int | None = None,
-        num_item_blocks: int | None = None) -> fz.FactorModel | None:
+        num_item_blocks: int | None = None,
+        max_key_rows: int = fz.MAX_KEY_ROWS) -> fz.FactorModel | None:
     """Fit ALS on labelled training rows; None when there are none.
 
     Block counts default to the session's default parallelism, so each half-
-    step uses every core of the cluster it runs on.
+    step uses every core of the cluster it runs on. A user or book with more
+    than ``max_key_rows`` training rows switches the fit to partial sums (see
+    :func:`shelfwise.operators.factorization.fit_als`).
     """
-    if train.isEmpty():
+    heaviest = fz.heaviest_key_rows(train)
+    if heaviest is None:
         return None
     cores = train.sparkSession.sparkContext.defaultParallelism
     return fz.fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed,
                       num_user_blocks=num_user_blocks or cores,
-                      num_item_blocks=num_item_blocks or cores)
+                      num_item_blocks=num_item_blocks or cores,
+                      max_key_rows=max_key_rows, heaviest=heaviest)
 
 
 def empty_ranked(spark: SparkSession) -> DataFrame:

@@ -39,6 +39,11 @@ def test_canonical_isbn_spellings(spark):
         (None, None),
         ("12345678X9", None),            # X only as the check character
         ("123456789Y", None),
+        ("0195153448\u2028", None),       # a line separator is not deleted
+        ("\u0660195153448", None),        # only ASCII digits count
+        ("978019515344\u0666", None),
+        ("97801951534467", None),
+        ("978-0-19-515344", None),
     ]
     df = spark.createDataFrame(cases, "raw string, expected string")
     got = df.select("expected", canonical_isbn("raw").alias("c")).collect()

@@ -20,10 +20,16 @@ def small(spark, tables_root):
 
 
 @pytest.fixture(scope="module")
-def fitted(spark, small):
-    prepared = rr.prepare(read_table(spark, small, "rates"))
-    model = rr.fit(prepared.train)
-    return prepared, model
+def prepared_small(spark, small):
+    return rr.prepare(read_table(spark, small, "rates"))
+
+
+# "blocked" is MLlib's solver; "partial_sums" forces the DataFrame sweeps that
+# a key heavier than the bound switches to. Both must pass every check below.
+@pytest.fixture(scope="module", params=["blocked", "partial_sums"])
+def fitted(request, prepared_small):
+    max_key_rows = fz.MAX_KEY_ROWS if request.param == "blocked" else 0
+    return prepared_small, rr.fit(prepared_small.train, max_key_rows=max_key_rows)
 
 
 def _factors(df):
