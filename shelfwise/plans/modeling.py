@@ -89,16 +89,24 @@ def score_candidates(spark: SparkSession, tables_dir: str, candidates: int = CAN
     """Every trained user scored against the most rated trained books.
 
     The candidate set is the books numbered 0..candidates-1 that occur in
-    training rows, at most ``candidates`` factor rows, so broadcasting it
-    against the user factors is bounded.
+    training rows: at most ``candidates`` factor rows. They are fetched once
+    and written into the plan as a literal array, so each user row is scored
+    against them by a projection; no join is planned.
     """
     prepared, model = _fitted(spark, tables_dir)
     wanted = prepared.dictionary.filter(F.col("idx") < candidates).select(
         F.col("idx").alias("id"), F.col("label").alias("isbn"))
-    items = model.item_factors.join(wanted, "id").select("isbn", F.col("features").alias("_if"))
+    rows = model.item_factors.join(wanted, "id").select("isbn", "features").collect()
+    literal = F.array(*[F.struct(F.lit(r["isbn"]).alias("isbn"),
+                                 F.array(*[F.lit(float(v)) for v in r["features"]]).alias("_if"))
+                        for r in sorted(rows, key=lambda r: r["isbn"])])
     users = model.user_factors.select(F.col("id").alias("user_id"), F.col("features").alias("_uf"))
-    return (users.crossJoin(F.broadcast(items))
-            .select("user_id", "isbn", fz.dot(F.col("_uf"), F.col("_if")).cast("float").alias("score")))
+    if not rows:
+        return users.select("user_id", F.lit(None).cast("string").alias("isbn"),
+                            F.lit(None).cast("float").alias("score")).limit(0)
+    return (users.select("user_id", "_uf", F.explode(literal).alias("_c"))
+            .select("user_id", F.col("_c.isbn").alias("isbn"),
+                    fz.dot(F.col("_uf"), F.col("_c._if")).cast("float").alias("score")))
 
 
 def score_requests(model: fz.FactorModel, dictionary: DataFrame, requests: DataFrame) -> DataFrame:
@@ -119,9 +127,9 @@ def score_requests_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
 def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
     """How many trained books the published top-ten lists reach at all."""
     prepared, model = _fitted(spark, tables_dir)
-    trained = prepared.train.agg(F.countDistinct("isbn").alias("items_trained"))
+    trained = prepared.train.select(F.countDistinct("isbn")).first()[0]
     recommended = _ranked(prepared, model).agg(F.countDistinct("isbn").alias("items_recommended"))
-    return (trained.crossJoin(recommended)
+    return (recommended.select(F.lit(trained).cast("long").alias("items_trained"), "items_recommended")
             .withColumn("coverage", F.col("items_recommended") / F.col("items_trained")))
 
 
@@ -166,16 +174,14 @@ def global_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
 def popular_fallback(train: DataFrame, users: DataFrame, k: int = rr.TOP_K) -> DataFrame:
     """Users without training rows, each given the k most rated training books.
 
-    The popular list is one row of k items, so broadcasting it is bounded.
+    The popular list holds at most k ISBNs; it is fetched once and written into
+    the plan as literal columns.
     """
     counts = train.groupBy("isbn").agg(F.count(F.lit(1)).alias("_n"))
-    top = counts.orderBy(F.col("_n").desc(), F.col("isbn").asc()).limit(k)
-    ranked_list = top.agg(F.sort_array(F.collect_list(
-        F.struct((-F.col("_n")).alias("_k"), "isbn"))).alias("_l"))
+    top = [r["isbn"] for r in counts.orderBy(F.col("_n").desc(), F.col("isbn").asc()).limit(k).collect()]
     cold = users.join(train.select("user_id").distinct(), "user_id", "left_anti")
-    items = F.col("_l.isbn")
-    return cold.crossJoin(F.broadcast(ranked_list)).select(
-        "user_id", *[F.get(items, i).alias(f"recommendation{i + 1}") for i in range(k)])
+    return cold.select("user_id", *[F.lit(top[i] if i < len(top) else None).cast("string")
+                                    .alias(f"recommendation{i + 1}") for i in range(k)])
 
 
 def popular_fallback_cold_users(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from shelfwise.operators.split import sample_rows
 from shelfwise.operators.validate import ingest
 from shelfwise.plans.reference_sql import VALID_RATINGS_CTE
+from shelfwise.session import scratch_root
 from shelfwise.sources.tables import read_table
 
 HOT_KEYS = 10
@@ -90,21 +91,23 @@ def matrix_shape_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     return shape.withColumn("density", density)
 
 
-def _top_keys(valid: DataFrame, key: str, kind: str, total: DataFrame) -> DataFrame:
+def _top_keys(valid: DataFrame, key: str, kind: str, total: int) -> DataFrame:
     counts = valid.groupBy(key).agg(F.count(F.lit(1)).alias("n"))
     top = counts.orderBy(F.col("n").desc(), F.col(key).asc()).limit(HOT_KEYS)
     # At most HOT_KEYS rows: a window over them is tiny.
     w = Window.orderBy(F.col("n").desc(), F.col(key).asc())
-    return (top.crossJoin(F.broadcast(total))
-            .select(F.lit(kind).alias("kind"), F.row_number().over(w).alias("rank"),
-                    F.col(key).cast("string").alias("key_value"), "n",
-                    (F.col("n") / F.col("_total")).alias("share")))
+    return top.select(F.lit(kind).alias("kind"), F.row_number().over(w).alias("rank"),
+                      F.col(key).cast("string").alias("key_value"), "n",
+                      (F.col("n") / F.lit(float(total))).alias("share"))
 
 
 def hot_key_share(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The ten heaviest books and users with their share of all valid rows."""
+    """The ten heaviest books and users with their share of all valid rows.
+
+    The row total is one number, counted first and applied as a literal.
+    """
     valid = valid_ratings(spark, tables_dir)
-    total = valid.agg(F.count(F.lit(1)).cast("double").alias("_total"))
+    total = valid.count()
     return _top_keys(valid, "isbn", "isbn", total).unionByName(
         _top_keys(valid, "user_id", "user", total))
 
@@ -143,14 +146,17 @@ def approx_rating_quantiles(spark: SparkSession, tables_dir: str,
 def approx_top_books(spark: SparkSession, tables_dir: str, share: float = 0.01) -> DataFrame:
     """Books drawing more than ``share`` of all valid rows, with their counts.
 
-    Counts are exact (partial aggregation per task, so a best-seller is
-    pre-aggregated before the shuffle), which keeps every reported count
-    within any allowed error of the true one.
+    The ratings are read once: counts per book (partial aggregation per task,
+    so a best-seller is pre-aggregated before the shuffle) are kept as a
+    checkpoint, one row per distinct ISBN, and the total is their sum.
+    Counts are exact, which keeps every reported count within any allowed
+    error of the true one.
     """
-    counts = valid_ratings(spark, tables_dir).groupBy("isbn").agg(F.count(F.lit(1)).alias("n_est"))
-    total = counts.agg(F.sum("n_est").alias("_total"))
-    return (counts.crossJoin(F.broadcast(total))
-            .filter(F.col("n_est") > F.col("_total") * F.lit(share)).drop("_total"))
+    scratch_root(spark)
+    counts = (valid_ratings(spark, tables_dir).groupBy("isbn")
+              .agg(F.count(F.lit(1)).alias("n_est")).checkpoint(eager=True))
+    total = counts.agg(F.sum("n_est")).first()[0] or 0
+    return counts.filter(F.col("n_est") > F.lit(total * share))
 
 
 def sample_ratings(spark: SparkSession, tables_dir: str, fraction: float = 0.01,
@@ -217,6 +223,13 @@ SELECT 'user', CAST(row_number() OVER (ORDER BY n DESC, k) AS INTEGER),
        CAST(k AS VARCHAR), n, n / (SELECT total FROM t)
 FROM u QUALIFY row_number() OVER (ORDER BY n DESC, k) <= 10"""
 
+# Books above one percent of all valid rows with their exact counts (the job's
+# counts are exact, so they meet any allowed error).
+APPROX_TOP_BOOKS_SQL = "WITH " + VALID_RATINGS_CTE + """,
+c AS (SELECT isbn, count(*) AS n_est FROM valid GROUP BY isbn)
+SELECT isbn, n_est FROM c
+WHERE n_est > CAST((SELECT count(*) FROM valid) AS DOUBLE) * CAST(0.01 AS DOUBLE)"""
+
 POPULARITY_TOP_BOOKS_SQL = "WITH " + VALID_RATINGS_CTE + """,
 p AS (SELECT isbn, count(DISTINCT user_id) AS raters, count(*) AS n,
              avg(CASE WHEN rating > 0 THEN rating END) AS mean_score

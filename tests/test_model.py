@@ -188,3 +188,22 @@ def test_score_requests_null_exactly_for_cold_pairs(spark, small, fitted):
 def test_empty_training_set_skips_fit(spark):
     empty = spark.createDataFrame([], "user_id int, item_idx int, rating int")
     assert rr.fit(empty) is None
+
+
+def test_score_candidates_pairs_are_exact(spark, small, prepared_small):
+    scored = modeling.score_candidates(spark, small).collect()
+    train_users = {r[0] for r in prepared_small.train.select("user_id").distinct().collect()}
+    trained_isbns = {r[0] for r in prepared_small.train.select("isbn").distinct().collect()}
+    candidates = {r["label"] for r in prepared_small.dictionary.filter("idx < 20").collect()} & trained_isbns
+    assert {(r["user_id"], r["isbn"]) for r in scored} == {(u, i) for u in train_users for i in candidates}
+    assert len(scored) == len(train_users) * len(candidates)
+    assert all(r["score"] is not None and np.isfinite(r["score"]) for r in scored)
+
+
+def test_catalogue_coverage_counts(spark, small, prepared_small):
+    row = modeling.catalogue_coverage(spark, small).collect()
+    assert len(row) == 1
+    trained = prepared_small.train.select("isbn").distinct().count()
+    assert row[0]["items_trained"] == trained
+    assert 1 <= row[0]["items_recommended"] <= trained
+    assert abs(row[0]["coverage"] - row[0]["items_recommended"] / trained) < 1e-12

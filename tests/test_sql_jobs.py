@@ -31,6 +31,7 @@ JOBS = [
     (profiles.conflicting_rerating_pairs, profiles.CONFLICTING_RERATING_PAIRS_SQL),
     (profiles.matrix_shape_stats, profiles.MATRIX_SHAPE_STATS_SQL),
     (profiles.hot_key_share, profiles.HOT_KEY_SHARE_SQL),
+    (profiles.approx_top_books, profiles.APPROX_TOP_BOOKS_SQL),
     (profiles.popularity_top_books, profiles.POPULARITY_TOP_BOOKS_SQL),
     (profiles.preview_stage, profiles.PREVIEW_STAGE_SQL),
     (rating_files.parse_rating_files, rating_files.PARSE_RATING_FILES_SQL),
