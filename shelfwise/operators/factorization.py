@@ -146,14 +146,16 @@ def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_
             reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
             item_col: str = "item_idx", rating_col: str = "rating",
             num_user_blocks: int = 10, num_item_blocks: int = 10,
-            checkpoint_interval: int = 10, cold_start: str = "drop",
+            checkpoint_interval: int = 3, cold_start: str = "drop",
             max_key_rows: int = MAX_KEY_ROWS, heaviest: int | None = None) -> FactorModel:
     """Fit ALS on rating rows; always seeded, so a rerun gives the same factors.
 
     Each of ``max_iter`` sweeps solves every user's factors and then every
     item's. An empty training set cannot be fitted; callers skip the fit
     instead. Lineage is cut every ``checkpoint_interval`` iterations in the
-    shared checkpoint folder.
+    shared checkpoint folder, so an executor lost late in the fit recomputes
+    at most that many iterations; the factors written are small next to the
+    ratings.
 
     ``heaviest`` is the row count of the heaviest user or item (measured
     when not given). Above ``max_key_rows`` the fit runs as DataFrame jobs

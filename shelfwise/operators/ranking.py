@@ -91,14 +91,21 @@ def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame
 
     Exact without capping candidates: a user who rated r items needs at most
     the top k + r overall. Users are grouped into tiers by r rounded up to a
-    power of two, and each tier asks MLlib for top k + 2^t (at most every
-    item). The number of tiers grows with log2 of the largest r only.
+    power of two, and each tier asks MLlib for top k + 2^t; tiers that would
+    ask for every item share one call. The number of calls grows with log2
+    of the item count only.
     """
     rated = train.select(user_col, item_col).distinct()
     n_items = model.item_factors.count()
     counts = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r"))
     tiered = counts.withColumn(
         "_tier", F.ceil(F.log2(F.greatest(F.col("_r"), F.lit(1)).cast("double"))).cast("int"))
+    # Tiers asking for every item are served by one call with the last of them.
+    full = 0
+    while k + 2 ** full < n_items:
+        full += 1
+    tiered = tiered.withColumn("_tier", F.least(F.col("_tier"), F.lit(full)))
+    # At most one row per tier: the number of tiers grows with log2 of the item count.
     tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
     candidates = None
     for t in tiers:

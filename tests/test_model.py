@@ -207,3 +207,19 @@ def test_catalogue_coverage_counts(spark, small, prepared_small):
     assert row[0]["items_trained"] == trained
     assert 1 <= row[0]["items_recommended"] <= trained
     assert abs(row[0]["coverage"] - row[0]["items_recommended"] / trained) < 1e-12
+
+
+def test_unseen_for_a_user_who_rated_almost_everything(spark):
+    # Small hand-made ratings: user 1 rated items 0..10 of 12, user 2 rated two.
+    rows = [(1, i, 1 + i % 5) for i in range(11)] + [(2, 0, 5), (2, 11, 3), (3, 5, 4), (3, 11, 2)]
+    train = spark.createDataFrame(rows, "user_id int, item_idx int, rating int")
+    dictionary = spark.createDataFrame([(f"b{i:02d}", i, 1) for i in range(12)],
+                                       "label string, idx int, n long")
+    model = fz.fit_als(train, rank=3, max_iter=5, num_user_blocks=2, num_item_blocks=2)
+    got = ranking.recommend_unseen(model, train, dictionary, 10).collect()
+    by_user = {}
+    for r in got:
+        by_user.setdefault(r["user_id"], []).append(r["isbn"])
+    assert by_user[1] == ["b11"]
+    assert len(by_user[2]) == 10 and {"b00", "b11"}.isdisjoint(by_user[2])
+    assert len(by_user[3]) == 10 and {"b05", "b11"}.isdisjoint(by_user[3])
