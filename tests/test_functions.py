@@ -102,3 +102,31 @@ def test_utc_date_ignores_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", "UTC")
     assert str(before) == "2024-03-01"
     assert str(after) == "2024-03-01"
+
+
+def test_parse_ratings_columns_fail_and_drop(spark):
+    import pytest
+    from pyspark.errors import PySparkException
+
+    from shelfwise.operators.parse import parse_ratings
+
+    good = spark.createDataFrame([("1", "195153448", "5", "extra"), ("-2", "+7", "0", None)],
+                                 "u string, i string, r string, x string")
+    assert [tuple(r) for r in parse_ratings(good).orderBy("user_id").collect()] == [(-2, 7, 0), (1, 195153448, 5)]
+    bad = spark.createDataFrame([("1", "034545104X", "5"), ("2", "195153448", " 5"),
+                                 ("3", "195153448", None), ("4", "195153448", "4.0"),
+                                 ("5", "195153448", "7")], "u string, i string, r string")
+    with pytest.raises(PySparkException, match="cannot parse"):
+        parse_ratings(bad).collect()
+    one_bad = spark.createDataFrame([("1", "034545104X", "5")], "u string, i string, r string")
+    with pytest.raises(PySparkException, match="item_id as a 32-bit integer: 034545104X"):
+        parse_ratings(one_bad).collect()
+    assert [tuple(r) for r in parse_ratings(bad, on_error="drop").collect()] == [(5, 195153448, 7)]
+
+
+def test_parse_ratings_from_rendered_rows(spark):
+    from shelfwise.operators.parse import parse_ratings
+
+    rows = spark.createDataFrame([("[1,195153448,5]",), ("[2,3,4,99]",), ("[x,1,2]",), ("[3,4]",)], "line string")
+    got = parse_ratings(rows, text_col="line", on_error="drop").orderBy("user_id").collect()
+    assert [tuple(r) for r in got] == [(1, 195153448, 5), (2, 3, 4)]
