@@ -23,6 +23,7 @@ results back with a join.
 from __future__ import annotations
 
 import json
+import math
 import time
 import uuid
 
@@ -41,6 +42,8 @@ DEFAULT_SEED = 42
 # keeps a key's rows (12 bytes each) and its normal equations in one task:
 # about 300 MB of ratings. Heavier keys switch the fit to partial sums.
 MAX_KEY_ROWS = 25_000_000
+# Target size of one partition of a factor table when scoring all pairs.
+SCORING_PARTITION_BYTES = 32 << 20
 
 
 class FactorModel:
@@ -58,6 +61,7 @@ class FactorModel:
         self.als_model = als_model
         self.user_col = user_col
         self.item_col = item_col
+        self._scoring: ALSModel | None = None
 
     @property
     def user_factors(self) -> DataFrame:
@@ -73,12 +77,22 @@ class FactorModel:
     def rank(self) -> int:
         return self.als_model.rank
 
+    def scoring_model(self) -> ALSModel:
+        """The model used for top-k: factors stored by :meth:`sized_for_scoring`.
+
+        Made once per model, on first use, under the shared folder.
+        """
+        if self._scoring is None:
+            spark = self.als_model.userFactors.sparkSession
+            self._scoring = self.sized_for_scoring(new_scratch_path(spark, "als-scoring")).als_model
+        return self._scoring
+
     def recommend_for_all_users(self, k: int) -> DataFrame:
         """``user_col``, ``recommendations`` ARRAY<STRUCT<item_col, rating>>, best first."""
-        return self.als_model.recommendForAllItems(k)
+        return self.scoring_model().recommendForAllItems(k)
 
     def recommend_for_user_subset(self, users: DataFrame, k: int) -> DataFrame:
-        return self.als_model.recommendForItemSubset(users, k)
+        return self.scoring_model().recommendForItemSubset(users, k)
 
     def transform(self, pairs: DataFrame) -> DataFrame:
         """MLlib's own scoring of (user, item) pairs, with its cold-start rule."""
@@ -95,6 +109,26 @@ class FactorModel:
     def load(cls, path: str, user_col: str = "user_id", item_col: str = "item_idx") -> "FactorModel":
         return cls(ALSModel.load(path), user_col, item_col)
 
+    def sized_for_scoring(self, path: str,
+                          bytes_per_partition: int = SCORING_PARTITION_BYTES) -> "FactorModel":
+        """The same factors re-stored with partitions sized by bytes.
+
+        MLlib keeps each factor table in as many partitions as the fit had
+        blocks, and its top-k runs one task per pair of partitions. A small
+        catalogue spread over many partitions then costs many near-empty
+        tasks per call; sizing the item side by bytes keeps the task count in
+        proportion to the work on any cluster. The user side keeps at least
+        one partition per core, as it carries the parallelism.
+        """
+        per_row = 4 * self.rank + 16
+        users, items = self.user_factors, self.item_factors
+        parts = [max(1, math.ceil(df.count() * per_row / bytes_per_partition)) for df in (users, items)]
+        # Users are the scored side: keep at least one partition per core.
+        parts[0] = max(parts[0], users.sparkSession.sparkContext.defaultParallelism)
+        return FactorModel.from_factor_tables(users.repartition(parts[0]), items.repartition(parts[1]),
+                                              self.rank, path, self.user_col, self.item_col,
+                                              self.als_model.getColdStartStrategy())
+
     @classmethod
     def from_factor_tables(cls, user_factors: DataFrame, item_factors: DataFrame, rank: int,
                            path: str, user_col: str = "user_id", item_col: str = "item_idx",
