@@ -26,13 +26,15 @@ def number_in_order(df: DataFrame, order: list[Column], idx_col: str = "idx",
     """
     spark = df.sparkSession
     scratch_root(spark)
-    n_parts = partitions or int(spark.conf.get("spark.sql.shuffle.partitions"))
-    tagged = (df.repartitionByRange(n_parts, *order)
+    # Without an explicit count, adaptive execution merges adjacent ranges
+    # into partitions of a sensible size; merging keeps the order.
+    ranged = df.repartitionByRange(partitions, *order) if partitions else df.repartitionByRange(*order)
+    tagged = (ranged
               .sortWithinPartitions(*order)
               .withColumn("_pid", F.spark_partition_id())
               .withColumn("_mid", F.monotonically_increasing_id())
               .checkpoint(eager=True))
-    # One row per partition: the table below is bounded by n_parts.
+    # One row per partition: the table below is bounded by the partition count.
     sizes = tagged.groupBy("_pid").agg(F.count(F.lit(1)).alias("_n"))
     before = Window.orderBy("_pid").rowsBetween(Window.unboundedPreceding, -1)
     offsets = sizes.select("_pid", F.coalesce(F.sum("_n").over(before), F.lit(0)).alias("_offset"))

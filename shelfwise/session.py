@@ -26,11 +26,18 @@ RECOMMENDED_CONF = {
 
 
 def build_session(master: str = "local[*]", app: str = "shelfwise",
-                  shuffle_partitions: int = 8, conf: dict | None = None) -> SparkSession:
-    """A session with adaptive execution, UTC time and no web UI."""
+                  shuffle_partitions: int | None = None, conf: dict | None = None) -> SparkSession:
+    """A session with adaptive execution, UTC time and no web UI.
+
+    ``shuffle_partitions`` is left to the cluster's setting unless given. On
+    large inputs it should be high enough that a shuffle partition holds a
+    few hundred megabytes at most; adaptive execution then merges the small
+    partitions of small stages and splits skewed ones.
+    """
     builder = SparkSession.builder.master(master).appName(app)
     settings = dict(RECOMMENDED_CONF)
-    settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
+    if shuffle_partitions is not None:
+        settings["spark.sql.shuffle.partitions"] = str(shuffle_partitions)
     settings.update(conf or {})
     for key, value in settings.items():
         builder = builder.config(key, value)
