@@ -223,3 +223,14 @@ def test_unseen_for_a_user_who_rated_almost_everything(spark):
     assert by_user[1] == ["b11"]
     assert len(by_user[2]) == 10 and {"b00", "b11"}.isdisjoint(by_user[2])
     assert len(by_user[3]) == 10 and {"b05", "b11"}.isdisjoint(by_user[3])
+
+
+def test_solver_plan_switches_on_the_row_bound(spark):
+    # Small hand-made training rows: user 7 and book "b1" are the heaviest.
+    rows = [(7, "b1"), (7, "b2"), (7, "b1"), (8, "b1"), (9, "b3")]
+    train = spark.createDataFrame(rows, "user_id int, isbn string")
+    low = {r["side"]: r for r in modeling.solver_plan(train, max_key_rows=2).collect()}
+    assert (low["user"]["key"], low["user"]["rows"], low["item"]["key"], low["item"]["rows"]) == ("7", 3, "b1", 3)
+    assert low["user"]["share"] == 3 / 5 and {r["solver"] for r in low.values()} == {"partial_sums"}
+    high = modeling.solver_plan(train, max_key_rows=3).collect()
+    assert {r["solver"] for r in high} == {"blocked"}
