@@ -9,11 +9,13 @@ back to labels with a dictionary join.
 from __future__ import annotations
 
 import math
+from typing import Callable
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.factorization import FactorModel
+from shelfwise.session import new_scratch_path
 
 
 def _explode_recs(recs: DataFrame, user_col: str, item_col: str) -> DataFrame:
@@ -84,23 +86,22 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
 
 
-def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
-                     user_col: str = "user_id", item_col: str = "item_idx",
-                     label: str = "label", idx_col: str = "idx", out: str = "isbn") -> DataFrame:
-    """Each user's k best-scoring items among those not rated in ``train``.
+# Most candidates one user may ask MLlib's top-k for in one call; its heap
+# holds that many entries per user in one task.
+MAX_CANDIDATES = 1 << 20
 
-    Exact without capping candidates: a user who rated r items needs at most
-    the top k + r overall. Users are grouped into tiers by r rounded up to a
-    power of two, and each tier asks MLlib for top k + 2^t; tiers that would
-    ask for every item share one call. The number of calls grows with log2
-    of the item count only.
+
+def _tier_candidates(recommend: Callable[[DataFrame, int], DataFrame], counts: DataFrame,
+                     n_items: int, k: int, user_col: str, item_col: str) -> DataFrame | None:
+    """Candidates of every user in ``counts`` (``user_col``, ``_r``) from one item set.
+
+    A user who rated r of the set's items needs at most its top k + r. Users
+    are grouped into tiers by r rounded up to a power of two and each tier
+    asks ``recommend(users, n)`` for n = k + 2^t; tiers that would ask for
+    every item share one call.
     """
-    rated = train.select(user_col, item_col).distinct()
-    n_items = model.item_factors.count()
-    counts = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r"))
     tiered = counts.withColumn(
         "_tier", F.ceil(F.log2(F.greatest(F.col("_r"), F.lit(1)).cast("double"))).cast("int"))
-    # Tiers asking for every item are served by one call with the last of them.
     full = 0
     while k + 2 ** full < n_items:
         full += 1
@@ -111,8 +112,56 @@ def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame
     for t in tiers:
         want = int(min(k + 2 ** t, n_items))
         users = tiered.filter(F.col("_tier") == t).select(user_col)
-        part = _explode_recs(model.recommend_for_user_subset(users, want), user_col, item_col)
+        part = _explode_recs(recommend(users, want), user_col, item_col)
         candidates = part if candidates is None else candidates.unionByName(part)
+    return candidates
+
+
+def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
+                     user_col: str = "user_id", item_col: str = "item_idx",
+                     label: str = "label", idx_col: str = "idx", out: str = "isbn",
+                     max_candidates: int = MAX_CANDIDATES) -> DataFrame:
+    """Each user's k best-scoring items among those not rated in ``train``.
+
+    Exact without capping candidates: a user who rated r items needs at most
+    the top k + r overall, and users are tiered by r (see
+    :func:`_tier_candidates`). The number of calls grows with log2 of the item
+    count only, and the candidates with the rated pairs.
+
+    A catalogue of more than ``max_candidates`` items is split into blocks
+    of at most that many (by item id modulo the block count), each served by
+    a model holding only its items; users are tiered by what they rated in
+    each block. No user then asks for more than ``max_candidates`` items in
+    one call, however much of the catalogue they rated, and the union of the
+    blocks' candidates still holds the exact top k.
+    """
+    rated = train.select(user_col, item_col).distinct()
+    n_items = model.item_factors.count()
+    n_blocks = max(1, math.ceil(n_items / max_candidates))
+    if n_blocks == 1:
+        counts = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r"))
+        candidates = _tier_candidates(model.recommend_for_user_subset, counts, n_items, k,
+                                      user_col, item_col)
+    else:
+        spark = train.sparkSession
+        scoring = model.scoring_model()
+        # MLlib's user side holds the items (see FactorModel).
+        users = scoring.itemFactors
+        all_users = users.select(F.col("id").alias(user_col))
+        candidates = None
+        for b in range(n_blocks):
+            items = scoring.userFactors.filter(F.pmod(F.col("id"), F.lit(n_blocks)) == b)
+            block = FactorModel.from_factor_tables(users, items, model.rank,
+                                                   new_scratch_path(spark, "als-block"),
+                                                   model.user_col, model.item_col).als_model
+            in_block = rated.filter(F.pmod(F.col(item_col), F.lit(n_blocks)) == b)
+            counts = (all_users.join(in_block.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r")),
+                                     user_col, "left")
+                      .select(user_col, F.coalesce(F.col("_r"), F.lit(0)).alias("_r")))
+            part = _tier_candidates(block.recommendForItemSubset, counts, block.userFactors.count(),
+                                    k, user_col, item_col)
+            if part is not None:
+                candidates = part if candidates is None else candidates.unionByName(part)
     if candidates is None:
         schema = f"{user_col} int, rank int, {out} string, score float"
         return train.sparkSession.createDataFrame([], schema)

@@ -105,10 +105,8 @@ def test_wide_matches_nested(spark, fitted):
         assert wide[r["user_id"]] == isbns + [None] * (10 - len(isbns))
 
 
-def test_unseen_recommendations_exclude_rated_books(spark, fitted):
-    prepared, model = fitted
+def _check_unseen(prepared, model, unseen):
     users, items = _factors(model.user_factors), _factors(model.item_factors)
-    unseen = ranking.recommend_unseen(model, prepared.train, prepared.dictionary, 10).collect()
     labels = {r["label"]: r["idx"] for r in prepared.dictionary.collect()}
     rated = {}
     for u, i, _ in _train_rows(prepared):
@@ -123,10 +121,25 @@ def test_unseen_recommendations_exclude_rated_books(spark, fitted):
         if not rows:
             continue
         assert all(labels[r["isbn"]] not in rated[user] for r in rows)
+        assert len({r["isbn"] for r in rows}) == len(rows)
         scores = sorted((float(users[user] @ items[i]) for i in candidates), reverse=True)
         assert rows[-1]["score"] >= scores[len(rows) - 1] - 1e-4 * max(1.0, abs(scores[len(rows) - 1]))
 
 
+def test_unseen_recommendations_exclude_rated_books(spark, fitted):
+    prepared, model = fitted
+    _check_unseen(prepared, model, ranking.recommend_unseen(model, prepared.train, prepared.dictionary, 10).collect())
+
+
+def test_unseen_recommendations_over_catalogue_blocks(spark, fitted):
+    prepared, model = fitted
+    n_items = model.item_factors.count()
+    # A bound of a third of the catalogue splits it into three or more blocks.
+    unseen = ranking.recommend_unseen(model, prepared.train, prepared.dictionary, 10,
+                                      max_candidates=max(1, n_items // 3)).collect()
+    _check_unseen(prepared, model, unseen)
+
+
 def test_heldout_predictions_are_dot_products_of_warm_pairs(spark, fitted):
     prepared, model = fitted
     users, items = _factors(model.user_factors), _factors(model.item_factors)
