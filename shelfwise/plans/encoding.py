@@ -14,14 +14,14 @@ from shelfwise.operators.indexing import (
     save_dictionary,
 )
 from shelfwise.operators.split import TRAIN, keyed_split, random_split
-from shelfwise.operators.validate import ingest
+from shelfwise.operators.validate import TYPED_COLUMNS, ingest
 from shelfwise.plans.reference_sql import LABELLED_CTE, REQUESTS_CTE, VALID_RATINGS_CTE
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.tables import read_table
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates"))
+    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
 
 
 def keyed_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:

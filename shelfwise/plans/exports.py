@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.operators.validate import ingest
+from shelfwise.operators.validate import TYPED_COLUMNS, ingest
 from shelfwise.plans.reference_sql import VALID_RATINGS_CTE
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.files import read_csv, read_json, write_csv, write_json
@@ -15,7 +15,7 @@ RATINGS_SCHEMA = "user_id INT, isbn STRING, rating INT"
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates")).select("user_id", "isbn", "rating")
+    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS)).select("user_id", "isbn", "rating")
 
 
 def export_ratings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

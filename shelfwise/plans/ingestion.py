@@ -18,6 +18,7 @@ from shelfwise.operators.validate import (
     REASON_ISBN,
     REASON_RATING,
     REASON_USER,
+    TYPED_COLUMNS,
     annotate,
     ingest,
     ingest_to_tables,
@@ -124,7 +125,7 @@ def ratings_unknown_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_unknown_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings per canonical ISBN missing from the catalogue."""
-    valid = ingest(read_table(spark, tables_dir, "rates"))
+    valid = ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
     per_isbn = valid.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"),
                                          F.countDistinct("user_id").alias("users"))
     books = read_table(spark, tables_dir, "books").select("isbn")

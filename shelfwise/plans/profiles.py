@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.split import sample_rows
-from shelfwise.operators.validate import ingest
+from shelfwise.operators.validate import TYPED_COLUMNS, ingest
 from shelfwise.plans.reference_sql import VALID_RATINGS_CTE
 from shelfwise.session import scratch_root
 from shelfwise.sources.tables import read_table
@@ -23,7 +23,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates"))
+    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
 
 
 def _mean_score() -> F.Column:
@@ -118,7 +118,7 @@ def popularity_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("user_id").alias("raters"), F.count(F.lit(1)).alias("n"),
         _mean_score().alias("mean_score"))
     top = per_isbn.orderBy(F.col("raters").desc(), F.col("isbn").asc()).limit(POPULAR_BOOKS)
-    titles = read_table(spark, tables_dir, "books").select("isbn", "title")
+    titles = read_table(spark, tables_dir, "books", columns=["isbn", "title"])
     # At most POPULAR_BOOKS rows remain, so the numbering window is tiny.
     w = Window.orderBy(F.col("raters").desc(), F.col("isbn").asc())
     return (top.join(titles, "isbn", "left")

@@ -20,7 +20,7 @@ from shelfwise.operators import factorization as fz
 from shelfwise.operators import metrics, ranking
 from shelfwise.operators.indexing import frequency_dictionary
 from shelfwise.operators.split import TEST, TRAIN, keyed_split
-from shelfwise.operators.validate import annotate, rejected_rows, typed_ratings
+from shelfwise.operators.validate import TYPED_COLUMNS, annotate, rejected_rows, typed_ratings
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.publish import publish, read_published
 from shelfwise.sources.tables import read_table
@@ -180,7 +180,7 @@ def publish_if_rmse_below(result: RefreshResult, target: str, threshold: float =
 
 
 def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rates")
+    return read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs

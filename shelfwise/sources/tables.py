@@ -31,9 +31,16 @@ def spread(df: DataFrame, min_partitions: int | None = None) -> DataFrame:
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str,
-               min_partitions: int | None = None) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`)."""
-    return spread(spark.read.parquet(table_path(tables_dir, name)), min_partitions)
+               min_partitions: int | None = None, columns: list[str] | None = None) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`).
+
+    ``columns`` selects the columns to read before any spreading, so the scan
+    reads only those even when :func:`spread` puts a checkpoint after it.
+    """
+    df = spark.read.parquet(table_path(tables_dir, name))
+    if columns is not None:
+        df = df.select(*columns)
+    return spread(df, min_partitions)
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
