@@ -15,7 +15,6 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.functions.isbn import canonical_isbn
-from shelfwise.operators.validate import TYPED_COLUMNS
 from shelfwise.operators import factorization as fz
 from shelfwise.operators import metrics, ranking
 from shelfwise.plans import refresh as rr
@@ -32,7 +31,7 @@ CANDIDATES = 20
 
 
 def _fitted(spark: SparkSession, tables_dir: str) -> tuple[rr.Prepared, fz.FactorModel | None]:
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     return prepared, rr.fit(prepared.train)
 
 
@@ -147,7 +146,7 @@ def als_grid_search(spark: SparkSession, tables_dir: str, ranks=GRID_RANKS,
     The grid is a fixed handful of fits; each one is a distributed ALS job
     over the same labelled snapshot.
     """
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     rows = []
     for rank in ranks:
         for reg in regs:
@@ -187,19 +186,19 @@ def solver_plan(train: DataFrame, max_key_rows: int = fz.MAX_KEY_ROWS) -> DataFr
 
 def fit_solver_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Which ALS solver the refresh picks, and the heaviest keys that decide it."""
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     return solver_plan(prepared.train)
 
 
 def item_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of predicting warm test ratings by their book's training mean."""
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     return metrics.item_mean_rmse(prepared.train, prepared.test)
 
 
 def global_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of predicting warm test ratings by the overall training mean."""
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     return metrics.global_mean_rmse(prepared.train, prepared.test)
 
 
@@ -218,7 +217,7 @@ def popular_fallback(train: DataFrame, users: DataFrame, k: int = rr.TOP_K) -> D
 
 def popular_fallback_cold_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fallback top-ten lists for registered or asking users the model cannot score."""
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     users = (read_table(spark, tables_dir, "users").select("user_id")
              .unionByName(read_table(spark, tables_dir, "score_requests").select("user_id"))
              .distinct())
@@ -231,7 +230,7 @@ def refit_full_publish(spark: SparkSession, tables_dir: str) -> DataFrame:
     The held-out RMSE of the split model is logged; the published table has
     one row per rating user.
     """
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     split_model = rr.fit(prepared.train)
     heldout = rr.heldout_rmse(split_model, prepared).first()
     log.info("split model held-out rmse %s over %s rows", heldout["rmse"], heldout["n"])
@@ -307,7 +306,7 @@ def fold_in_user_factors(spark: SparkSession, tables_dir: str, rank: int = 10,
     from shelfwise.operators.alternating import half_step
 
     scratch = new_scratch_path(spark, "fold-in")
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS), scratch)
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir), scratch)
     users = half_step(prepared.train, _fixed_start(prepared, rank), "user_id", "item_idx", rank, reg)
     return users.select(F.col("id").alias("user_id"), "features")
 
@@ -317,7 +316,7 @@ def als_fixed_start(spark: SparkSession, tables_dir: str, rank: int = 10, reg: f
     """Ten alternating sweeps from fixed book factors: reproducible factor tables."""
     from shelfwise.operators.alternating import sweeps
 
-    prepared = rr.prepare(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
     users, items = sweeps(prepared.train, _fixed_start(prepared, rank), rank, reg, iterations)
     labels = prepared.dictionary.select(F.col("idx").alias("id"), "label")
     return (users.select(F.lit("user").alias("side"), F.col("id").cast("string").alias("id"), "features")

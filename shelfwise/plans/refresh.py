@@ -179,8 +179,13 @@ def publish_if_rmse_below(result: RefreshResult, target: str, threshold: float =
     return passed
 
 
-def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS)
+def read_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The raw ratings columns a refresh reads, for :func:`prepare`.
+
+    :func:`prepare` persists the annotated rows before anything filters
+    them, so a narrow scan is only redistributed here, not checkpointed.
+    """
+    return read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS, checkpoint=False)
 
 
 # ---------------------------------------------------------------- jobs
@@ -189,10 +194,10 @@ def _rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 def refresh_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh over the rates table and return the published wide table."""
     target = new_scratch_path(spark, "recommendations")
-    refresh(_rates(spark, tables_dir), publish_target=target)
+    refresh(read_rates(spark, tables_dir), publish_target=target)
     return read_published(spark, target)
 
 
 def refresh_heldout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refresh's held-out RMSE (cold pairs left out) as a one-row table."""
-    return refresh(_rates(spark, tables_dir)).heldout
+    return refresh(read_rates(spark, tables_dir)).heldout

@@ -16,7 +16,6 @@ from typing import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators.validate import TYPED_COLUMNS
 from shelfwise.plans import refresh as rr
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.publish import read_published
@@ -55,7 +54,7 @@ def refresh_job(spark: SparkSession, tables_dir: str, publish_target: str,
                 run_log: str) -> Callable[[int], None]:
     """One scheduled run: refresh over a fresh snapshot of rates, publish, log RMSE."""
     def run(number: int) -> None:
-        result = rr.refresh(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS), publish_target=publish_target)
+        result = rr.refresh(rr.read_rates(spark, tables_dir), publish_target=publish_target)
         (result.heldout.withColumn("run", F.lit(number))
          .withColumn("finished_at", F.current_timestamp())
          .write.mode("append").parquet(run_log))
