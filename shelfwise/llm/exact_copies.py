@@ -63,7 +63,7 @@ def group_exact_copies(documents: DataFrame) -> DataFrame:
         )
         is_open = F.col("group_size").isNotNull() & (F.col("left") > width)
         parted = store(
-            rows.join(store(groups, "copy-groups"), digit, "left").select(
+            rows.join(store(groups, "copy-groups").hint("merge"), digit, "left").select(
                 "id", "chars", "text_sha256", "group_size", "keep_id", is_open.alias("open"),
                 (F.col("left") - width).alias("left"), F.col("next").alias("group"),
                 F.when(is_open, F.substring(F.col("rest"), width + 1, (1 << 31) - 1 - width)).alias("rest"),
