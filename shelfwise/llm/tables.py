@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.session import new_scratch_path
 
@@ -21,3 +22,8 @@ def store(df: DataFrame, name: str) -> DataFrame:
     path = new_scratch_path(df.sparkSession, name)
     df.write.parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def held_out(doc_id: Column) -> Column:
+    """Whether a document is kept from training: crc32 of its id as text leaves 2 when divided by 4."""
+    return F.crc32(doc_id.cast("string").cast("binary")) % 4 == 2
