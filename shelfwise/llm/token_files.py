@@ -195,14 +195,17 @@ def write_token_files(
     )
 
 
-def read_token_files(spark: SparkSession, path: str) -> DataFrame:
-    """The files' rows with ``start``: how many ids all documents before have."""
-    files = spark.read.parquet(path)
+def add_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
+    """Add ``start`` to rows of token files: how many ids all documents before have.
+
+    ``rows`` needs ``shard`` and ``start_in_shard``, which it loses. Columns that
+    aren't needed, the ids above all, are best dropped before.
+    """
     by_shard = Window.orderBy("shard").rowsBetween(Window.unboundedPreceding, -1)
     bases = files.groupBy("shard").agg(F.sum("n_tokens").alias("total")).select(
         "shard", F.coalesce(F.sum("total").over(by_shard), F.lit(0)).alias("base")
     )
-    return files.join(bases, "shard").withColumn("start", F.col("base") + F.col("start_in_shard")).drop("base")
+    return rows.join(bases, "shard").withColumn("start", F.col("base") + F.col("start_in_shard")).drop("shard", "base", "start_in_shard")
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -223,5 +226,12 @@ def token_files(spark: SparkSession, tables_dir: str, tokenizer_file: str | None
     tokenizer_file = tokenizer_file or os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
     path = new_scratch_path(spark, "token-ids")
     write_token_files(read_columns(spark, tables_dir, "documents", "doc_id", "text"), path, tokenizer_file)
-    rows = read_token_files(spark, path).select("doc_id", "start", "n_tokens", "ids")
-    return rows.mapInArrow(_checksums, "doc_id long, start long, n_tokens long, ids_crc32 long")
+    return report_token_files(spark.read.parquet(path))
+
+
+def report_token_files(files: DataFrame) -> DataFrame:
+    """Per document of token files: ``doc_id``, ``start``, ``n_tokens``, and ``ids_crc32`` of its ids as ``<u4``."""
+    sums = files.select("doc_id", "shard", "start_in_shard", "n_tokens", "ids").mapInArrow(
+        _checksums, "doc_id long, shard int, start_in_shard long, n_tokens long, ids_crc32 long"
+    )
+    return add_starts(sums, files).select("doc_id", "start", "n_tokens", "ids_crc32")
