@@ -26,20 +26,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import read_columns, store
-from shelfwise.llm.words import find_words, hash_runs, hash_spans, run_starts, text_blocks
+from shelfwise.llm.words import BORDERS, find_words, hash_runs, hash_spans, run_starts, text_blocks
 
 SEED_WORDS = 5
 LEAST_COVERAGE = 0.5
 BITMAP_BITS = 26
 
-#: Bytes that part words: all of ASCII but letters and digits.
-_BORDERS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
-
 
 def _word_blocks(column: pa.Array) -> Iterator[tuple]:
     """Per block its first row, its word hashes, and the seed that starts at each word that has one."""
     for block in text_blocks(pc.utf8_lower(column)):
-        words = find_words(block, _BORDERS)
+        words = find_words(block, BORDERS)
         hashes = hash_spans(block.data, words.starts, words.ends)
         starts = np.flatnonzero(run_starts(words.bounds, SEED_WORDS))
         yield block.first, words.bounds, hashes, starts, hash_runs(hashes, SEED_WORDS)[starts] if len(starts) else hashes[:0]

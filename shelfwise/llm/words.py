@@ -18,6 +18,9 @@ BLOCK_BYTES = 2 << 20
 SPACE = np.zeros(256, dtype=bool)
 SPACE[[0x20, *range(0x09, 0x0E)]] = True
 
+#: Bytes that part words without punctuation: all of ASCII but letters and digits.
+BORDERS = np.array([byte < 128 and not chr(byte).isalnum() for byte in range(256)])
+
 _LOW_BYTES = np.array([(1 << 8 * n) - 1 for n in range(8)] + [2**64 - 1], dtype=np.uint64)
 
 
