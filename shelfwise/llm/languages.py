@@ -19,7 +19,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.tables import held_out, read_columns
@@ -29,6 +29,8 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Letter triples whose vectors are held at a time.
 TRIPLES_AT_ONCE = 4096
+#: Labelled documents that a language's profile is learned from, at most.
+SAMPLE_PER_LANGUAGE = 2000
 
 _CODE_BITS = 21
 
@@ -118,11 +120,18 @@ def _merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 def language_profiles(documents: DataFrame) -> tuple[list[str], np.ndarray]:
     """The languages of labelled documents in order, and their profiles of length one.
 
-    Needs the columns ``text`` and ``lang``; rows without a language are left out.
-    The result has one vector per language.
+    Needs ``doc_id``, ``text`` and ``lang``; rows without an id or a language are
+    left out. A language is learned from the ``SAMPLE_PER_LANGUAGE`` documents that
+    come first by a hash of their id. The result has one vector per language.
     """
     schema = "lang string, profile binary"
-    labelled = documents.where("lang is not null").select("lang", "text")
+    order = Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")
+    chosen = (
+        documents.where("lang is not null and doc_id is not null").select("doc_id", "lang")
+        .withColumn("place", F.row_number().over(order)).where(F.col("place") <= SAMPLE_PER_LANGUAGE).select("doc_id").distinct()
+    )
+    # Its size is bounded by the number of languages.
+    labelled = documents.where("lang is not null").join(F.broadcast(chosen), "doc_id").select("lang", "text")
     rows = sorted(labelled.mapInArrow(_bundle, schema).groupBy("lang").applyInArrow(_merge, schema).collect())
     found = np.array([np.frombuffer(row.profile) for row in rows]).reshape(len(rows), DIMENSIONS)
     return [row.lang for row in rows], found / np.maximum(np.linalg.norm(found, axis=1, keepdims=True), 1e-9)
