@@ -183,8 +183,9 @@ def find_leaks(documents: DataFrame, benchmark: DataFrame, least_coverage: float
 
 
 def drop_leaking(documents: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The documents that leak no benchmark item."""
-    return documents.join(find_leaks(documents, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(*documents.columns)
+    """The documents that leak no benchmark item, with all their columns."""
+    leaking = store(find_leaks(documents, benchmark).select("doc_id").distinct(), "leaking")
+    return documents.join(leaking, "doc_id", "left_anti").select(*documents.columns)
 
 
 def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
