@@ -6,10 +6,11 @@ columns delta-encoded where they are numbers; row groups and pages have set
 sizes, and Parquet's page indexes let a reader fetch a range of documents, or
 only the columns beside the ids.
 
-Encoding works piece by piece. A text is cut before white space that follows a
-visible character, which is always a border between the pre-tokens of a
-byte-level tokenizer, and each Python worker keeps the ids of pieces it has
-seen. Only new pieces go through the tokenizer.
+Encoding works piece by piece. A text is cut where a byte-level tokenizer always
+starts a new pre-token: before white space that follows a visible character,
+between a letter and punctuation, and after a line break between two such
+characters. Each Python worker keeps the ids of pieces it has seen, and only new
+pieces go through the tokenizer.
 """
 
 from __future__ import annotations
@@ -27,31 +28,46 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from shelfwise.llm.tables import read_columns
-from shelfwise.llm.words import SPACE, TextBlock, hash_spans, text_blocks
+from shelfwise.llm.words import BORDERS, SPACE, TextBlock, hash_spans, text_blocks
 from shelfwise.session import new_scratch_path
 
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_PIECES = 1 << 20
+KNOWN_PIECES = 1 << 21
 
 #: First bytes of characters that are never white space, by the character's length.
 _VISIBLE = np.zeros((4, 256), dtype=bool)
 _VISIBLE[1, 0x21:0x7F] = True
 _VISIBLE[2, 0xC3:0xE0] = True
 _VISIBLE[3, [0xE0, *range(0xE4, 0xEE)]] = True
+_LETTER = np.array([chr(byte).isalpha() and byte < 128 for byte in range(256)])
+_SPACE, _MARK = 1, 2
+_KINDS = np.where(SPACE, _SPACE, np.where(BORDERS & _VISIBLE[1], _MARK, 0)).astype(np.uint8)
 
 
 def piece_starts(block: TextBlock) -> np.ndarray:
     """Where the pieces of a block's texts start; a piece runs up to the next start."""
     data = block.data
-    cut = np.zeros(len(data), dtype=bool)
-    after = _VISIBLE[1][data[:-1]]
-    after[1:] |= (data[1:-1] >= 0x80) & _VISIBLE[2][data[:-2]]
-    after[2:] |= (data[2:-1] >= 0x80) & (data[1:-2] >= 0x80) & _VISIBLE[3][data[:-3]]
-    cut[1:] = SPACE[data[1:]] & after
-    cut[block.offsets[block.offsets < len(data)]] = True
-    return np.flatnonzero(cut)
+    cut = np.zeros(len(data) + 1, dtype=bool)
+    kinds = _KINDS[data]
+    kinds[:1] = 0
+    spaces = np.flatnonzero(kinds == _SPACE)
+    before = data[spaces - 1]
+    # The character before may have up to three bytes.
+    visible = _VISIBLE[1][before]
+    longer = np.flatnonzero(before >= 0x80)
+    second, third = data[spaces[longer] - 2], data[np.maximum(spaces[longer] - 3, 0)]
+    visible[longer] = _VISIBLE[2][second] | (second >= 0x80) & (second < 0xC0) & _VISIBLE[3][third]
+    spaces = spaces[visible]
+    cut[spaces] = True
+    breaks = spaces[data[spaces] == 0x0A] + 1
+    breaks = breaks[breaks < len(data)]
+    cut[breaks[_VISIBLE[1][data[breaks]]]] = True
+    marks = np.flatnonzero(kinds == _MARK)
+    cut[marks[_LETTER[data[marks - 1]]]] = True
+    cut[block.offsets] = True
+    return np.flatnonzero(cut[:-1])
 
 
 class PieceEncoder:
@@ -63,8 +79,8 @@ class PieceEncoder:
         self.clear()
 
     def clear(self) -> None:
-        self.keys = np.zeros(4 * self.capacity, dtype=np.uint64)
-        self.numbers = np.zeros(4 * self.capacity, dtype=np.int32)
+        self.keys = np.zeros(2 * self.capacity, dtype=np.uint64)
+        self.numbers = np.zeros(2 * self.capacity, dtype=np.int32)
         self.count, self.used = 0, 0
         self.bounds = np.zeros(self.capacity + 1, dtype=np.int64)
         self.ids = np.zeros(4 * self.capacity, dtype=np.int32)
