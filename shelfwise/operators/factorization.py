@@ -1,19 +1,11 @@
-"""Explicit-feedback matrix factorization with Spark MLlib's ALS.
+"""Explicit-feedback matrix factorization by alternating least squares.
 
 The model minimises sum (r_ui - x_u.y_i)^2 + reg * (sum n_u |x_u|^2 +
 sum n_i |y_i|^2), n counting a user's or an item's rating rows; every row
-counts, repeats included, and there is no bias term. MLlib solves it with
-blocked alternating least squares: ratings are partitioned into user and item
-blocks (exposed as ``num_user_blocks`` / ``num_item_blocks``) and each
-half-step shuffles factor vectors only to the blocks that need them.
-
-MLlib solves each key's normal equations in one task, holding all of that
-key's rating rows. A book or user can carry a large share of all ratings, so
-:func:`fit_als` first measures the heaviest key. Up to ``max_key_rows`` rows
-it uses MLlib; beyond, it runs the same alternating sweeps as DataFrame jobs
-(:mod:`shelfwise.operators.alternating`), where partial aggregation adds up a
-hot key's rows inside every task before the shuffle, and serves the result
-through MLlib's blocked scoring all the same.
+counts, repeats included, and there is no bias term. It is fitted with the
+half-steps of :mod:`shelfwise.operators.alternating`, which add up a key's rows
+in parts: the same job serves a book with a handful of ratings and one with a
+tenth of all rows.
 
 Items must be integer ids; the recommender numbers canonical ISBNs with a
 frequency dictionary (see :mod:`shelfwise.operators.indexing`) and maps
@@ -22,211 +14,54 @@ results back with a join.
 
 from __future__ import annotations
 
-import json
-import math
-import time
-import uuid
+from dataclasses import dataclass
 
-from pyspark.ml.recommendation import ALS, ALSModel
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import alternating
-from shelfwise.session import new_scratch_path, scratch_root
+from shelfwise.sources.tables import snapshot
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
-# Largest number of rating rows one key may carry for MLlib's solver, which
-# keeps a key's rows (12 bytes each) and its normal equations in one task:
-# about 300 MB of ratings. Heavier keys switch the fit to partial sums.
-MAX_KEY_ROWS = 25_000_000
-# Target size of one partition of a factor table when scoring all pairs.
-SCORING_PARTITION_BYTES = 32 << 20
 
 
+@dataclass
 class FactorModel:
-    """A fitted factorization: user and item factor tables plus blocked top-k.
-
-    MLlib updates its "item" side first and its "user" side last in every
-    iteration. The recommender wants each sweep to place users first and
-    books last, so the model is fitted on the transposed matrix (books as
-    MLlib users); the objective is symmetric, so this is the same problem
-    with the sweep order the recommender specifies. This class hides the
-    transposition.
-    """
-
-    def __init__(self, als_model: ALSModel, user_col: str, item_col: str):
-        self.als_model = als_model
-        self.user_col = user_col
-        self.item_col = item_col
-        self._scoring: ALSModel | None = None
-
-    @property
-    def user_factors(self) -> DataFrame:
-        """``id`` (user), ``features`` ARRAY<FLOAT>."""
-        return self.als_model.itemFactors
-
-    @property
-    def item_factors(self) -> DataFrame:
-        """``id`` (item index), ``features`` ARRAY<FLOAT>."""
-        return self.als_model.userFactors
-
-    @property
-    def rank(self) -> int:
-        return self.als_model.rank
+    """A fitted factorization: ``id`` and ``features`` of every trained user and item."""
 
-    def scoring_model(self) -> ALSModel:
-        """The model used for top-k: factors stored by :meth:`sized_for_scoring`.
-
-        Made once per model, on first use, under the shared folder.
-        """
-        if self._scoring is None:
-            spark = self.als_model.userFactors.sparkSession
-            self._scoring = self.sized_for_scoring(new_scratch_path(spark, "als-scoring")).als_model
-        return self._scoring
-
-    def recommend_for_all_users(self, k: int) -> DataFrame:
-        """``user_col``, ``recommendations`` ARRAY<STRUCT<item_col, rating>>, best first."""
-        return self.scoring_model().recommendForAllItems(k)
-
-    def recommend_for_user_subset(self, users: DataFrame, k: int) -> DataFrame:
-        return self.scoring_model().recommendForItemSubset(users, k)
-
-    def transform(self, pairs: DataFrame) -> DataFrame:
-        """MLlib's own scoring of (user, item) pairs, with its cold-start rule."""
-        return self.als_model.transform(pairs)
+    user_factors: DataFrame
+    item_factors: DataFrame
 
     def save(self, path: str, overwrite: bool = False) -> None:
         """Write the model to a folder; an existing folder is an error unless ``overwrite``."""
-        writer = self.als_model.write()
-        if overwrite:
-            writer = writer.overwrite()
-        writer.save(path)
+        mode = "overwrite" if overwrite else "errorifexists"
+        self.user_factors.write.mode(mode).parquet(f"{path}/users")
+        self.item_factors.write.mode(mode).parquet(f"{path}/items")
 
     @classmethod
-    def load(cls, path: str, user_col: str = "user_id", item_col: str = "item_idx") -> "FactorModel":
-        return cls(ALSModel.load(path), user_col, item_col)
-
-    def sized_for_scoring(self, path: str,
-                          bytes_per_partition: int = SCORING_PARTITION_BYTES) -> "FactorModel":
-        """The same factors re-stored with partitions sized by bytes.
-
-        MLlib keeps each factor table in as many partitions as the fit had
-        blocks, and its top-k runs one task per pair of partitions. A small
-        catalogue spread over many partitions then costs many near-empty
-        tasks per call; sizing the item side by bytes keeps the task count in
-        proportion to the work on any cluster. The user side keeps at least
-        one partition per core, as it carries the parallelism.
-        """
-        per_row = 4 * self.rank + 16
-        users, items = self.user_factors, self.item_factors
-        parts = [max(1, math.ceil(df.count() * per_row / bytes_per_partition)) for df in (users, items)]
-        # Users are the scored side: keep at least one partition per core.
-        parts[0] = max(parts[0], users.sparkSession.sparkContext.defaultParallelism)
-        return FactorModel.from_factor_tables(users.repartition(parts[0]), items.repartition(parts[1]),
-                                              self.rank, path, self.user_col, self.item_col,
-                                              self.als_model.getColdStartStrategy())
-
-    @classmethod
-    def from_factor_tables(cls, user_factors: DataFrame, item_factors: DataFrame, rank: int,
-                           path: str, user_col: str = "user_id", item_col: str = "item_idx",
-                           cold_start: str = "drop") -> "FactorModel":
-        """A model serving given factor tables (``id``, ``features``).
-
-        The tables are written at ``path`` in MLlib's saved-model layout (a
-        metadata line and one Parquet folder per side, books on MLlib's user
-        side as in :func:`fit_als`) and loaded, so factors fitted by any
-        method are scored with MLlib's blocked top-k.
-        """
-        spark = user_factors.sparkSession
-
-        def write(df: DataFrame, side: str) -> None:
-            df.select(F.col("id").cast("int").alias("id"),
-                      F.col("features").cast("array<float>").alias("features")
-                      ).write.parquet(f"{path}/{side}")
-
-        write(item_factors, "userFactors")
-        write(user_factors, "itemFactors")
-        metadata = {
-            "class": "org.apache.spark.ml.recommendation.ALSModel",
-            "timestamp": int(time.time() * 1000),
-            "sparkVersion": spark.version,
-            "uid": f"ALS_{uuid.uuid4().hex[:12]}",
-            "paramMap": {"userCol": item_col, "itemCol": user_col,
-                         "coldStartStrategy": cold_start},
-            "defaultParamMap": {},
-            "rank": rank,
-        }
-        spark.createDataFrame([(json.dumps(metadata),)], "value string").coalesce(1) \
-            .write.text(f"{path}/metadata")
-        return cls(ALSModel.load(path), user_col, item_col)
-
-
-def heaviest_key_rows(train: DataFrame, user_col: str = "user_id",
-                      item_col: str = "item_idx") -> int | None:
-    """Rows of the heaviest user or item of ``train``; None when it is empty.
-
-    One aggregation counts rows per user and per item as two grouping sets;
-    partial aggregation adds up a hot key inside each task first.
-    """
-    counts = (train.groupingSets([[user_col], [item_col]], user_col, item_col)
-              .agg(F.count(F.lit(1)).alias("_n")))
-    return counts.agg(F.max("_n")).first()[0]
+    def load(cls, spark: SparkSession, path: str) -> FactorModel:
+        return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
 
 
 def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
             item_col: str = "item_idx", rating_col: str = "rating",
-            num_user_blocks: int = 10, num_item_blocks: int = 10,
-            checkpoint_interval: int = 3, cold_start: str = "drop",
-            max_key_rows: int = MAX_KEY_ROWS, heaviest: int | None = None) -> FactorModel:
-    """Fit ALS on rating rows; always seeded, so a rerun gives the same factors.
-
-    Each of ``max_iter`` sweeps solves every user's factors and then every
-    item's. An empty training set cannot be fitted; callers skip the fit
-    instead. Lineage is cut every ``checkpoint_interval`` iterations in the
-    shared checkpoint folder, so an executor lost late in the fit recomputes
-    at most that many iterations; the factors written are small next to the
-    ratings.
-
-    ``heaviest`` is the row count of the heaviest user or item (measured
-    when not given). Above ``max_key_rows`` the fit runs as DataFrame jobs
-    (:func:`fit_by_partial_sums`) instead of MLlib's per-key solver.
-    """
-    scratch_root(train.sparkSession)
-    if heaviest is None:
-        heaviest = heaviest_key_rows(train, user_col, item_col) or 0
-    if heaviest > max_key_rows:
-        return fit_by_partial_sums(train, rank, max_iter, reg, seed, user_col, item_col,
-                                   rating_col, cold_start)
-    als = ALS(rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
-              userCol=item_col, itemCol=user_col, ratingCol=rating_col,
-              numUserBlocks=num_item_blocks, numItemBlocks=num_user_blocks,
-              implicitPrefs=False, nonnegative=False,
-              checkpointInterval=checkpoint_interval, coldStartStrategy=cold_start)
-    rows = train.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col))
-    return FactorModel(als.fit(rows), user_col, item_col)
-
-
-def fit_by_partial_sums(train: DataFrame, rank: int = DEFAULT_RANK,
-                        max_iter: int = DEFAULT_MAX_ITER, reg: float = DEFAULT_REG,
-                        seed: int = DEFAULT_SEED, user_col: str = "user_id",
-                        item_col: str = "item_idx", rating_col: str = "rating",
-                        cold_start: str = "drop") -> FactorModel:
-    """The same model as MLlib's fit, with no key's rows gathered in one task.
+            num_user_blocks: int | None = None, num_item_blocks: int | None = None) -> FactorModel:
+    """Fit the model on rating rows; always seeded, so a rerun gives the same factors.
 
-    Items start from seeded unit vectors; each sweep solves users, then items,
-    by :func:`shelfwise.operators.alternating.half_step` (joins, partial sums
-    per key, batched k x k solves), checkpointing every half-step. The factor
-    tables are then served as an MLlib model kept under the shared folder.
+    Each of ``max_iter`` sweeps renews every item's factors and then every
+    user's. The block counts set how many partitions each side is solved in;
+    Spark decides when they are left out. An empty training set cannot be
+    fitted; callers skip the fit instead.
     """
-    rows = train.select(user_col, item_col, F.col(rating_col).cast("double").alias(rating_col))
-    start = alternating.seeded_start(rows.select(F.col(item_col).alias("id")).distinct(), rank, seed)
-    users, items = alternating.sweeps(rows, start, rank, reg, max_iter, user_col, item_col, rating_col)
-    path = new_scratch_path(train.sparkSession, "als-model")
-    return FactorModel.from_factor_tables(users, items, rank, path, user_col, item_col, cold_start)
+    rows = snapshot(train.select(user_col, item_col, F.col(rating_col).cast("double").alias("rating")))
+    start = alternating.seeded_start(rows.select(F.col(user_col).alias("id")).distinct(), rank, seed)
+    items, users = alternating.sweeps(rows, start, rank, reg, max_iter, item_col, user_col,
+                                      first_blocks=num_item_blocks, second_blocks=num_user_blocks)
+    return FactorModel(users, items)
 
 
 def dot(a: Column, b: Column) -> Column:
@@ -260,8 +95,9 @@ def factor_table(model: FactorModel, dictionary: DataFrame, label: str = "label"
 
     Item ids are mapped back from integer indexes to their labels.
     """
+    features = F.col("features").cast("array<float>").alias("features")
     users = model.user_factors.select(F.lit("user").alias("side"),
-                                     F.col("id").cast("string").alias("id"), "features")
+                                     F.col("id").cast("string").alias("id"), features)
     items = (model.item_factors.join(dictionary.select(F.col(idx_col).alias("id"), label), "id")
-             .select(F.lit("item").alias("side"), F.col(label).alias("id"), "features"))
+             .select(F.lit("item").alias("side"), F.col(label).alias("id"), features))
     return users.unionByName(items)

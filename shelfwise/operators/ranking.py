@@ -1,47 +1,122 @@
 """Top-k recommendation lists and their table shapes.
 
-Scores come from MLlib's blocked top-k, which
-multiplies blocks of user and item factors and keeps a bounded heap per user,
-so no user x item pair is ever materialised as a row. Item indexes are mapped
-back to labels with a dictionary join.
+Scores come from products of factor blocks: every block of users meets every
+block of items once, and each task keeps only its k best items per user. No
+user x item pair becomes a row, and what a task holds depends on the block
+sizes alone.
 """
 
 from __future__ import annotations
 
-import math
-from typing import Callable
+from collections.abc import Iterator
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from shelfwise.operators.factorization import FactorModel
-from shelfwise.session import new_scratch_path
 
-
-def _explode_recs(recs: DataFrame, user_col: str, item_col: str) -> DataFrame:
-    return (recs.select(user_col, F.posexplode("recommendations").alias("_pos", "_rec"))
-            .select(user_col, (F.col("_pos") + 1).alias("rank"),
-                    F.col(f"_rec.{item_col}").alias("_idx"),
-                    F.col("_rec.rating").alias("score")))
+USERS_PER_BLOCK = 1024
+ITEMS_PER_BLOCK = 8192
+
+
+def _in_blocks(factors: DataFrame, size: int, side: str) -> tuple[DataFrame, int]:
+    """Factor rows dealt to blocks of about ``size`` by a hash of the id; one row per block."""
+    blocks = max(1, -(-factors.count() // size))
+    block = F.pmod(F.xxhash64("id"), F.lit(blocks)).cast("int").alias(f"{side}_block")
+    entry = F.struct("id", F.col("features").cast("array<float>").alias("features"))
+    return factors.groupBy(block).agg(F.collect_list(entry).alias(side)), blocks
+
+
+def _best(k: int, normalise: bool):
+    def side(entries: pa.Array, row: int) -> tuple[np.ndarray, np.ndarray]:
+        rows = entries[row].values
+        ids, features = rows.field("id").to_numpy(), rows.field("features")
+        vectors = features.flatten().to_numpy().reshape(len(ids), -1)
+        if normalise:
+            vectors = vectors / np.maximum(np.linalg.norm(vectors, axis=1, keepdims=True), 1e-30)
+        return ids, vectors
+
+    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for row in range(len(batch)):
+                (users, x), (items, y) = (side(batch.column(name), row) for name in ("users", "items"))
+                scores = x @ y.T
+                seen = batch.column("seen")[row].values
+                if seen is not None and len(seen):
+                    # Rated pairs as positions in the two blocks.
+                    at = []
+                    for ids, name in ((users, "user"), (items, "item")):
+                        order = np.argsort(ids)
+                        found = np.searchsorted(ids, seen.field(name).to_numpy(), sorter=order)
+                        at.append(order[found])
+                    scores[at[0], at[1]] = -np.inf
+                count = min(k, len(items))
+                top = np.argpartition(-scores, count - 1, axis=1)[:, :count]
+                kept = np.take_along_axis(scores, top, axis=1).ravel()
+                allowed = kept > -np.inf
+                yield pa.record_batch({
+                    "user": np.repeat(users, count)[allowed].astype(np.int64),
+                    "item": items[top.ravel()][allowed].astype(np.int64),
+                    "score": kept[allowed].astype(np.float32),
+                })
+
+    return best
+
+
+def top_items(users: DataFrame, items: DataFrame, k: int, seen: DataFrame | None = None,
+              normalise: bool = False, users_per_block: int = USERS_PER_BLOCK,
+              items_per_block: int = ITEMS_PER_BLOCK) -> DataFrame:
+    """The k best items of every user: ``user``, ``rank`` from 1, ``item``, ``score``.
+
+    ``users`` and ``items`` are factor tables (``id``, ``features``). Pairs in
+    ``seen`` (``user``, ``item``, each once, of ids that have factors) are never
+    listed. ``normalise`` scores by cosine and not by product. Equal scores go
+    by item id.
+    """
+    user_blocks, n_users = _in_blocks(users, users_per_block, "users")
+    item_blocks, n_items = _in_blocks(items, items_per_block, "items")
+    # Every block of users is wanted by every block of items.
+    pairs = (user_blocks.withColumn("items_block", F.explode(F.sequence(F.lit(0), F.lit(n_items - 1))))
+             .join(item_blocks, "items_block"))
+    blocks = ["users_block", "items_block"]
+    if seen is None:
+        pairs = pairs.withColumn("seen", F.expr("cast(null as array<struct<user: int, item: int>>)"))
+    else:
+        grouped = seen.groupBy(F.pmod(F.xxhash64("user"), F.lit(n_users)).cast("int").alias("users_block"),
+                               F.pmod(F.xxhash64("item"), F.lit(n_items)).cast("int").alias("items_block"))
+        pairs = pairs.join(grouped.agg(F.collect_list(F.struct("user", "item")).alias("seen")), blocks, "left")
+    scored = pairs.repartition(*blocks).select("users", "items", "seen").mapInArrow(_best(k, normalise), "user long, item long, score float")
+    return top_k_per_group(scored, ["user"], [F.col("score").desc(), F.col("item").asc()], k)
 
 
-def _label(ranked: DataFrame, dictionary: DataFrame, label: str, idx_col: str,
-           out: str) -> DataFrame:
-    lookup = dictionary.select(F.col(idx_col).alias("_idx"), F.col(label).alias(out))
-    return ranked.join(lookup, "_idx").drop("_idx")
+def _label(ranked: DataFrame, dictionary: DataFrame, label: str, idx_col: str, out: str, user_col: str) -> DataFrame:
+    lookup = dictionary.select(F.col(idx_col).cast("long").alias("item"), F.col(label).alias(out))
+    return ranked.join(lookup, "item").select(F.col("user").cast("int").alias(user_col), "rank", out, "score")
 
 
 def recommend_ranked(model: FactorModel, dictionary: DataFrame, k: int = 10,
-                     user_col: str = "user_id", item_col: str = "item_idx",
-                     label: str = "label", idx_col: str = "idx", out: str = "isbn") -> DataFrame:
+                     user_col: str = "user_id", label: str = "label", idx_col: str = "idx",
+                     out: str = "isbn") -> DataFrame:
     """For every trained user, the k best-scoring trained items, one row per rank.
 
     Columns: ``user_col``, ``rank`` (1-based), ``out`` (the item label),
-    ``score``. Already-rated items may appear; order among equal scores is
-    unspecified.
+    ``score``. Already-rated items may appear.
+    """
+    return _label(top_items(model.user_factors, model.item_factors, k), dictionary, label, idx_col, out, user_col)
+
+
+def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
+                     user_col: str = "user_id", item_col: str = "item_idx",
+                     label: str = "label", idx_col: str = "idx", out: str = "isbn", **blocks: int) -> DataFrame:
+    """Each user's k best-scoring items among those not rated in ``train``.
+
+    A user who rated all items but a few has as many rows as are left.
     """
-    ranked = _explode_recs(model.recommend_for_all_users(k), user_col, item_col)
-    return _label(ranked, dictionary, label, idx_col, out).select(user_col, "rank", out, "score")
+    seen = train.select(F.col(user_col).alias("user"), F.col(item_col).alias("item")).distinct()
+    ranked = top_items(model.user_factors, model.item_factors, k, seen, **blocks)
+    return _label(ranked, dictionary, label, idx_col, out, user_col)
 
 
 def nest(ranked: DataFrame, user_col: str = "user_id", item: str = "isbn",
@@ -68,13 +143,6 @@ def to_wide(nested: DataFrame, k: int = 10, user_col: str = "user_id",
     return nested.select(user_col, *[F.get(items, i).alias(f"{prefix}{i + 1}") for i in range(k)])
 
 
-def explode_ranked(nested: DataFrame, user_col: str = "user_id",
-                   list_col: str = "recommendations") -> DataFrame:
-    """One row per user and rank from a nested list."""
-    return (nested.select(user_col, F.posexplode(list_col).alias("_pos", "_e"))
-            .select(user_col, (F.col("_pos") + 1).cast("int").alias("rank"), "_e.*"))
-
-
 def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
                     rank_col: str = "rank") -> DataFrame:
     """The first k rows of each group under ``order``, numbered 1..k.
@@ -84,92 +152,3 @@ def top_k_per_group(df: DataFrame, group: list[str], order: list, k: int,
     """
     w = Window.partitionBy(*group).orderBy(*order)
     return df.withColumn(rank_col, F.row_number().over(w)).filter(F.col(rank_col) <= k)
-
-
-# Most candidates one user may ask MLlib's top-k for in one call; its heap
-# holds that many entries per user in one task.
-MAX_CANDIDATES = 1 << 20
-
-
-def _tier_candidates(recommend: Callable[[DataFrame, int], DataFrame], counts: DataFrame,
-                     n_items: int, k: int, user_col: str, item_col: str) -> DataFrame | None:
-    """Candidates of every user in ``counts`` (``user_col``, ``_r``) from one item set.
-
-    A user who rated r of the set's items needs at most its top k + r. Users
-    are grouped into tiers by r rounded up to a power of two and each tier
-    asks ``recommend(users, n)`` for n = k + 2^t; tiers that would ask for
-    every item share one call.
-    """
-    tiered = counts.withColumn(
-        "_tier", F.ceil(F.log2(F.greatest(F.col("_r"), F.lit(1)).cast("double"))).cast("int"))
-    full = 0
-    while k + 2 ** full < n_items:
-        full += 1
-    tiered = tiered.withColumn("_tier", F.least(F.col("_tier"), F.lit(full)))
-    # At most one row per tier: the number of tiers grows with log2 of the item count.
-    tiers = sorted(r["_tier"] for r in tiered.select("_tier").distinct().collect())
-    candidates = None
-    for t in tiers:
-        want = int(min(k + 2 ** t, n_items))
-        users = tiered.filter(F.col("_tier") == t).select(user_col)
-        part = _explode_recs(recommend(users, want), user_col, item_col)
-        candidates = part if candidates is None else candidates.unionByName(part)
-    return candidates
-
-
-def recommend_unseen(model: FactorModel, train: DataFrame, dictionary: DataFrame, k: int = 10,
-                     user_col: str = "user_id", item_col: str = "item_idx",
-                     label: str = "label", idx_col: str = "idx", out: str = "isbn",
-                     max_candidates: int = MAX_CANDIDATES) -> DataFrame:
-    """Each user's k best-scoring items among those not rated in ``train``.
-
-    Exact without capping candidates: a user who rated r items needs at most
-    the top k + r overall, and users are tiered by r (see
-    :func:`_tier_candidates`). The number of calls grows with log2 of the item
-    count only, and the candidates with the rated pairs.
-
-    A catalogue of more than ``max_candidates`` items is split into blocks
-    of at most that many (by item id modulo the block count), each served by
-    a model holding only its items; users are tiered by what they rated in
-    each block. No user then asks for more than ``max_candidates`` items in
-    one call, however much of the catalogue they rated, and the union of the
-    blocks' candidates still holds the exact top k.
-    """
-    rated = train.select(user_col, item_col).distinct()
-    n_items = model.item_factors.count()
-    n_blocks = max(1, math.ceil(n_items / max_candidates))
-    if n_blocks == 1:
-        counts = rated.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r"))
-        candidates = _tier_candidates(model.recommend_for_user_subset, counts, n_items, k,
-                                      user_col, item_col)
-    else:
-        spark = train.sparkSession
-        scoring = model.scoring_model()
-        # MLlib's user side holds the items (see FactorModel).
-        users = scoring.itemFactors
-        all_users = users.select(F.col("id").alias(user_col))
-        candidates = None
-        for b in range(n_blocks):
-            items = scoring.userFactors.filter(F.pmod(F.col("id"), F.lit(n_blocks)) == b)
-            block = FactorModel.from_factor_tables(users, items, model.rank,
-                                                   new_scratch_path(spark, "als-block"),
-                                                   model.user_col, model.item_col).als_model
-            in_block = rated.filter(F.pmod(F.col(item_col), F.lit(n_blocks)) == b)
-            counts = (all_users.join(in_block.groupBy(user_col).agg(F.count(F.lit(1)).alias("_r")),
-                                     user_col, "left")
-                      .select(user_col, F.coalesce(F.col("_r"), F.lit(0)).alias("_r")))
-            part = _tier_candidates(block.recommendForItemSubset, counts, block.userFactors.count(),
-                                    k, user_col, item_col)
-            if part is not None:
-                candidates = part if candidates is None else candidates.unionByName(part)
-    if candidates is None:
-        schema = f"{user_col} int, rank int, {out} string, score float"
-        return train.sparkSession.createDataFrame([], schema)
-    unseen = candidates.join(rated.withColumnRenamed(item_col, "_idx"), [user_col, "_idx"], "left_anti")
-    best = top_k_per_group(unseen, [user_col], [F.col("score").desc(), F.col("_idx").asc()], k)
-    return _label(best, dictionary, label, idx_col, out).select(
-        user_col, F.col("rank").cast("int").alias("rank"), out, "score")
-
-
-def ndcg_normaliser(relevant: int, k: int = 10) -> float:
-    return sum(1.0 / math.log2(r + 1) for r in range(1, min(k, relevant) + 1))

@@ -9,7 +9,6 @@ first check they failed, so kept plus quarantined rows are all raw rows.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -70,18 +69,13 @@ def rejects(raw: DataFrame) -> DataFrame:
     return rejected_rows(annotate(raw))
 
 
-def ingest_to_tables(raw: DataFrame, typed_path: str, quarantine_path: str,
-                     mode: str = "errorifexists") -> tuple[DataFrame, DataFrame]:
-    """Write typed ratings and the quarantine next to each other and read both back.
+def write_checked(raw: DataFrame, path: str) -> tuple[DataFrame, DataFrame]:
+    """Write raw rows once, each with its check result; return typed ratings and rejects.
 
-    The raw input is annotated once; both outputs are filters of it, so they
-    partition the raw rows exactly.
+    The table is partitioned by whether a row is valid, so reading one side
+    reads only its files, and both sides together are the raw rows exactly.
     """
-    spark = raw.sparkSession
-    annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_ratings(annotated).write.mode(mode).parquet(typed_path)
-        rejected_rows(annotated).write.mode(mode).parquet(quarantine_path)
-    finally:
-        annotated.unpersist()
-    return spark.read.parquet(typed_path), spark.read.parquet(quarantine_path)
+    checked = annotate(raw).withColumn("valid", F.col("reason").isNull())
+    checked.write.partitionBy("valid").parquet(path)
+    stored = raw.sparkSession.read.schema(checked.schema).parquet(path)
+    return typed_ratings(stored.where("valid")), rejected_rows(stored.where("not valid"))

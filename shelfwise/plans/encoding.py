@@ -21,7 +21,7 @@ from shelfwise.sources.tables import read_table
 
 
 def _valid(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    return ingest(read_table(spark, tables_dir, "rates", *TYPED_COLUMNS))
 
 
 def keyed_split_job(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -15,7 +15,7 @@ RATINGS_SCHEMA = "user_id INT, isbn STRING, rating INT"
 
 
 def _ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS)).select("user_id", "isbn", "rating")
+    return ingest(read_table(spark, tables_dir, "rates", *TYPED_COLUMNS)).select("user_id", "isbn", "rating")
 
 
 def export_ratings_csv(spark: SparkSession, tables_dir: str) -> DataFrame:

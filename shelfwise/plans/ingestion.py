@@ -21,8 +21,8 @@ from shelfwise.operators.validate import (
     TYPED_COLUMNS,
     annotate,
     ingest,
-    ingest_to_tables,
     valid_rating,
+    write_checked,
 )
 from shelfwise.plans.reference_sql import VALID_RATINGS_CTE, canonical_isbn_ctes
 from shelfwise.session import new_scratch_path
@@ -32,9 +32,8 @@ LATE_AFTER_SECONDS = 3600
 
 
 def _ingested(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
-    raw = snapshot(read_table(spark, tables_dir, "rates"))
-    base = new_scratch_path(spark, "ingest")
-    return ingest_to_tables(raw, f"{base}/ratings", f"{base}/quarantine")
+    raw = read_table(spark, tables_dir, "rates", *TYPED_COLUMNS)
+    return write_checked(raw, new_scratch_path(spark, "ingest"))
 
 
 def ingest_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -54,11 +53,10 @@ def snapshot_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def normalize_isbn(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw ISBN spelling with its canonical key and catalogue membership."""
-    raw = (read_table(spark, tables_dir, "rates").select("isbn")
-           .unionByName(read_table(spark, tables_dir, "score_requests").select("isbn"))
+    raw = (read_table(spark, tables_dir, "rates", "isbn")
+           .unionByName(read_table(spark, tables_dir, "score_requests", "isbn"))
            .filter(F.col("isbn").isNotNull()).distinct())
-    books = read_table(spark, tables_dir, "books").select(
-        F.col("isbn").alias("canonical"), F.lit(True).alias("_known"))
+    books = read_table(spark, tables_dir, "books", F.col("isbn").alias("canonical"), F.lit(True).alias("_known"))
     mapped = raw.select(F.col("isbn").alias("raw"), canonical_isbn("isbn").alias("canonical"))
     return (mapped.join(books, "canonical", "left")
             .select("raw", "canonical",
@@ -68,13 +66,13 @@ def normalize_isbn(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def isbn_decimal_cast(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each distinct raw ISBN with its whole-number DECIMAL(38,0) form or NULL."""
-    raw = read_table(spark, tables_dir, "rates").select("isbn").distinct()
+    raw = read_table(spark, tables_dir, "rates", "isbn").distinct()
     return raw.withColumn("isbn_number", decimal_number("isbn"))
 
 
 def rating_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Count of every raw rating value, NULL and out-of-range values included."""
-    rates = read_table(spark, tables_dir, "rates")
+    rates = read_table(spark, tables_dir, "rates", "rating")
     return (rates.groupBy("rating").agg(F.count(F.lit(1)).alias("n"))
             .withColumn("valid", F.when(F.col("rating").isNotNull(), valid_rating(F.col("rating")))))
 
@@ -89,7 +87,7 @@ def duplicate_rating_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def reject_rates_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per client source: rows, valid rows, and rejects by first failed check."""
-    annotated = annotate(read_table(spark, tables_dir, "rates"))
+    annotated = annotate(read_table(spark, tables_dir, "rates", "source", "isbn", "rating", "user_id"))
 
     def reason_count(reason):
         if reason is None:
@@ -106,7 +104,7 @@ def reject_rates_by_source(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per UTC load day: rows, rows arriving over an hour late, and the longest delay."""
-    rates = read_table(spark, tables_dir, "rates")
+    rates = read_table(spark, tables_dir, "rates", "rated_at", "loaded_at")
     delay = F.floor((F.unix_micros("loaded_at") - F.unix_micros("rated_at")) / F.lit(1_000_000))
     return (rates.select(utc_date("loaded_at").alias("load_date"), delay.cast("long").alias("delay"))
             .groupBy("load_date")
@@ -117,18 +115,18 @@ def late_arrivals(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def ratings_unknown_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Raw rows per user id that is not registered (rows counted before the join)."""
-    per_user = (read_table(spark, tables_dir, "rates").groupBy("user_id")
+    per_user = (read_table(spark, tables_dir, "rates", "user_id").groupBy("user_id")
                 .agg(F.count(F.lit(1)).alias("n")))
-    users = read_table(spark, tables_dir, "users").select("user_id")
+    users = read_table(spark, tables_dir, "users", "user_id")
     return per_user.join(users, "user_id", "left_anti")
 
 
 def ratings_unknown_books(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Valid ratings per canonical ISBN missing from the catalogue."""
-    valid = ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    valid = ingest(read_table(spark, tables_dir, "rates", *TYPED_COLUMNS))
     per_isbn = valid.groupBy("isbn").agg(F.count(F.lit(1)).alias("n"),
                                          F.countDistinct("user_id").alias("users"))
-    books = read_table(spark, tables_dir, "books").select("isbn")
+    books = read_table(spark, tables_dir, "books", "isbn")
     return per_isbn.join(books, "isbn", "left_anti")
 
 

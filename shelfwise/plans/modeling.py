@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import logging
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.isbn import canonical_isbn
@@ -74,7 +74,7 @@ def recommend_top_k_ranked(spark: SparkSession, tables_dir: str) -> DataFrame:
 def recommend_isbn_titles(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Ranked recommendations mapped back to ISBNs and catalogue titles."""
     prepared, model = _fitted(spark, tables_dir)
-    titles = read_table(spark, tables_dir, "books", columns=["isbn", "title"])
+    titles = read_table(spark, tables_dir, "books", "isbn", "title")
     return _ranked(prepared, model).join(titles, "isbn", "left").select(
         "user_id", "rank", "isbn", "title")
 
@@ -121,7 +121,7 @@ def score_requests(model: fz.FactorModel, dictionary: DataFrame, requests: DataF
 def score_requests_predict(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every score request answered with a prediction or NULL."""
     prepared, model = _fitted(spark, tables_dir)
-    return score_requests(model, prepared.dictionary, read_table(spark, tables_dir, "score_requests"))
+    return score_requests(model, prepared.dictionary, read_table(spark, tables_dir, "score_requests", "request_id", "user_id", "isbn"))
 
 
 def catalogue_coverage(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -159,37 +159,6 @@ def als_grid_search(spark: SparkSession, tables_dir: str, ranks=GRID_RANKS,
     return spark.createDataFrame(out, "rank int, reg double, n bigint, rmse double, best boolean")
 
 
-def solver_plan(train: DataFrame, max_key_rows: int = fz.MAX_KEY_ROWS) -> DataFrame:
-    """The heaviest user and book of ``train`` and the solver the fit picks.
-
-    One row per side: ``side`` ('user' or 'item'), ``key`` (user id as text
-    or ISBN), ``rows`` (its training rows), ``share`` (of all training rows)
-    and ``solver``: 'blocked' (MLlib) while no key has more than
-    ``max_key_rows`` rows, else 'partial_sums'. Each side is a per-key count
-    (partially aggregated per task) reduced to its top row.
-    """
-    total = train.count()
-
-    def heaviest(key: str, side: str) -> DataFrame:
-        counts = train.groupBy(key).agg(F.count(F.lit(1)).alias("rows"))
-        return (counts.orderBy(F.col("rows").desc(), F.col(key).asc()).limit(1)
-                .select(F.lit(side).alias("side"), F.col(key).cast("string").alias("key"), "rows"))
-
-    # Two rows at most: the window over them is tiny.
-    top = F.max("rows").over(Window.partitionBy())
-    return (heaviest("user_id", "user").unionByName(heaviest("isbn", "item"))
-            .select("side", "key", "rows",
-                    (F.col("rows") / F.lit(float(max(total, 1)))).alias("share"),
-                    F.when(top > max_key_rows, F.lit("partial_sums")).otherwise(F.lit("blocked"))
-                    .alias("solver")))
-
-
-def fit_solver_plan(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Which ALS solver the refresh picks, and the heaviest keys that decide it."""
-    prepared = rr.prepare(rr.read_rates(spark, tables_dir))
-    return solver_plan(prepared.train)
-
-
 def item_mean_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """RMSE of predicting warm test ratings by their book's training mean."""
     prepared = rr.prepare(rr.read_rates(spark, tables_dir))
@@ -218,8 +187,8 @@ def popular_fallback(train: DataFrame, users: DataFrame, k: int = rr.TOP_K) -> D
 def popular_fallback_cold_users(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Fallback top-ten lists for registered or asking users the model cannot score."""
     prepared = rr.prepare(rr.read_rates(spark, tables_dir))
-    users = (read_table(spark, tables_dir, "users").select("user_id")
-             .unionByName(read_table(spark, tables_dir, "score_requests").select("user_id"))
+    users = (read_table(spark, tables_dir, "users", "user_id")
+             .unionByName(read_table(spark, tables_dir, "score_requests", "user_id"))
              .distinct())
     return popular_fallback(prepared.train, users)
 
@@ -247,7 +216,7 @@ def save_load_model(spark: SparkSession, tables_dir: str, path: str | None = Non
     prepared, model = _fitted(spark, tables_dir)
     path = path or new_scratch_path(spark, "als-model")
     model.save(path, overwrite=overwrite)
-    loaded = fz.FactorModel.load(path)
+    loaded = fz.FactorModel.load(spark, path)
     in_memory = fz.score_pairs(prepared.test, model.user_factors, model.item_factors)
     both = fz.score_pairs(in_memory, loaded.user_factors, loaded.item_factors, out="loaded_prediction")
     return both.select("user_id", "isbn", "rating", "prediction", "loaded_prediction")
@@ -264,19 +233,6 @@ m AS (SELECT isbn, avg(rating) AS p FROM train GROUP BY isbn)
 SELECT sqrt(avg((w.rating - m.p) * (w.rating - m.p))) AS rmse, count(*) AS n
 FROM warm w JOIN m ON w.isbn = m.isbn"""
 
-# The heaviest user and book by training rows (ties by the smaller key) and
-# the solver chosen by the row bound.
-FIT_SOLVER_PLAN_SQL = "WITH " + LABELLED_CTE + """,
-u AS (SELECT 'user' AS side, CAST(user_id AS VARCHAR) AS key, count(*) AS rows
-      FROM train GROUP BY user_id ORDER BY rows DESC, user_id LIMIT 1),
-b AS (SELECT 'item' AS side, isbn AS key, count(*) AS rows
-      FROM train GROUP BY isbn ORDER BY rows DESC, isbn LIMIT 1),
-h AS (SELECT * FROM u UNION ALL SELECT * FROM b)
-SELECT side, key, rows, rows / CAST((SELECT count(*) FROM train) AS DOUBLE) AS share,
-       CASE WHEN (SELECT max(rows) FROM h) > """ + str(fz.MAX_KEY_ROWS) + """
-            THEN 'partial_sums' ELSE 'blocked' END AS solver
-FROM h"""
-
 GLOBAL_MEAN_RMSE_SQL = "WITH " + LABELLED_CTE + "," + _WARM_TEST + """
 SELECT sqrt(avg((rating - (SELECT avg(rating) FROM train)) * (rating - (SELECT avg(rating) FROM train)))) AS rmse,
        count(*) AS n

@@ -23,7 +23,7 @@ QUANTILES = (0.25, 0.5, 0.75, 0.9)
 
 
 def valid_ratings(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return ingest(read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS))
+    return ingest(read_table(spark, tables_dir, "rates", *TYPED_COLUMNS))
 
 
 def _mean_score() -> F.Column:
@@ -40,7 +40,7 @@ def book_rating_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
     per_isbn = valid_ratings(spark, tables_dir).groupBy("isbn").agg(
         F.count(F.lit(1)).alias("n"), F.countDistinct("user_id").alias("raters"),
         F.count_if(F.col("rating") > 0).alias("scored"), _mean_score().alias("mean_score"))
-    books = read_table(spark, tables_dir, "books").select("isbn", F.lit(True).alias("_known"))
+    books = read_table(spark, tables_dir, "books", "isbn", F.lit(True).alias("_known"))
     return (per_isbn.join(books, "isbn", "left")
             .withColumn("in_catalogue", F.coalesce(F.col("_known"), F.lit(False))).drop("_known"))
 
@@ -118,7 +118,7 @@ def popularity_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
         F.countDistinct("user_id").alias("raters"), F.count(F.lit(1)).alias("n"),
         _mean_score().alias("mean_score"))
     top = per_isbn.orderBy(F.col("raters").desc(), F.col("isbn").asc()).limit(POPULAR_BOOKS)
-    titles = read_table(spark, tables_dir, "books", columns=["isbn", "title"])
+    titles = read_table(spark, tables_dir, "books", "isbn", "title")
     # At most POPULAR_BOOKS rows remain, so the numbering window is tiny.
     w = Window.orderBy(F.col("raters").desc(), F.col("isbn").asc())
     return (top.join(titles, "isbn", "left")
@@ -126,10 +126,10 @@ def popularity_top_books(spark: SparkSession, tables_dir: str) -> DataFrame:
                     "mean_score", "title"))
 
 
-def approx_distinct_raters(spark: SparkSession, tables_dir: str, rsd: float = 0.01) -> DataFrame:
-    """HyperLogLog++ estimate of distinct raters per book."""
+def approx_distinct_raters(spark: SparkSession, tables_dir: str, log_buckets: int = 12) -> DataFrame:
+    """Estimate of distinct raters per book from HyperLogLog sketches of 2^``log_buckets`` registers."""
     return (valid_ratings(spark, tables_dir).groupBy("isbn")
-            .agg(F.approx_count_distinct("user_id", rsd=rsd).alias("raters_est")))
+            .agg(F.hll_sketch_estimate(F.hll_sketch_agg("user_id", log_buckets)).alias("raters_est")))
 
 
 def approx_rating_quantiles(spark: SparkSession, tables_dir: str,

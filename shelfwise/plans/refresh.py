@@ -12,7 +12,6 @@ from __future__ import annotations
 import logging
 from dataclasses import dataclass
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,10 +19,10 @@ from shelfwise.operators import factorization as fz
 from shelfwise.operators import metrics, ranking
 from shelfwise.operators.indexing import frequency_dictionary
 from shelfwise.operators.split import TEST, TRAIN, keyed_split
-from shelfwise.operators.validate import TYPED_COLUMNS, annotate, rejected_rows, typed_ratings
+from shelfwise.operators.validate import TYPED_COLUMNS, write_checked
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.publish import publish, read_published
-from shelfwise.sources.tables import read_table
+from shelfwise.sources.tables import read_table, snapshot
 
 log = logging.getLogger(__name__)
 
@@ -65,58 +64,38 @@ def prepare_typed(ratings: DataFrame, workdir: str | None = None, split_seed: in
     """Number the ISBNs of typed ratings and label them train or test.
 
     The ISBN dictionary and the labelled ratings are written as tables under
-    ``workdir`` and read back, so every later step sees one snapshot and
-    lineage stays short.
+    ``workdir``, which must be new, and read back, so every later step sees one
+    snapshot. The ratings are partitioned by side of the split.
     """
     spark = ratings.sparkSession
     workdir = workdir or new_scratch_path(spark, "refresh")
-    dictionary = frequency_dictionary(ratings, "isbn")
-    dictionary.write.parquet(f"{workdir}/isbn_dictionary")
-    dictionary = spark.read.parquet(f"{workdir}/isbn_dictionary")
+    dictionary = snapshot(frequency_dictionary(ratings, "isbn"), f"{workdir}/isbn_dictionary")
     labelled = (keyed_split(ratings, seed=split_seed)
                 .join(dictionary.select(F.col("label").alias("isbn"),
                                         F.col("idx").alias("item_idx")), "isbn"))
-    labelled.write.parquet(f"{workdir}/labelled")
+    labelled.write.partitionBy("split").parquet(f"{workdir}/labelled")
     if quarantine is None:
         quarantine = spark.createDataFrame([], "user_id bigint, isbn string, rating int, "
                                                "rated_at timestamp, loaded_at timestamp, reason string")
-    return Prepared(ratings, quarantine, dictionary, spark.read.parquet(f"{workdir}/labelled"))
+    return Prepared(ratings, quarantine, dictionary, spark.read.schema(labelled.schema).parquet(f"{workdir}/labelled"))
 
 
 def prepare(raw: DataFrame, workdir: str | None = None, split_seed: int = 42) -> Prepared:
-    """Validate one snapshot of raw ratings, quarantine failing rows, then
+    """Write one snapshot of the raw ratings with their check results, then
     number and split the valid ones (see :func:`prepare_typed`)."""
-    spark = raw.sparkSession
-    workdir = workdir or new_scratch_path(spark, "refresh")
-    annotated = annotate(raw).persist(StorageLevel.MEMORY_AND_DISK)
-    try:
-        typed_ratings(annotated).write.parquet(f"{workdir}/ratings")
-        rejected_rows(annotated).write.parquet(f"{workdir}/quarantine")
-    finally:
-        annotated.unpersist()
-    return prepare_typed(spark.read.parquet(f"{workdir}/ratings"), workdir, split_seed,
-                         spark.read.parquet(f"{workdir}/quarantine"))
+    workdir = workdir or new_scratch_path(raw.sparkSession, "refresh")
+    ratings, quarantine = write_checked(raw, f"{workdir}/checked")
+    return prepare_typed(ratings, workdir, split_seed, quarantine)
 
 
 def fit(train: DataFrame, rank: int = 10, max_iter: int = 10, reg: float = 0.01,
         seed: int = 42, num_user_blocks: int | None = None,
-        num_item_blocks: int | None = None,
-        max_key_rows: int = fz.MAX_KEY_ROWS) -> fz.FactorModel | None:
-    """Fit ALS on labelled training rows; None when there are none.
-
-    Block counts default to the session's default parallelism, so each half-
-    step uses every core of the cluster it runs on. A user or book with more
-    than ``max_key_rows`` training rows switches the fit to partial sums (see
-    :func:`shelfwise.operators.factorization.fit_als`).
-    """
-    heaviest = fz.heaviest_key_rows(train)
-    if heaviest is None:
+        num_item_blocks: int | None = None) -> fz.FactorModel | None:
+    """Fit the factorization on labelled training rows; None when there are none."""
+    if train.isEmpty():
         return None
-    cores = train.sparkSession.sparkContext.defaultParallelism
     return fz.fit_als(train, rank=rank, max_iter=max_iter, reg=reg, seed=seed,
-                      num_user_blocks=num_user_blocks or cores,
-                      num_item_blocks=num_item_blocks or cores,
-                      max_key_rows=max_key_rows, heaviest=heaviest)
+                      num_user_blocks=num_user_blocks, num_item_blocks=num_item_blocks)
 
 
 def empty_ranked(spark: SparkSession) -> DataFrame:
@@ -180,12 +159,8 @@ def publish_if_rmse_below(result: RefreshResult, target: str, threshold: float =
 
 
 def read_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """The raw ratings columns a refresh reads, for :func:`prepare`.
-
-    :func:`prepare` persists the annotated rows before anything filters
-    them, so a narrow scan is only redistributed here, not checkpointed.
-    """
-    return read_table(spark, tables_dir, "rates", columns=TYPED_COLUMNS, checkpoint=False)
+    """The raw ratings columns that a refresh reads."""
+    return read_table(spark, tables_dir, "rates", *TYPED_COLUMNS)
 
 
 # ---------------------------------------------------------------- jobs
@@ -200,4 +175,5 @@ def refresh_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def refresh_heldout_rmse(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The refresh's held-out RMSE (cold pairs left out) as a one-row table."""
-    return refresh(read_rates(spark, tables_dir)).heldout
+    prepared = prepare(read_rates(spark, tables_dir))
+    return heldout_rmse(fit(prepared.train), prepared)

@@ -5,7 +5,12 @@ writes a complete new version next to the current one; Spark writes the
 ``_SUCCESS`` marker only after every data file is committed, and readers pick
 the newest version that has it. Readers therefore switch from the old table to
 the new one in one step, and a publish that fails part way leaves the old
-version current.
+version current. A replaced version is removed if the same process published
+it; what others wrote is left alone.
+
+Tables that are updated by key (:func:`replace_by_key`) deal their rows to a
+fixed number of buckets. A version then holds only the buckets that changed,
+and readers take each bucket from the newest version that has it.
 """
 
 from __future__ import annotations
@@ -13,9 +18,14 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
+KEY_BUCKETS = 64
+
+# Folders that this process has published; only these are ever removed.
+_published_here: set[str] = set()
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -61,14 +71,80 @@ def _next_version_name(spark: SparkSession, target: str) -> str:
 def publish(df: DataFrame, target: str, fmt: str = "parquet") -> str:
     """Publish ``df`` as the new current version of ``target``.
 
-    The first publish creates the table. Returns the version's path.
+    The first publish creates the table. The version it replaces is removed if
+    this process published it. Returns the new version's path.
     """
     spark = df.sparkSession
+    replaced = current_version_path(spark, target)
     path = f"{target.rstrip('/')}/{_next_version_name(spark, target)}"
     df.write.mode("errorifexists").format(fmt).save(path)
+    _published_here.add(path)
+    _remove_own(spark, replaced)
     return path
 
 
+def _remove_own(spark: SparkSession, path: str | None) -> None:
+    if path in _published_here:
+        fs, jpath = _filesystem(spark, path)
+        fs.delete(jpath, True)
+        _published_here.discard(path)
+
+
+def _buckets(spark: SparkSession, target: str) -> dict[int, str]:
+    """The current folder of each bucket of a keyed table."""
+    found = {}
+    for version in committed_versions(spark, target):
+        fs, jpath = _filesystem(spark, f"{target.rstrip('/')}/{version}")
+        for status in fs.listStatus(jpath):
+            name = status.getPath().getName()
+            if name.startswith("bucket="):
+                found[int(name.removeprefix("bucket="))] = f"{target.rstrip('/')}/{version}/{name}"
+    return found
+
+
+def replace_by_key(rows: DataFrame, target: str, keys: list[str], replaced: DataFrame | None = None,
+                   buckets: int = KEY_BUCKETS) -> None:
+    """Put ``rows`` in place of a keyed table's rows with the same keys.
+
+    ``replaced`` names the keys whose stored rows go, if they aren't those of
+    ``rows``. Only buckets with such keys are read and written again. The number
+    of buckets must stay the same for a table.
+    """
+    spark = rows.sparkSession
+    bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
+    gone = (rows if replaced is None else replaced).select(*keys).distinct()
+    touched = [row["bucket"] for row in gone.select(bucket).distinct().collect()]
+    if not touched:
+        return
+    current = _buckets(spark, target)
+    stored = [current[number] for number in touched if number in current]
+    if stored:
+        kept = spark.read.schema(rows.schema).parquet(*stored)
+        rows = kept.join(gone, keys, "left_anti").select(*rows.columns).union(rows)
+    path = f"{target.rstrip('/')}/{_next_version_name(spark, target)}"
+    dealt = rows.select("*", bucket).repartition("bucket")
+    # A bucket whose last row goes still needs a folder, or readers would fall back on the old one.
+    dealt.write.partitionBy("bucket").parquet(path)
+    written = _buckets(spark, target)
+    for number in touched:
+        if number in written and not written[number].startswith(path):
+            spark.createDataFrame([], rows.schema).write.parquet(f"{path}/bucket={number}")
+    _published_here.update(f"{path}/bucket={number}" for number in touched)
+    for folder in stored:
+        _remove_own(spark, folder)
+
+
+def read_keyed(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:
+    """All rows of a table written by :func:`replace_by_key`."""
+    paths = sorted(_buckets(spark, target).values())
+    if not paths:
+        if schema is None:
+            raise FileNotFoundError(f"nothing published at {target}")
+        return spark.createDataFrame([], schema)
+    reader = spark.read if schema is None else spark.read.schema(schema)
+    return reader.parquet(*paths)
+
+
 def read_published(spark: SparkSession, target: str, fmt: str = "parquet") -> DataFrame:
     """The current version of a published table."""
     path = current_version_path(spark, target)

@@ -4,50 +4,17 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 
-from shelfwise.session import new_scratch_path, scratch_root
+from shelfwise.session import new_scratch_path
 
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-def spread(df: DataFrame, min_partitions: int | None = None, checkpoint: bool = True) -> DataFrame:
-    """Spread a narrow scan over at least ``min_partitions`` tasks.
-
-    A large input arrives as many files and row groups and is scanned by many
-    tasks already; then this does nothing. A table stored as a few large row
-    groups would be scanned, and every per-row step after it run, by one or
-    two tasks. It is then redistributed round-robin once and checkpointed in
-    the shared folder: the checkpoint is a plan boundary, so later filters
-    and projections run in the spread tasks instead of being pushed back into
-    the narrow scan, and every later step reads the same snapshot.
-
-    With ``checkpoint=False`` the rows are only redistributed: for callers
-    that persist or write the result straight away, which is a plan
-    boundary of its own.
-    """
-    spark = df.sparkSession
-    want = min_partitions or spark.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < want:
-        if not checkpoint:
-            return df.repartition(want)
-        scratch_root(spark)
-        return df.repartition(want).checkpoint(eager=True)
-    return df
-
-
-def read_table(spark: SparkSession, tables_dir: str, name: str,
-               min_partitions: int | None = None, columns: list[str] | None = None,
-               checkpoint: bool = True) -> DataFrame:
-    """Read the Parquet table ``<tables_dir>/<name>.parquet`` (see :func:`spread`).
-
-    ``columns`` selects the columns to read before any spreading, so the scan
-    reads only those even when :func:`spread` puts a checkpoint after it.
-    """
+def read_table(spark: SparkSession, tables_dir: str, name: str, *columns: str) -> DataFrame:
+    """Read the Parquet table ``<tables_dir>/<name>.parquet``; only the named columns, if any are named."""
     df = spark.read.parquet(table_path(tables_dir, name))
-    if columns is not None:
-        df = df.select(*columns)
-    return spread(df, min_partitions, checkpoint)
+    return df.select(*columns) if columns else df
 
 
 def write_snapshot(df: DataFrame, path: str, mode: str = "errorifexists") -> str:
@@ -65,4 +32,4 @@ def snapshot(df: DataFrame, path: str | None = None) -> DataFrame:
     spark = df.sparkSession
     path = path or new_scratch_path(spark, "snapshot")
     write_snapshot(df, path)
-    return spark.read.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

@@ -24,12 +24,9 @@ def prepared_small(spark, small):
     return rr.prepare(read_table(spark, small, "rates"))
 
 
-# "blocked" is MLlib's solver; "partial_sums" forces the DataFrame sweeps that
-# a key heavier than the bound switches to. Both must pass every check below.
-@pytest.fixture(scope="module", params=["blocked", "partial_sums"])
-def fitted(request, prepared_small):
-    max_key_rows = fz.MAX_KEY_ROWS if request.param == "blocked" else 0
-    return prepared_small, rr.fit(prepared_small.train, max_key_rows=max_key_rows)
+@pytest.fixture(scope="module")
+def fitted(prepared_small):
+    return prepared_small, rr.fit(prepared_small.train)
 
 
 def _factors(df):
@@ -52,12 +49,23 @@ def _solve(rows, fixed, key_pos, other_pos, rank=RANK, reg=REG):
     return {k: np.linalg.solve(gram[k] + reg * count[k] * np.eye(rank), rhs[k]) for k in gram}
 
 
-def test_fitted_item_factors_solve_their_normal_equations(fitted):
+def test_fitted_user_factors_solve_their_normal_equations(fitted):
     prepared, model = fitted
     users, items = _factors(model.user_factors), _factors(model.item_factors)
-    expected = _solve(_train_rows(prepared), users, 1, 0)
-    worst = max(np.linalg.norm(items[i] - x) / max(np.linalg.norm(x), 1e-12) for i, x in expected.items())
-    assert worst < 1e-3
+    expected = _solve(_train_rows(prepared), items, 0, 1)
+    assert set(users) == set(expected)
+    assert all(np.allclose(users[u], x, rtol=1e-6, atol=1e-9) for u, x in expected.items())
+
+
+def test_one_book_with_half_of_all_rows(spark):
+    # Made-up ratings: every other row is of book 0.
+    rows = [(k % 700, 0 if k % 2 else 1 + k % 37, 1 + (k * 7) % 10) for k in range(30_000)]
+    train = spark.createDataFrame(rows, "user_id int, item_idx int, rating int").repartition(5)
+    model = fz.fit_als(train, rank=4, max_iter=2, num_user_blocks=3, num_item_blocks=2)
+    users, items = _factors(model.user_factors), _factors(model.item_factors)
+    expected = _solve([(u, i, float(r)) for u, i, r in rows], items, 0, 1, rank=4)
+    assert all(np.allclose(users[u], x, rtol=1e-6, atol=1e-9) for u, x in expected.items())
+    assert set(items) == set(range(38))
 
 
 def test_factor_table_covers_train_users_and_items(spark, fitted):
@@ -133,10 +141,8 @@ def test_unseen_recommendations_exclude_rated_books(spark, fitted):
 
 def test_unseen_recommendations_over_catalogue_blocks(spark, fitted):
     prepared, model = fitted
-    n_items = model.item_factors.count()
-    # A bound of a third of the catalogue splits it into three or more blocks.
     unseen = ranking.recommend_unseen(model, prepared.train, prepared.dictionary, 10,
-                                      max_candidates=max(1, n_items // 3)).collect()
+                                      users_per_block=50, items_per_block=20).collect()
     _check_unseen(prepared, model, unseen)
 
 
@@ -236,14 +242,3 @@ def test_unseen_for_a_user_who_rated_almost_everything(spark):
     assert by_user[1] == ["b11"]
     assert len(by_user[2]) == 10 and {"b00", "b11"}.isdisjoint(by_user[2])
     assert len(by_user[3]) == 10 and {"b05", "b11"}.isdisjoint(by_user[3])
-
-
-def test_solver_plan_switches_on_the_row_bound(spark):
-    # Small hand-made training rows: user 7 and book "b1" are the heaviest.
-    rows = [(7, "b1"), (7, "b2"), (7, "b1"), (8, "b1"), (9, "b3")]
-    train = spark.createDataFrame(rows, "user_id int, isbn string")
-    low = {r["side"]: r for r in modeling.solver_plan(train, max_key_rows=2).collect()}
-    assert (low["user"]["key"], low["user"]["rows"], low["item"]["key"], low["item"]["rows"]) == ("7", 3, "b1", 3)
-    assert low["user"]["share"] == 3 / 5 and {r["solver"] for r in low.values()} == {"partial_sums"}
-    high = modeling.solver_plan(train, max_key_rows=3).collect()
-    assert {r["solver"] for r in high} == {"blocked"}
