@@ -11,12 +11,14 @@ from __future__ import annotations
 
 import logging
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.operators import factorization as fz
 from shelfwise.operators import metrics, ranking
+from shelfwise.operators.alternating import half_step
 from shelfwise.operators.indexing import frequency_dictionary
 from shelfwise.operators.split import TEST, TRAIN, keyed_split
 from shelfwise.operators.validate import TYPED_COLUMNS, write_checked
@@ -163,9 +165,52 @@ def read_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "rates", *TYPED_COLUMNS)
 
 
+def refresh_changed_users(train: DataFrame, dictionary: DataFrame, model: fz.FactorModel, since: datetime,
+                          published: str, state: str, k: int = TOP_K, rank: int = 10, reg: float = 0.01) -> DataFrame:
+    """Renew the published rows of users with new ratings, against the current book factors.
+
+    ``train`` has the training rows of all time, ``model`` the last full
+    refresh's factors, and ``since`` is the time of the last publish. Users with
+    a later row on a book of the model are placed anew by one half-step over all
+    their rows; everyone else keeps their row. The table at ``published`` is
+    replaced in one step. ``state`` gets the book factors and this publish's time
+    for the next run (:func:`last_publish`). Returns the new table, with
+    ``refreshed`` saying whose row is new.
+    """
+    spark = train.sparkSession
+    started = datetime.now(timezone.utc)
+    known = model.item_factors.select(F.col("id").alias("item_idx"))
+    changed = (train.where(F.col("loaded_at") > F.lit(since)).join(known, "item_idx", "left_semi")
+               .select("user_id").distinct())
+    rows = train.join(changed, "user_id", "left_semi")
+    users = snapshot(half_step(rows, model.item_factors, "user_id", "item_idx", rank, reg))
+    ranked = ranking.recommend_ranked(fz.FactorModel(users, model.item_factors), dictionary, k)
+    renewed = ranking.to_wide(ranking.nest(ranked), k).withColumn("refreshed", F.lit(True))
+    kept = read_published(spark, published).drop("refreshed").join(users.select(F.col("id").alias("user_id")), "user_id", "left_anti")
+    publish(kept.withColumn("refreshed", F.lit(False)).unionByName(renewed), published)
+    publish(model.item_factors, f"{state}/book_factors")
+    publish(spark.createDataFrame([(started,)], "published_at timestamp"), f"{state}/last_publish")
+    return read_published(spark, published)
+
+
+def last_publish(spark: SparkSession, state: str) -> datetime:
+    """The time that the next :func:`refresh_changed_users` counts new ratings from."""
+    return read_published(spark, f"{state}/last_publish").first()["published_at"]
+
+
 # ---------------------------------------------------------------- jobs
 
 
+def refresh_incremental_users(spark: SparkSession, tables_dir: str,
+                              since: datetime = datetime(2024, 12, 1, tzinfo=timezone.utc)) -> DataFrame:
+    """A full refresh as of ``since``, then the users who rated after it."""
+    base = new_scratch_path(spark, "incremental")
+    prepared = prepare(read_rates(spark, tables_dir), f"{base}/work")
+    model = fit(prepared.train.where(F.col("loaded_at") <= F.lit(since)))
+    publish(ranking.to_wide(ranking.nest(ranking.recommend_ranked(model, prepared.dictionary))), f"{base}/published")
+    return refresh_changed_users(prepared.train, prepared.dictionary, model, since, f"{base}/published", f"{base}/state")
+
+
 def refresh_recommendations(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Run the refresh over the rates table and return the published wide table."""
     target = new_scratch_path(spark, "recommendations")
