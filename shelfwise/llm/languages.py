@@ -29,8 +29,9 @@ DIMENSIONS = 1024
 UNKNOWN = "und"
 #: Letter triples whose vectors are held at a time.
 TRIPLES_AT_ONCE = 4096
-#: Labelled documents that a language's profile is learned from, at most.
-SAMPLE_PER_LANGUAGE = 2000
+#: Labelled documents that a language's profile is learned from, at most. Up to 1000, Spark
+#: picks them in every task before it shuffles, so a frequent language isn't gathered.
+SAMPLE_PER_LANGUAGE = 1000
 
 _CODE_BITS = 21
 

@@ -34,7 +34,8 @@ from shelfwise.session import new_scratch_path
 END_ID = 2
 ROW_GROUP_BYTES = 32 << 20
 PAGE_BYTES = 256 << 10
-KNOWN_PIECES = 1 << 21
+#: Size of the table of known pieces, a power of two; it is filled to three quarters.
+PIECE_SLOTS = 1 << 21
 
 #: First bytes of characters that are never white space, by the character's length.
 _VISIBLE = np.zeros((4, 256), dtype=bool)
@@ -73,14 +74,15 @@ def piece_starts(block: TextBlock) -> np.ndarray:
 class PieceEncoder:
     """Token ids of text pieces, remembered in a hash table of fixed size."""
 
-    def __init__(self, tokenizer_json: str, capacity: int = KNOWN_PIECES):
+    def __init__(self, tokenizer_json: str, slots: int = PIECE_SLOTS):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
-        self.capacity = capacity
-        self.clear()
+        self.clear(slots)
 
-    def clear(self) -> None:
-        self.keys = np.zeros(2 * self.capacity, dtype=np.uint64)
-        self.numbers = np.zeros(2 * self.capacity, dtype=np.int32)
+    def clear(self, slots: int) -> None:
+        """Forget all pieces and make room for three quarters of ``slots``."""
+        self.capacity = slots * 3 // 4
+        self.keys = np.zeros(slots, dtype=np.uint64)
+        self.numbers = np.zeros(slots, dtype=np.int32)
         self.count, self.used = 0, 0
         self.bounds = np.zeros(self.capacity + 1, dtype=np.int64)
         self.ids = np.zeros(4 * self.capacity, dtype=np.int32)
@@ -129,14 +131,10 @@ class PieceEncoder:
         if not known.all():
             new, first = np.unique(hashes[~known], return_index=True)
             if self.count + len(new) > self.capacity:
-                self.clear()
-                new, first = np.unique(hashes, return_index=True)
-                at = first
+                new, at = np.unique(hashes, return_index=True)
+                self.clear(max(len(self.keys), 1 << (2 * len(new)).bit_length()))
             else:
                 at = np.flatnonzero(~known)[first]
-            if len(new) > self.capacity:
-                self.capacity = 1 << int(len(new)).bit_length()
-                self.clear()
             text = block.data.tobytes()
             self._learn(new, [text[a:b].decode("utf-8", "replace") for a, b in zip(starts[at].tolist(), ends[at].tolist())])
             slots, _ = self._find(hashes)
