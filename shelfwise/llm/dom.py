@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from enum import Enum
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -39,10 +40,12 @@ _NAMES = re.compile(r"(?:^|\s)(class|id|role)\s*=\s*(?:\"([^\"]*)\"|'([^']*)'|([
 
 
 class Block(NamedTuple):
-    """``path`` names the elements around the text; ``is_main``: one of them holds main text by its name."""
+    """A text and its ``path``: the elements around it, by tag and classes.
+
+    ``!`` follows an element that names itself as something beside the main text.
+    """
 
     path: tuple[str, ...]
-    is_main: bool
     text: str
 
 
@@ -59,21 +62,21 @@ def _element(tag: str, rest: str) -> tuple[str, bool]:
 
 
 def text_blocks_of(page: str) -> list[Block]:
-    """The blocks of text outside menus, forms, notices and the like, in page order.
+    """All blocks of text that a page shows, in page order.
 
     Character references are decoded, white space is one space. Missing end tags
     are filled in as browsers do for paragraphs, list items and table cells; a
     page that breaks off is read up to its end.
     """
     blocks: list[Block] = []
-    stack: list[tuple[str, str, bool, bool]] = []  # tag, label, aside, main
+    stack: list[tuple[str, str, bool, bool]] = []  # tag, label, inside a marked line part, inside main text
     pieces: list[str] = []
 
     def end_block() -> None:
         text = " ".join("".join(pieces).split()) if pieces else ""
         pieces.clear()
         if text:
-            blocks.append(Block(tuple(entry[1] for entry in stack), bool(stack) and stack[-1][3], text))
+            blocks.append(Block(tuple(label for tag, label, _, _ in stack if tag not in INLINE), text))
 
     def close(at: int) -> None:
         if any(entry[0] not in INLINE for entry in stack[at:]):
@@ -103,10 +106,9 @@ def text_blocks_of(page: str) -> list[Block]:
             if tag == "br":
                 pieces.append(" ")
             elif aside and tag not in VOID:
-                stack.append((tag, inside[1], True, inside[3]))
+                stack.append((tag, label, True, inside[3]))
             continue
-        if not inside[2] or tag == "body":
-            end_block()
+        end_block()
         if tag == "body":
             stack.clear()
             inside = ("", "", False, False)
@@ -118,8 +120,8 @@ def text_blocks_of(page: str) -> list[Block]:
                 inside = stack[-1] if stack else ("", "", False, False)
         if tag not in VOID:
             # A page's header isn't main text, an article's is.
-            aside = inside[2] or aside and not inside[3] or aside and tag != "header" or tag == "header" and not inside[3]
-            stack.append((tag, label, aside, inside[3] or tag in MAIN))
+            aside = not inside[3] if tag == "header" else aside
+            stack.append((tag, f"{label}!" if aside else label, False, inside[3] or tag in MAIN))
     if not (stack and stack[-1][2]):
         piece = page[position:]
         pieces.append(unescape(piece) if "&" in piece else piece)
@@ -164,6 +166,30 @@ def _grow(lines: list[str]) -> Tree:
     return waiting[0][0]
 
 
+class Part(Enum):
+    MAIN = "inside an element that holds main text by its name"
+    ASIDE = "inside an element that names itself as something else"
+    OPEN = "neither"
+
+
+@lru_cache(maxsize=4096)
+def parts(tree: str) -> tuple[Part, ...]:
+    """What each element of a tree is by the names around it."""
+    found: list[Part] = []
+    above: list[Part] = []
+    for line in tree.split("\n"):
+        depth, _, label = line.partition(" ")
+        del above[int(depth) :]
+        part = above[-1] if above else Part.OPEN
+        if label.endswith("!"):
+            part = Part.ASIDE
+        elif part is Part.OPEN and label.partition(".")[0] in MAIN:
+            part = Part.MAIN
+        above.append(part)
+        found.append(part)
+    return tuple(found)
+
+
 def _match(left: Tree, right: Tree) -> tuple[int, tuple]:
     """Simple tree matching: the largest set of pairs that keeps order and parents."""
     if left.label != right.label:

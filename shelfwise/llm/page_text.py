@@ -2,11 +2,13 @@
 
 Pages of a host share a template. Each page's element tree is aligned with the
 largest tree of its host by simple tree matching, so that elements which play the
-same part fall on one slot of that tree, the wrapper. A slot with the same text on
-most pages belongs to the template; what varies is content. Elements that name
-their part (``nav``, ``footer``, class ``comments``, ...) are believed: such parts
-are left out, and text inside ``article`` or ``main`` is content even if a host
-shows it twice.
+same part fall on one slot of that tree, the wrapper. Two things are learned per
+slot: a text that nearly all pages have there is template, and what varies is
+content, unless the elements around the slot name it as something else (``nav``,
+``footer``, class ``comments``, ...). If a wrapper names its main text
+(``article``, ``main``), only slots in there are content. Every page is then read
+through the wrapper of its host; elements that fall on no slot are judged by
+their own names.
 """
 
 from __future__ import annotations
@@ -18,18 +20,13 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.dom import Block, align, text_blocks_of, tree_of
+from shelfwise.llm.dom import Part, align, parts, text_blocks_of, tree_of
 from shelfwise.llm.tables import read_columns, store
 from shelfwise.llm.words import hash_spans
 
-#: Pages that a host needs before its repeated texts count as template.
-LEAST_PAGES = 3
-
-
-def _candidates(page: str | None) -> list[Block]:
-    """A page's blocks of main text, or all its blocks if none is marked as such."""
-    blocks = text_blocks_of(page or "")
-    return [block for block in blocks if block.is_main] or blocks
+#: Different pages that a host needs, and the share of them that must have a text, for it to be template.
+LEAST_PAGES = 10
+TEMPLATE_SHARE = 0.9
 
 
 def _text_hash(text: str) -> int:
@@ -37,20 +34,18 @@ def _text_hash(text: str) -> int:
     return int(hash_spans(data, np.zeros(1, dtype=np.int64), np.array([len(data)])).view(np.int64)[0])
 
 
-def _open_slots(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pages whose main text isn't marked: their tree, and the element and hash of each text."""
+def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per page its tree, and the element and hash of each text."""
     for batch in batches:
-        hosts, trees, slots, texts = [], [], [], []
-        for host, page in zip(batch.column("host").to_pylist(), batch.column("html").to_pylist()):
-            blocks = _candidates(page)
-            if blocks and not blocks[0].is_main:
-                tree, places = tree_of([block.path for block in blocks])
-                hosts.append(host)
-                trees.append(tree)
-                slots.append(places)
-                texts.append([_text_hash(block.text) for block in blocks])
+        trees, slots, texts = [], [], []
+        for page in batch.column("html").to_pylist():
+            blocks = text_blocks_of(page or "")
+            tree, places = tree_of([block.path for block in blocks])
+            trees.append(tree)
+            slots.append(places)
+            texts.append([_text_hash(block.text) for block in blocks])
         yield pa.record_batch(
-            {"host": pa.array(hosts, pa.string()), "tree": pa.array(trees, pa.string()),
+            {"host": batch.column("host"), "tree": pa.array(trees, pa.string()),
              "slots": pa.array(slots, pa.list_(pa.int32())), "texts": pa.array(texts, pa.list_(pa.int64()))}
         )
 
@@ -67,33 +62,43 @@ def _aligned(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def induce_wrappers(pages: DataFrame) -> DataFrame:
-    """Per host with a template: ``wrapper``, its tree, and ``template``, the texts of its constant slots.
+    """Per host its ``wrapper``, a tree, and ``template``, the constant texts by slot.
 
-    ``pages`` has ``host`` and ``html``. A text is constant if most of the host's
-    pages have it in the same slot, and the host has three pages or more.
+    ``pages`` has ``host`` and ``html``. Pages with the same texts in the same
+    tree count once, so copies of a page don't turn its text into template.
     """
-    slots = store(
-        pages.where("host is not null").mapInArrow(_open_slots, "host string, tree string, slots array<int>, texts array<long>"), "page-slots"
-    )
-    hosts = slots.groupBy("host").agg(F.max(F.struct(F.length("tree"), "tree")).alias("largest"), F.count("*").alias("pages")).select(
+    columns = ["host", "tree", "slots", "texts"]
+    seen = pages.where("host is not null").mapInArrow(_trees, "host string, tree string, slots array<int>, texts array<long>")
+    seen = store(seen.groupBy(columns).agg(F.lit(1)).select(columns), "page-trees")
+    hosts = seen.groupBy("host").agg(F.max(F.struct(F.length("tree"), "tree")).alias("largest"), F.count("*").alias("pages")).select(
         "host", F.col("largest.tree").alias("wrapper"), "pages"
-    ).where(F.col("pages") >= LEAST_PAGES)
-    votes = slots.join(hosts.drop("pages"), "host").mapInArrow(_aligned, "host string, slot int, text long")
-    # More than half the pages: at most one text for a slot whose pages have one text each.
-    constant = votes.groupBy("host", "slot", "text").count().join(hosts, "host").where(F.col("count") * 2 > F.col("pages"))
-    return constant.groupBy("host", "wrapper").agg(F.collect_list(F.struct("slot", "text")).alias("template"))
+    )
+    enough = hosts.where(F.col("pages") >= LEAST_PAGES)
+    votes = seen.join(enough.drop("pages"), "host").mapInArrow(_aligned, "host string, slot int, text long")
+    constant = votes.groupBy("host", "slot", "text").count().join(enough, "host").where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE)
+    template = constant.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template"))
+    return hosts.join(template, "host", "left").select("host", "wrapper", "template")
+
+
+def read_through(page: str, wrapper: str | None, template: list[dict] | None) -> str:
+    """A page's content by the wrapper of its host, or by its own tree without one."""
+    blocks = text_blocks_of(page)
+    tree, places = tree_of([block.path for block in blocks])
+    slots = align(tree, wrapper or tree)
+    own, learned = parts(tree), parts(wrapper or tree)
+    judged = [learned[slots[place]] if place in slots else own[place] for place in places]
+    wanted = Part.MAIN if Part.MAIN in judged else Part.OPEN
+    constant = {(entry["slot"], entry["text"]) for entry in template or ()}
+    return "\n\n".join(
+        block.text for block, place, part in zip(blocks, places, judged)
+        if part is wanted and not (constant and (slots.get(place), _text_hash(block.text)) in constant)
+    )
 
 
 def _extract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        texts = []
-        for page, wrapper, template in zip(*(batch.column(name).to_pylist() for name in ("html", "wrapper", "template"))):
-            blocks = _candidates(page)
-            if wrapper and blocks and not blocks[0].is_main:
-                tree, slots = tree_of([block.path for block in blocks])
-                places, constant = align(tree, wrapper), {(entry["slot"], entry["text"]) for entry in template}
-                blocks = [block for block, slot in zip(blocks, slots) if (places.get(slot), _text_hash(block.text)) not in constant]
-            texts.append("\n\n".join(block.text for block in blocks))
+        rows = zip(*(batch.column(name).to_pylist() for name in ("html", "wrapper", "template")))
+        texts = [read_through(page or "", wrapper, template) for page, wrapper, template in rows]
         yield pa.record_batch(
             {"page_id": batch.column("page_id"), "url": batch.column("url"), "text": pa.array(texts, pa.string()), "n_chars": pa.array(map(len, texts), pa.int64())}
         )
@@ -108,7 +113,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
     columns of the input are ignored.
     """
     named = pages.select(F.col("page_id").cast("long"), "url", F.try_parse_url("url", F.lit("HOST")).alias("host"), "html")
-    wrappers = induce_wrappers(named.select("host", "html"))
+    wrappers = store(induce_wrappers(named.select("host", "html")), "wrappers")
     return named.join(wrappers, "host", "left").mapInArrow(_extract, "page_id long, url string, text string, n_chars long")
 
 
