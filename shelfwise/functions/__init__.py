@@ -8,12 +8,11 @@ from shelfwise.functions.tokens import (
     split_fields,
     strict_int,
     strip_chars,
-    strip_literal,
     utc_date,
 )
 from shelfwise.functions.hashing import split_bucket
 
 __all__ = [
     "canonical_isbn", "isbn10_check_char", "decimal_number", "field_at", "row_text",
-    "split_fields", "strict_int", "strip_chars", "strip_literal", "utc_date", "split_bucket",
+    "split_fields", "strict_int", "strip_chars", "utc_date", "split_bucket",
 ]

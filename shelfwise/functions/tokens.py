@@ -43,10 +43,6 @@ def strip_chars(text: Column | str, pattern: str) -> Column:
     return F.regexp_replace(_col(text), pattern, "")
 
 
-def strip_literal(text: Column | str, literal: str) -> Column:
-    """Delete every occurrence of a fixed substring."""
-    return F.replace(_col(text), F.lit(literal), F.lit(""))
-
 
 def row_text(*cols: Column | str) -> Column:
     """Render values as '[a,b,c]' with no blanks and NULL written as null."""

@@ -103,10 +103,6 @@ def fit_dictionaries(df: DataFrame, cols: list[str], path: str | None = None) ->
     return fitted
 
 
-def load_dictionaries(spark, path: str, cols: list[str]) -> dict[str, DataFrame]:
-    return {c: spark.read.parquet(f"{path.rstrip('/')}/{c}") for c in cols}
-
-
 def apply_dictionaries(df: DataFrame, dictionaries: dict[str, DataFrame],
                        suffix: str = "_idx", handle_unseen: str = "null") -> DataFrame:
     """Apply several fitted dictionaries, adding ``<column><suffix>`` each."""

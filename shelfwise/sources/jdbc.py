@@ -87,19 +87,19 @@ def table_exists(spark: SparkSession, url: str, table: str, properties: dict) ->
 
 
 def replace_table(df: DataFrame, url: str, table: str, properties: dict,
-                  batch_size: int = 10000, dialect: str = "standard") -> None:
+                  batch_size: int = 10000) -> None:
     """Replace a table so readers never see it missing or partial.
 
     Rows go to a fresh staging table first; only then is the old table
-    dropped and the staging table renamed, in one transaction
-    (``dialect="mysql"`` uses one multi-table RENAME, as MySQL commits DDL
-    implicitly). A failed write leaves the old table in place.
+    dropped and the staging table renamed, in one transaction. MySQL and
+    MariaDB commit each such statement at once, so there one RENAME swaps both
+    tables. A failed write leaves the old table in place.
     """
     spark = df.sparkSession
     staging = f"{table}_staging_{uuid.uuid4().hex[:8]}"
     write_jdbc(df, url, staging, properties, mode="errorifexists", batch_size=batch_size)
     exists = table_exists(spark, url, table, properties)
-    if dialect == "mysql":
+    if url.startswith(("jdbc:mysql:", "jdbc:mariadb:")):
         if exists:
             retired = f"{table}_retired_{uuid.uuid4().hex[:8]}"
             statements = [f"RENAME TABLE {table} TO {retired}, {staging} TO {table}",

@@ -12,7 +12,9 @@ from shelfwise.sources.publish import (
     committed_versions,
     create_table,
     publish,
+    read_keyed,
     read_published,
+    replace_by_key,
 )
 
 WIDE = "user_id int, recommendation1 string, recommendation2 string"
@@ -30,9 +32,37 @@ def test_first_publish_creates_then_replaces(spark, tmp_dir):
     assert _rows(read_published(spark, target)) == _rows(old)
     publish(new, target)
     assert _rows(read_published(spark, target)) == _rows(new)
+    assert len(committed_versions(spark, target)) == 1
+
+
+def test_versions_of_others_are_left_alone(spark, tmp_dir):
+    target = f"{tmp_dir}/published"
+    rows = spark.createDataFrame([(1, "a", "b")], WIDE)
+    rows.write.parquet(f"{target}/v-000000000007-other")
+    publish(rows, target)
     assert len(committed_versions(spark, target)) == 2
 
 
+def _files(folder):
+    return {path for path in glob.glob(f"{folder}/**/part-*", recursive=True)}
+
+
+def test_keyed_table_rewrites_only_touched_buckets(spark, tmp_dir):
+    target, schema = f"{tmp_dir}/keyed", "k int, v string"
+    replace_by_key(spark.createDataFrame([(k, "old") for k in range(200)], schema), target, ["k"], buckets=16)
+    before = _files(target)
+    replace_by_key(spark.createDataFrame([(3, "new"), (3, "two"), (500, "new")], schema), target, ["k"], buckets=16)
+    expected = [(k, "old") for k in range(200) if k != 3] + [(3, "new"), (3, "two"), (500, "new")]
+    assert _rows(read_keyed(spark, target)) == sorted(expected)
+    assert len(before & _files(target)) >= 14
+    # Keys can go without a new row, even the last ones of a bucket.
+    everything = spark.createDataFrame([(k,) for k in range(501)], "k int")
+    replace_by_key(spark.createDataFrame([(7, "left")], schema), target, ["k"], everything, buckets=16)
+    assert _rows(read_keyed(spark, target)) == [(7, "left")]
+    replace_by_key(spark.createDataFrame([], schema), target, ["k"], buckets=16)
+    assert _rows(read_keyed(spark, target)) == [(7, "left")]
+
+
 def test_failed_publish_keeps_previous_table(spark, tmp_dir):
     target = f"{tmp_dir}/published"
     old = spark.createDataFrame([(1, "a", "b")], WIDE)
