@@ -57,9 +57,8 @@ def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_
     Spark decides when they are left out. An empty training set cannot be
     fitted; callers skip the fit instead.
     """
-    rows = snapshot(train.select(user_col, item_col, F.col(rating_col).cast("double").alias("rating")))
-    start = alternating.seeded_start(rows.select(F.col(user_col).alias("id")).distinct(), rank, seed)
-    items, users = alternating.sweeps(rows, start, rank, reg, max_iter, item_col, user_col,
+    start = snapshot(alternating.seeded_start(train.select(F.col(user_col).alias("id")).distinct(), rank, seed))
+    items, users = alternating.sweeps(train, start, rank, reg, max_iter, item_col, user_col, rating_col,
                                       first_blocks=num_item_blocks, second_blocks=num_user_blocks)
     return FactorModel(users, items)
 
