@@ -178,7 +178,7 @@ def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
 
 def _link_block(size: int, percent: int):
     def link(rows: pd.DataFrame) -> pd.DataFrame:
-        """Confirmed links between the left and the right documents; one per component is enough."""
+        """Confirmed links between the left and the right documents, as one star per component."""
         rows = rows.reset_index(drop=True)
         sets = [one for _, part in shingle_sets(pa.array(rows["text"], pa.string()), size) for one in part]
         ids, is_left = rows["id"].to_numpy(), rows["is_left"].to_numpy()
@@ -187,7 +187,7 @@ def _link_block(size: int, percent: int):
         owners = np.repeat(np.arange(len(sets)), counts)
         left, right = np.flatnonzero(is_left), np.flatnonzero(~is_left)
         right = right if len(right) else left
-        place = np.full(len(sets), -1)
+        place = np.empty(len(sets), dtype=np.int64)
         shared = np.zeros((len(left), len(right)), dtype=np.float32)
         width = 8192
         order = np.argsort(terms, kind="stable")
@@ -205,15 +205,15 @@ def _link_block(size: int, percent: int):
             shared += sides[0] @ sides[1].T
         union = counts[left][:, None] + counts[right][None, :] - shared
         near = 100 * shared.astype(np.float64) >= percent * union.astype(np.float64)
-        # A forest of the links: every document is reached once, from the smallest row on.
         group = np.arange(len(sets))
-        links = []
         for row, column in zip(*np.nonzero(near)):
-            a, b = left[row], right[column]
-            if group[a] != group[b]:
-                group[group == group[b]] = group[a]
-                links.append((ids[a], ids[b]))
-        return pd.DataFrame(links, columns=["a", "b"], dtype="int64")
+            a, b = group[left[row]], group[right[column]]
+            if a != b:
+                group[group == b] = a
+        center = np.full(len(sets), _NO_ID)
+        np.minimum.at(center, group, ids)
+        tied = ids != center[group]
+        return pd.DataFrame({"a": center[group][tied], "b": ids[tied]})
 
     return link
 
