@@ -48,7 +48,6 @@ JOBS = [
     (encoding.cold_start_filter, encoding.COLD_START_FILTER_SQL),
     (modeling.item_mean_rmse, modeling.ITEM_MEAN_RMSE_SQL),
     (modeling.global_mean_rmse, modeling.GLOBAL_MEAN_RMSE_SQL),
-    (modeling.fit_solver_plan, modeling.FIT_SOLVER_PLAN_SQL),
     (modeling.popular_fallback_cold_users, modeling.POPULAR_FALLBACK_COLD_USERS_SQL),
     (exports.export_ratings_csv, exports.EXPORT_RATINGS_CSV_SQL),
     (exports.export_ratings_json, exports.EXPORT_RATINGS_JSON_SQL),
