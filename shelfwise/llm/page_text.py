@@ -14,15 +14,14 @@ their own names.
 from __future__ import annotations
 
 from collections.abc import Iterator
+from hashlib import blake2b
 
-import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.llm.dom import Part, align, parts, text_blocks_of, tree_of
 from shelfwise.llm.tables import read_columns, store
-from shelfwise.llm.words import hash_spans
 
 #: Different pages that a host needs, and the share of them that must have a text, for it to be template.
 LEAST_PAGES = 10
@@ -30,8 +29,7 @@ TEMPLATE_SHARE = 0.9
 
 
 def _text_hash(text: str) -> int:
-    data = np.frombuffer(text.encode("utf-8", "replace"), dtype=np.uint8)
-    return int(hash_spans(data, np.zeros(1, dtype=np.int64), np.array([len(data)])).view(np.int64)[0])
+    return int.from_bytes(blake2b(text.encode("utf-8", "replace"), digest_size=8).digest(), "little", signed=True)
 
 
 def _trees(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
