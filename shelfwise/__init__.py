@@ -1,7 +1,7 @@
 """shelfwise: a Spark-native book recommender.
 
 The package validates raw rating tables and partner rating files, splits them
-reproducibly, fits explicit-feedback matrix factorization with Spark MLlib,
+reproducibly, fits explicit-feedback matrix factorization by alternating least squares,
 ranks each user's best books, evaluates the model and publishes the results
 as atomically replaced tables, in batch or from a stream.
 
