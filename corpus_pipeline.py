@@ -10,7 +10,6 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from shelfwise.llm.benchmark_leaks import drop_leaking
 from shelfwise.llm.curriculum import mix_sources, order_by_time
