@@ -18,7 +18,7 @@ from shelfwise.functions.isbn import canonical_isbn
 from shelfwise.operators import factorization as fz
 from shelfwise.operators import metrics, ranking
 from shelfwise.plans import refresh as rr
-from shelfwise.plans.reference_sql import LABELLED_CTE, REQUESTS_CTE
+from shelfwise.plans.reference_sql import LABELLED_CTE
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.publish import publish, read_published
 from shelfwise.sources.tables import read_table

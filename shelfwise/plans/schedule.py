@@ -19,7 +19,6 @@ from pyspark.sql import functions as F
 from shelfwise.plans import refresh as rr
 from shelfwise.session import new_scratch_path
 from shelfwise.sources.publish import read_published
-from shelfwise.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
