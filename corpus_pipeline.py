@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from shelfwise.llm.benchmark_leaks import drop_leaking
 from shelfwise.llm.curriculum import mix_sources, order_by_time
 from shelfwise.llm.near_copies import group_near_copies
-from shelfwise.llm.tables import read_columns, store
+from shelfwise.llm.tables import add_stored_place, read_columns, store
 from shelfwise.llm.token_files import report_token_files, write_token_files
 from shelfwise.llm.toxicity import fit_toxicity, is_toxic, score_toxicity
 from shelfwise.session import new_scratch_path
@@ -51,9 +51,10 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Write token-id files and report what they hold, one row per document row."""
+    """Write token-id files in the stored order of ``docs`` and report what they hold, one row per document row."""
     path = new_scratch_path(spark, "token-ids")
-    write_token_files(docs, path, os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), metadata=("lang", "source"))
+    tokenizer_file = os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json")
+    write_token_files(add_stored_place(docs, "_place"), path, tokenizer_file, metadata=("lang", "source"), order=("_place",))
     return report_token_files(spark.read.parquet(path))
 
 

@@ -1,6 +1,6 @@
 """Token-id files: Parquet tables with one list of ids per document.
 
-Documents are range-partitioned by ``doc_id`` and encoded in that order. Ids are
+Documents are range-partitioned by ``doc_id``, or by an order of the caller's, and encoded in that order. Ids are
 dictionary-encoded (two bytes each for a vocabulary of 50,000), the other
 columns delta-encoded where they are numbers; row groups and pages have set
 sizes, and Parquet's page indexes let a reader fetch a range of documents, or
@@ -182,24 +182,27 @@ def write_token_files(
     tokenizer_file: str,
     end_id: int = END_ID,
     metadata: tuple[str, ...] = (),
+    order: tuple[str, ...] = ("doc_id",),
     row_group_bytes: int = ROW_GROUP_BYTES,
     page_bytes: int = PAGE_BYTES,
 ) -> None:
-    """Encode every whole text and write the ids to ``path``, in ascending ``doc_id`` order.
+    """Encode every whole text and write the ids to ``path``, in ascending order of the columns in ``order``.
 
     Each file row has ``doc_id``, the columns named in ``metadata``, ``shard``
     (the number of its range of documents), ``start_in_shard``, ``n_tokens`` and
     ``ids``, which end with ``end_id``. A null text counts as empty and has the
-    end id alone. Rows that share a ``doc_id`` are ordered by text; rows without
-    one come first. Other columns of the input are left out.
+    end id alone. Rows with equal values in ``order`` are ordered by text; nulls
+    come first. Other columns of the input are left out.
     """
     with open(tokenizer_file, encoding="utf-8") as file:
         tokenizer_json = documents.sparkSession.sparkContext.broadcast(file.read())
-    rows = documents.select(F.col("doc_id").cast("long"), *metadata, "text")
-    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.drop("text").schema)
+    columns = ["doc_id", *metadata, "text"]
+    rows = documents.withColumn("doc_id", F.col("doc_id").cast("long")).select(*dict.fromkeys([*columns, *order]))
+    kept = ", ".join(f"`{field.name}` {field.dataType.simpleString()}" for field in rows.select(*columns[:-1]).schema)
     (
-        rows.repartitionByRange("doc_id")
-        .sortWithinPartitions("doc_id", "text")
+        rows.repartitionByRange(*order)
+        .sortWithinPartitions(*order, "text")
+        .select(*columns)
         .mapInArrow(_encode(tokenizer_json, end_id), f"{kept}, shard int, start_in_shard long, n_tokens long, ids array<int>")
         .write.option("parquet.block.size", row_group_bytes)
         .option("parquet.page.size", page_bytes)
