@@ -9,7 +9,8 @@ only the columns beside the ids.
 Encoding works piece by piece. A text is cut where a byte-level tokenizer always
 starts a new pre-token: before white space that follows a visible character,
 between a letter and punctuation, and after a line break between two such
-characters. Each Python worker keeps the ids of pieces it has seen, and only new
+characters. Tokens that the tokenizer finds in a text before it splits it, such as
+``<|endoftext|>``, stay whole. Each Python worker keeps the ids of pieces it has seen, and only new
 pieces go through the tokenizer.
 """
 
@@ -47,8 +48,12 @@ _SPACE, _MARK = 1, 2
 _KINDS = np.where(SPACE, _SPACE, np.where(BORDERS & _VISIBLE[1], _MARK, 0)).astype(np.uint8)
 
 
-def piece_starts(block: TextBlock) -> np.ndarray:
-    """Where the pieces of a block's texts start; a piece runs up to the next start."""
+def piece_starts(block: TextBlock, added_tokens: tuple[bytes, ...] = ()) -> np.ndarray:
+    """Where the pieces of a block's texts start; a piece runs up to the next start.
+
+    No piece starts inside one of the ``added_tokens`` or next to it, as these may
+    depend on the characters around them.
+    """
     data = block.data
     cut = np.zeros(len(data) + 1, dtype=bool)
     kinds = _KINDS[data]
@@ -67,6 +72,12 @@ def piece_starts(block: TextBlock) -> np.ndarray:
     cut[breaks[_VISIBLE[1][data[breaks]]]] = True
     marks = np.flatnonzero(kinds == _MARK)
     cut[marks[_LETTER[data[marks - 1]]]] = True
+    text = data.tobytes() if added_tokens else b""
+    for token in added_tokens:
+        at = text.find(token)
+        while at >= 0:
+            cut[at : at + len(token) + 1] = False
+            at = text.find(token, at + 1)
     cut[block.offsets] = True
     return np.flatnonzero(cut[:-1])
 
@@ -76,6 +87,7 @@ class PieceEncoder:
 
     def __init__(self, tokenizer_json: str, slots: int = PIECE_SLOTS):
         self.tokenizer = Tokenizer.from_str(tokenizer_json)
+        self.added_tokens = tuple(token.content.encode() for token in self.tokenizer.get_added_tokens_decoder().values() if token.content)
         self.clear(slots)
 
     def clear(self, slots: int) -> None:
@@ -124,7 +136,7 @@ class PieceEncoder:
         rows = len(block.offsets) - 1
         if not len(block.data):
             return np.empty(0, dtype=np.int32), np.zeros(rows, dtype=np.int64)
-        starts = piece_starts(block)
+        starts = piece_starts(block, self.added_tokens)
         ends = np.append(starts[1:], len(block.data))
         hashes = hash_spans(block.data, starts, ends) | np.uint64(1)
         slots, known = self._find(hashes)
