@@ -28,6 +28,8 @@ ASIDE_NAMES = frozenset(
 #: Elements that end an open element of the same kind.
 _SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 _NEVER_ASIDE = frozenset(["html", "body", *MAIN])
+#: Elements that a form around a whole page holds, and a form to fill in doesn't.
+_PAGE_PARTS = frozenset(["article", "footer", "h1", "header", "nav"])
 
 _MARKUP = re.compile(
     r"<!--.*?(?:-->|\Z)"
@@ -50,15 +52,22 @@ class Block(NamedTuple):
 
 
 @lru_cache(maxsize=4096)
-def _element(tag: str, rest: str) -> tuple[str, bool]:
-    """An element's name with its classes, and whether it marks something beside the main text."""
+def _element(tag: str, rest: str) -> tuple[str, bool, bool]:
+    """An element's name with its classes, and whether it marks something beside the main text.
+
+    The first answer holds outside main text, the second inside: a page's header
+    isn't main text, an article's is.
+    """
     names = [(kind.lower(), word) for kind, *values in _NAMES.findall(rest) for word in "".join(values).lower().split()]
     label = ".".join([tag, *(word for kind, word in names if kind == "class")])
     if tag in _NEVER_ASIDE:
-        return label, False
+        return label, False, False
+    if tag == "header":
+        return label, True, False
     # "has-sidebar" says something about an element, "sidebar-left" says what it is.
     words = [word for _, word in names if not re.match(r"(has|with|without|no)[-_]", word)]
-    return label, tag in ASIDE_TAGS or any(part in ASIDE_NAMES for word in words for part in re.split(r"[-_]+", word))
+    marks = {part for word in words for part in re.split(r"[-_]+", word)} & ASIDE_NAMES
+    return label, tag in ASIDE_TAGS or bool(marks), tag in ASIDE_TAGS or bool(marks - {"header"})
 
 
 def text_blocks_of(page: str) -> list[Block]:
@@ -100,12 +109,12 @@ def text_blocks_of(page: str) -> list[Block]:
             elif tag not in INLINE:
                 end_block()
             continue
-        label, aside = _element(tag, found["rest"])
+        label, *asides = _element(tag, found["rest"])
         inside = stack[-1] if stack else ("", "", False, False)
         if tag in INLINE:
             if tag == "br":
                 pieces.append(" ")
-            elif aside and tag not in VOID:
+            elif asides[inside[3]] and tag not in VOID:
                 stack.append((tag, label, True, inside[3]))
             continue
         end_block()
@@ -119,9 +128,7 @@ def text_blocks_of(page: str) -> list[Block]:
                 del stack[last:]
                 inside = stack[-1] if stack else ("", "", False, False)
         if tag not in VOID:
-            # A page's header isn't main text, an article's is.
-            aside = not inside[3] if tag == "header" else aside
-            stack.append((tag, f"{label}!" if aside else label, False, inside[3] or tag in MAIN))
+            stack.append((tag, f"{label}!" if asides[inside[3]] else label, False, inside[3] or tag in MAIN))
     if not (stack and stack[-1][2]):
         piece = page[position:]
         pieces.append(unescape(piece) if "&" in piece else piece)
@@ -172,24 +179,53 @@ class Part(Enum):
     OPEN = "neither"
 
 
-@lru_cache(maxsize=4096)
-def parts(tree: str) -> tuple[Part, ...]:
-    """What each element of a tree is by the names around it."""
+def _judge(entries: list[tuple[int, str, bool]], frames: set[int]) -> tuple[Part, ...]:
+    """What each element is if the names of ``frames`` say nothing about what they hold."""
     found: list[Part] = []
     above: list[Part] = []
-    for line in tree.split("\n"):
-        depth, _, label = line.partition(" ")
-        del above[int(depth) :]
+    for number, (depth, tag, aside) in enumerate(entries):
+        del above[depth:]
         part = above[-1] if above else Part.OPEN
-        if label.endswith("!"):
+        if aside and not (part is Part.OPEN and number in frames):
             part = Part.ASIDE
-        elif part is Part.OPEN and label.partition(".")[0] in MAIN:
+        elif part is Part.OPEN and tag in MAIN:
             part = Part.MAIN
         above.append(part)
         found.append(part)
     return tuple(found)
 
 
+@lru_cache(maxsize=4096)
+def parts(tree: str) -> tuple[Part, ...]:
+    """What each element of a tree is by the names around it.
+
+    A name from the aside list doesn't count on an element that frames the page's
+    main text ("content-sidebar-wrap"): one that holds a ``main``, a form around a
+    whole page, or, if no main text is found otherwise, one that holds both an
+    ``article`` and a headline. Lists of comments or teasers have no headline.
+    """
+    entries: list[tuple[int, str, bool]] = []
+    below: dict[int, set[str]] = {}  # the tags that an element with such a name holds
+    above: list[int] = []
+    for number, line in enumerate(tree.split("\n")):
+        depth, _, label = line.partition(" ")
+        aside, tag = label.endswith("!"), label.rstrip("!").partition(".")[0]
+        del above[int(depth) :]
+        for outer in above:
+            if outer in below:
+                below[outer].add(tag)
+        if aside and (tag == "form" or tag not in ASIDE_TAGS and tag != "header"):
+            below[number] = set()
+        above.append(number)
+        entries.append((int(depth), tag, aside))
+    frames = {number for number, tags in below.items() if "main" in tags or entries[number][1] == "form" and tags & _PAGE_PARTS}
+    found = _judge(entries, frames)
+    if Part.MAIN not in found:
+        frames |= {number for number, tags in below.items() if {"article", "h1"} <= tags}
+        found = _judge(entries, frames)
+    return found
+
+
 def _match(left: Tree, right: Tree) -> tuple[int, tuple]:
     """Simple tree matching: the largest set of pairs that keeps order and parents."""
     if left.label != right.label:
