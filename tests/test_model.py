@@ -242,3 +242,45 @@ def test_unseen_for_a_user_who_rated_almost_everything(spark):
     assert by_user[1] == ["b11"]
     assert len(by_user[2]) == 10 and {"b00", "b11"}.isdisjoint(by_user[2])
     assert len(by_user[3]) == 10 and {"b05", "b11"}.isdisjoint(by_user[3])
+
+
+def test_packed_ratings_send_one_sum_per_key_and_block(spark):
+    from shelfwise.operators import alternating as al
+
+    rng = np.random.default_rng(4)
+    rows = [(int(u), 0 if u % 2 else int(i), int(r)) for u, i, r in zip(rng.integers(0, 60, 900), rng.integers(0, 40, 900), rng.integers(0, 11, 900))]
+    ratings = spark.createDataFrame(rows, "user_id int, item_idx int, rating int")
+    start = al.seeded_start(ratings.select(F.col("user_id").alias("id")).distinct(), 4, 1)
+    whole = {r["id"]: r["features"] for r in half_step(ratings, start, "item_idx", "user_id", 4, 0.1).collect()}
+    blocks = al.to_factor_blocks(start, 3)
+    pieces = al.pack_ratings(ratings, "item_idx", "user_id", "rating", 2, 3)
+    packed = pieces.table.collect()
+    scores = {(r["key_block"], r["other_block"]): 0 for r in packed}
+    assert sum(len(r["scores"]) // 8 for r in packed) == 900 and len(scores) == 6
+    found = al.from_factor_blocks(al.solve_blocks(pieces, blocks, 4, 0.1), "int")
+    found = {r["id"]: r["features"] for r in found.collect()}
+    assert found.keys() == whole.keys()
+    assert all(np.allclose(found[i], whole[i]) for i in whole)
+
+
+def test_ratings_stay_in_place_between_half_steps(spark):
+    """Without broadcasts a half-step shuffles factors and sums, but no ratings."""
+    from shelfwise.operators import alternating as al
+
+    rows = [(u, i, (u * i) % 11) for u in range(40) for i in range(30)]
+    ratings = spark.createDataFrame(rows, "user_id int, item_idx int, rating int")
+    start = al.seeded_start(ratings.select(F.col("user_id").alias("id")).distinct(), 3, 1)
+    settings = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
+    before = {name: spark.conf.get(name, None) for name in settings}
+    pieces = al._keep_packed(al.pack_ratings(ratings, "item_idx", "user_id", "rating", 4, 4))
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        plan = al.solve_blocks(pieces, al.to_factor_blocks(start, 4), 3, 0.1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for name, value in before.items():
+            spark.conf.unset(name) if value is None else spark.conf.set(name, value)
+        pieces.table.unpersist()
+    join = plan.index("SortMergeJoin")
+    ratings_side = plan[join : plan.index("InMemoryRelation", join)]
+    assert "Exchange" not in ratings_side
