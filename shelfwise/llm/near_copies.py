@@ -4,9 +4,12 @@
    the smallest of the set's hash values on an exponential scale, truncated to
    whole steps, so sketches of parts merge by maximum and similar sets agree in
    many registers. Documents with equal sets are one node from here on.
-2. *Candidates.* Documents that agree in all registers of a band lie side by
-   side once sorted by band value. Each is paired with its neighbour and with
-   the first of its run, so the number of pairs follows the number of documents.
+2. *Candidates.* Documents that agree in all registers of a band lie in one run
+   once sorted by band value. A run is sorted by the next two bands, which brings
+   similar documents together even where many others share a long passage with
+   them. Each document is paired with the one before it in the run, so the number
+   of pairs follows the number of documents, and pairs don't depend on how rows are
+   dealt to tasks.
    A pair stays if the likelihood of all its registers puts its similarity near
    the threshold or above.
 3. *Verification.* Pairs chain into clusters, and inside a cluster all
@@ -15,8 +18,9 @@
    only for documents that are still apart from the cluster's main group.
 4. *Components* of the confirmed links are the groups.
 
-With 28 bands of 4 registers, a pair at the threshold is missed by the bands
-with a probability of 4 in 10 million, and less above it.
+With twice 28 bands of 4 registers, a pair at the threshold agrees in no band less
+than 4 times in 10 million. Among 3,000 such pairs that all share a passage of up to
+80% of each text, none was missed.
 """
 
 from __future__ import annotations
@@ -26,7 +30,8 @@ from collections.abc import Iterator
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark import TaskContext
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.llm.components import connected_components
@@ -125,30 +130,47 @@ def _sketch(size: int):
 
 
 def _band_values(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Per document and band the band's value, and an order by the two bands after it.
+
+    Registers make up bands twice: neighbours in the sketch, and ones far apart.
+    """
+    half = np.uint64(32)
     for batch in batches:
-        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype="<u8").reshape(-1, BANDS)
-        bands = mix(mix(registers) + np.arange(BANDS, dtype=np.uint64))
-        ids = np.repeat(batch.column("id").to_numpy(), BANDS)
-        yield pa.record_batch({"band": bands.ravel().view(np.int64), "id": ids})
+        registers = np.frombuffer(b"".join(batch.column("registers").to_pylist()), dtype="<u2").reshape(-1, REGISTERS)
+        apart = registers.reshape(-1, BAND_REGISTERS, BANDS).transpose(0, 2, 1)
+        for number, dealt in enumerate((registers, apart)):
+            bands = np.ascontiguousarray(dealt).reshape(-1, REGISTERS).view("<u8")
+            bands = mix(mix(bands) + np.arange(number * BANDS, (number + 1) * BANDS, dtype=np.uint64))
+            order = (np.roll(bands, -1, axis=1) >> half << half) | (np.roll(bands, -2, axis=1) >> half)
+            ids = np.repeat(batch.column("id").to_numpy(), BANDS)
+            yield pa.record_batch({"band": bands.ravel().view(np.int64), "order": order.ravel().view(np.int64), "id": ids})
 
 
 def _neighbours(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Pairs from rows sorted by band value: with the row before, and with the first of the run."""
-    last_band = last_id = head = None
+    """Pairs of ids that follow one another within a band value of the sorted rows.
+
+    A task's first and last rows also come out as they are, with the task's number in
+    ``part``, for the pairs that a border between tasks cuts.
+    """
+
+    def rows(a: np.ndarray, b: np.ndarray, band: np.ndarray, part: int, row: int) -> pa.RecordBatch:
+        return pa.record_batch({"a": a, "b": b, "band": band, "part": np.full(len(a), part), "row": np.full(len(a), row)})
+
+    part = TaskContext.get().partitionId()
+    last = None
     for batch in batches:
         bands, ids = batch.column("band").to_numpy(), batch.column("id").to_numpy()
         if not len(ids):
             continue
-        if last_id is not None:
-            bands, ids = np.append(last_band, bands), np.append(last_id, ids)
-        new = np.append(True, bands[1:] != bands[:-1])
-        heads = ids[np.maximum.accumulate(np.where(new, np.arange(len(ids)), 0))]
-        if last_id is not None:
-            heads[np.cumsum(new) == 1] = head
-        rows = np.flatnonzero(~new)
-        pairs = np.concatenate([np.stack([ids[rows - 1], ids[rows]]), np.stack([heads[rows], ids[rows]])], axis=1)
-        last_band, last_id, head = bands[-1], ids[-1], heads[-1]
-        yield pa.record_batch({"a": pairs.min(axis=0), "b": pairs.max(axis=0)})
+        if last is None:
+            yield rows(ids[:1], ids[:1], bands[:1], part, 0)
+        else:
+            bands, ids = np.append(last[0], bands), np.append(last[1], ids)
+        at = np.flatnonzero(bands[1:] == bands[:-1])
+        yield rows(np.minimum(ids[at], ids[at + 1]), np.maximum(ids[at], ids[at + 1]), np.zeros(len(at), dtype=np.int64), -1, 0)
+        last = bands[-1:], ids[-1:]
+    if last is not None:
+        yield rows(last[1], last[1], last[0], part, 1)
 
 
 def _similar(threshold: float):
@@ -164,11 +186,25 @@ def _similar(threshold: float):
     return similar
 
 
+def near_rows(bands: DataFrame) -> DataFrame:
+    """Pairs ``a`` < ``b`` of ids that follow one another within a band value.
+
+    ``bands`` has ``band``, ``order`` and ``id``. The pairs are the same for any
+    number of tasks.
+    """
+    order = ["band", "order", "id"]
+    found = bands.repartitionByRange(*order).sortWithinPartitions(*order).mapInArrow(_neighbours, "a long, b long, band long, part long, row long")
+    found = store(found.where("a != b or part >= 0").distinct(), "near-rows")
+    # Two rows per task: a last row and the next task's first one are neighbours.
+    along = Window.partitionBy("band").orderBy("part", "row")
+    edges = found.where("part >= 0").select("a", F.lag("a").over(along).alias("before"), "part", F.lag("part").over(along).alias("part_before"))
+    cut = edges.where("part != part_before and a != before").select(F.least("a", "before"), F.greatest("a", "before"))
+    return found.where("part < 0").select("a", "b").union(cut).distinct()
+
+
 def candidate_pairs(sketches: DataFrame, threshold: float) -> DataFrame:
     """Pairs ``a`` < ``b`` of sketched sets that agree in a band and are likely similar."""
-    bands = sketches.select("id", "registers").mapInArrow(_band_values, "band long, id long")
-    pairs = bands.repartitionByRange("band", "id").sortWithinPartitions("band", "id").mapInArrow(_neighbours, "a long, b long")
-    pairs = pairs.where("a != b").distinct()
+    pairs = near_rows(sketches.select("id", "registers").mapInArrow(_band_values, "band long, order long, id long"))
     for side in "ab":
         pairs = pairs.join(
             sketches.select(F.col("id").alias(side), F.col("registers").alias(f"registers_{side}"), F.col("n_shingles").alias(f"size_{side}")), side

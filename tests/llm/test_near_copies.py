@@ -7,7 +7,7 @@ import numpy as np
 import pytest
 
 from shelfwise.llm.components import connected_components
-from shelfwise.llm.near_copies import group_near_copies, likely_similarity, sketch_sets
+from shelfwise.llm.near_copies import REGISTERS, candidate_pairs, group_near_copies, likely_similarity, near_rows, sketch_sets
 from shelfwise.llm.words import mix
 from tests.llm.documents import frame, words
 
@@ -88,3 +88,33 @@ def test_odd_ids_and_empty_table(spark):
     assert run(frame(spark, [])) == []
     rows = group_near_copies(frame(spark, ["a b", "a b", "c", "c"], [3, None, 3, 5])).collect()
     assert sorted((r.doc_id or -1, r.component_id) for r in rows) == [(-1, 3), (3, 3), (3, 3), (5, 3)]
+
+
+def test_neighbours_do_not_depend_on_tasks(spark):
+    rng = random.Random(8)
+    rows = [(rng.choice([-7, 0, 0, 0, *range(40)]), rng.randrange(9), i) for i in range(600)]
+    settings = {"spark.sql.shuffle.partitions": "1", "spark.sql.adaptive.coalescePartitions.enabled": "false"}
+    before = {name: spark.conf.get(name) for name in settings}
+    ordered = sorted(rows)
+    expected = sorted({tuple(sorted((a[2], b[2]))) for a, b in zip(ordered, ordered[1:]) if a[0] == b[0]})
+    try:
+        for tasks in ("1", "100"):
+            for name, value in (settings | {"spark.sql.shuffle.partitions": tasks}).items():
+                spark.conf.set(name, value)
+            assert sorted(map(tuple, near_rows(spark.createDataFrame(rows, "band long, order long, id long")).collect())) == expected
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
+def test_pairs_at_the_threshold_are_found_among_strangers(spark):
+    """600 pairs that overlap by exactly 80%, in texts that all share most of their shingles."""
+    pairs, passage = 600, 700
+    values = mix(np.arange(1, passage + pairs * (888 - passage + 222) + 1, dtype=np.uint64))
+    shared, own = values[:passage], values[passage:].reshape(pairs, -1)
+    sets = [np.concatenate([shared, row[: 888 - passage], row[888 - passage + side : 999 - passage + side]]) for row in own for side in (0, 111)]
+    registers = np.concatenate([sketch_sets(np.concatenate(sets[k : k + 100]), np.arange(0, 99900, 999)) for k in range(0, len(sets), 100)])
+    assert registers.shape == (2 * pairs, REGISTERS)
+    sketches = spark.createDataFrame([(i, 999, row.tobytes()) for i, row in enumerate(registers)], "id long, n_shingles long, registers binary")
+    found = {(row["a"], row["b"]) for row in candidate_pairs(sketches, 0.8).collect()}
+    assert sum((2 * k, 2 * k + 1) in found for k in range(pairs)) == pairs
