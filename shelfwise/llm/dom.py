@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import re
+from collections.abc import Generator
 from enum import Enum
 from functools import lru_cache
 from html import unescape
@@ -25,6 +26,11 @@ ASIDE_NAMES = frozenset(
     "navigation newsletter notice notices notification pagination popup promo promotion related reply replies respond search share "
     "sharing sidebar signup social sponsor sponsored subscribe toolbar widget".split()
 )
+#: Words at the end of a compound name that say how something is laid out and not what it is.
+LAYOUT_NAMES = frozenset(
+    "area bar block body bottom box button buttons container content group header inner item items left link links list panel posts "
+    "right row section slot text title top unit wrap wrapper".split()
+)
 #: Elements that end an open element of the same kind.
 _SELF_ENDING = frozenset("p li dt dd tr td th option".split())
 _NEVER_ASIDE = frozenset(["html", "body", *MAIN])
@@ -51,12 +57,21 @@ class Block(NamedTuple):
     text: str
 
 
+def _names_an_aside(word: str) -> bool:
+    """Whether the part of a compound name that says what an element is stands for no main text."""
+    named = re.split(r"[-_]+", word)
+    while len(named) > 1 and named[-1] in LAYOUT_NAMES:
+        named.pop()
+    return named[-1] in ASIDE_NAMES - {"header"}
+
+
 @lru_cache(maxsize=4096)
 def _element(tag: str, rest: str) -> tuple[str, bool, bool]:
     """An element's name with its classes, and whether it marks something beside the main text.
 
     The first answer holds outside main text, the second inside: a page's header
-    isn't main text, an article's is.
+    isn't main text, an article's is. Inside, a compound name has to name the element
+    itself, as "cookie-notice" does and "share-price" doesn't.
     """
     names = [(kind.lower(), word) for kind, *values in _NAMES.findall(rest) for word in "".join(values).lower().split()]
     label = ".".join([tag, *(word for kind, word in names if kind == "class")])
@@ -67,7 +82,7 @@ def _element(tag: str, rest: str) -> tuple[str, bool, bool]:
     # "has-sidebar" says something about an element, "sidebar-left" says what it is.
     words = [word for _, word in names if not re.match(r"(has|with|without|no)[-_]", word)]
     marks = {part for word in words for part in re.split(r"[-_]+", word)} & ASIDE_NAMES
-    return label, tag in ASIDE_TAGS or bool(marks), tag in ASIDE_TAGS or bool(marks - {"header"})
+    return label, tag in ASIDE_TAGS or bool(marks), tag in ASIDE_TAGS or any(map(_names_an_aside, words))
 
 
 def text_blocks_of(page: str) -> list[Block]:
@@ -137,10 +152,16 @@ def text_blocks_of(page: str) -> list[Block]:
 
 
 class Tree(NamedTuple):
-    """An element and the elements below it; ``number`` counts a page's elements in order."""
+    """An element and the elements below it.
+
+    ``number`` counts a page's elements in order, so a tree has the numbers up to
+    ``number + size - 1``. Trees of one ``shape`` are equal.
+    """
 
     label: str
     number: int
+    size: int
+    shape: int
     children: tuple[Tree, ...]
 
 
@@ -163,12 +184,15 @@ def tree_of(paths: list[tuple[str, ...]]) -> tuple[str, list[int]]:
     return "\n".join(lines), places
 
 
-def _grow(lines: list[str]) -> Tree:
+def _grow(lines: list[str], shapes: dict[tuple, int]) -> Tree:
+    """The tree that :func:`tree_of` wrote; ``shapes`` numbers what was seen so far."""
     entries = [(int(depth), label) for depth, _, label in (line.partition(" ") for line in lines)]
     waiting: list[list[Tree]] = [[] for _ in range(max(depth for depth, _ in entries) + 2)]
     for number in range(len(entries) - 1, -1, -1):
         depth, label = entries[number]
-        waiting[depth].append(Tree(label, number, tuple(reversed(waiting[depth + 1]))))
+        children = tuple(reversed(waiting[depth + 1]))
+        shape = shapes.setdefault((label, *(child.shape for child in children)), len(shapes))
+        waiting[depth].append(Tree(label, number, 1 + sum(child.size for child in children), shape, children))
         waiting[depth + 1].clear()
     return waiting[0][0]
 
@@ -226,30 +250,63 @@ def parts(tree: str) -> tuple[Part, ...]:
     return found
 
 
-def _match(left: Tree, right: Tree) -> tuple[int, tuple]:
-    """Simple tree matching: the largest set of pairs that keeps order and parents."""
+#: Number of matched elements, and the matches: runs of elements as (left, right, length), or pairs of matches.
+Match = tuple[int, tuple]
+
+
+def _match(left: Tree, right: Tree) -> Generator[Generator, Match, Match]:
+    """Simple tree matching: the largest set of pairs that keeps order and parents.
+
+    Equal trees match as a whole, and equal children at both ends are taken off
+    before the rest is compared. Yields the comparisons it needs the results of.
+    """
     if left.label != right.label:
         return 0, ()
-    row: list[tuple[int, tuple]] = [(0, ())] * (len(right.children) + 1)
-    for child in left.children:
+    if left.shape == right.shape:
+        return left.size, (left.number, right.number, left.size)
+    ones, others = left.children, right.children
+    size, found = 1, (left.number, right.number, 1)
+    start, end = 0, 0
+    while start < min(len(ones), len(others)) and ones[start].shape == others[start].shape:
+        start += 1
+    while end < min(len(ones), len(others)) - start and ones[-1 - end].shape == others[-1 - end].shape:
+        end += 1
+    for one, other in [*zip(ones[:start], others), *zip(ones[len(ones) - end :], others[len(others) - end :])]:
+        size, found = size + one.size, (found, (one.number, other.number, one.size))
+    others = others[start : len(others) - end]
+    row: list[Match] = [(0, ())] * (len(others) + 1)
+    for child in ones[start : len(ones) - end] if others else ():
         above, row = row, [(0, ())]
-        for place, other in enumerate(right.children):
+        for place, other in enumerate(others):
             best = max(above[place + 1], row[place], key=lambda entry: entry[0])
-            size, pairs = _match(child, other)
-            if size and above[place][0] + size > best[0]:
-                best = above[place][0] + size, (above[place][1], pairs)
+            if child.label == other.label:
+                more, pairs = yield _match(child, other)
+                if above[place][0] + more > best[0]:
+                    best = above[place][0] + more, (above[place][1], pairs)
             row.append(best)
-    return row[-1][0] + 1, ((left.number, right.number), row[-1][1])
+    return size + row[-1][0], (found, row[-1][1])
 
 
 @lru_cache(maxsize=4096)
 def align(page: str, wrapper: str) -> dict[int, int]:
     """The wrapper's element for each element of a page that has one."""
-    found, waiting = {}, [_match(_grow(page.split("\n")), _grow(wrapper.split("\n")))[1]]
+    if page == wrapper:
+        return {number: number for number in range(page.count("\n") + 1)}
+    shapes: dict[tuple, int] = {}
+    # Comparisons wait on a list and not on the interpreter's stack, so pages may be nested as deep as they like.
+    open_, result = [_match(_grow(page.split("\n"), shapes), _grow(wrapper.split("\n"), shapes))], None
+    while open_:
+        try:
+            open_.append(open_[-1].send(result))
+            result = None
+        except StopIteration as done:
+            open_.pop()
+            result = done.value
+    found, waiting = {}, [result[1]]
     while waiting:
         entry = waiting.pop()
         if entry and isinstance(entry[0], int):
-            found[entry[0]] = entry[1]
+            found.update(zip(range(entry[0], entry[0] + entry[2]), range(entry[1], entry[1] + entry[2])))
         else:
             waiting.extend(entry)
     return found

@@ -55,8 +55,9 @@ def letter_triples(block: TextBlock) -> tuple[np.ndarray, np.ndarray]:
     codes = np.frombuffer(block.data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), dtype="<u4")
     letters = _letters()[codes]
     rows = np.repeat(np.arange(len(begins) - 1), np.diff(begins))
-    # A border stands before each text, and at most one between two words.
-    letters, rows = np.insert(letters, begins[:-1], 0), np.insert(rows, begins[:-1], np.arange(len(begins) - 1))
+    # A border stands before and after each text, and at most one between two words.
+    borders = np.stack([begins[:-1], begins[1:]], axis=1).ravel()
+    letters, rows = np.insert(letters, borders, 0), np.insert(rows, borders, np.repeat(np.arange(len(begins) - 1), 2))
     kept = np.append(True, (letters[1:] != 0) | (letters[:-1] != 0) | (rows[1:] != rows[:-1]))
     letters, rows = letters[kept].astype(np.int64), rows[kept]
     if len(letters) < 3:

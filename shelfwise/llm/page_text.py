@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from shelfwise.llm.dom import Part, align, parts, text_blocks_of, tree_of
 from shelfwise.llm.tables import read_columns, store
 
-#: Different pages that a host needs, and the share of them that must have a text, for it to be template.
-LEAST_PAGES = 10
+#: The share of a host's different pages, and of one more without it, that must have a text for it to be template.
 TEMPLATE_SHARE = 0.9
 
 
@@ -71,22 +70,24 @@ def induce_wrappers(pages: DataFrame) -> DataFrame:
     hosts = seen.groupBy("host").agg(F.max(F.struct(F.length("tree"), "tree")).alias("largest"), F.count("*").alias("pages")).select(
         "host", F.col("largest.tree").alias("wrapper"), "pages"
     )
-    enough = hosts.where(F.col("pages") >= LEAST_PAGES)
-    votes = seen.join(enough.drop("pages"), "host").mapInArrow(_aligned, "host string, slot int, text long")
-    constant = votes.groupBy("host", "slot", "text").count().join(enough, "host").where(F.col("count") >= F.col("pages") * TEMPLATE_SHARE)
+    votes = seen.join(hosts.drop("pages"), "host").mapInArrow(_aligned, "host string, slot int, text long")
+    constant = votes.groupBy("host", "slot", "text").count().join(hosts, "host").where(F.col("count") >= (F.col("pages") + 1) * TEMPLATE_SHARE)
     template = constant.groupBy("host").agg(F.collect_list(F.struct("slot", "text")).alias("template"))
     return hosts.join(template, "host", "left").select("host", "wrapper", "template")
 
 
 def read_through(page: str, wrapper: str | None, template: list[dict] | None) -> str:
-    """A page's content by the wrapper of its host, or by its own tree without one."""
+    """A page's content by the wrapper of its host, or by its own tree without one.
+
+    Constant texts are left out where nothing marks the main text.
+    """
     blocks = text_blocks_of(page)
     tree, places = tree_of([block.path for block in blocks])
     slots = align(tree, wrapper or tree)
     own, learned = parts(tree), parts(wrapper or tree)
     judged = [learned[slots[place]] if place in slots else own[place] for place in places]
     wanted = Part.MAIN if Part.MAIN in judged else Part.OPEN
-    constant = {(entry["slot"], entry["text"]) for entry in template or ()}
+    constant = {(entry["slot"], entry["text"]) for entry in template or ()} if wanted is Part.OPEN else ()
     return "\n\n".join(
         block.text for block, place, part in zip(blocks, places, judged)
         if part is wanted and not (constant and (slots.get(place), _text_hash(block.text)) in constant)

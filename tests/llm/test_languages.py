@@ -31,3 +31,8 @@ def test_texts_without_letters_and_unlabelled_rows(spark):
     unlabelled = df.selectExpr("doc_id", "text", "cast(null as string) as lang", "source")
     assert {(r.lang_pred, r.score) for r in identify_languages(df, *language_profiles(unlabelled)).collect()} == {("und", 0.0)}
     assert identify_languages(frame(spark, []), *language_profiles(frame(spark, []))).count() == 0
+
+
+def test_a_single_letter_has_a_language(spark):
+    df = frame(spark, ["a cat sat on a mat", "a", "a\n"])
+    assert {r.lang_pred for r in identify_languages(df, *language_profiles(df)).collect()} == {"en"}
