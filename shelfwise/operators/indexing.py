@@ -10,10 +10,15 @@ and applied with a join, so results can be mapped back to labels.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, Window
+from datetime import date
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from shelfwise.session import scratch_root
+from shelfwise.sources.publish import add_version, committed_versions
+
+EXTENDED_SCHEMA = "label string, idx int, added date"
 
 
 def number_in_order(df: DataFrame, order: list[Column], idx_col: str = "idx",
@@ -57,6 +62,33 @@ def frequency_dictionary(df: DataFrame, col: str | Column, label: str = "label",
     return number_in_order(counts, [F.col(count_col).desc(), F.col(label).asc()], idx_col)
 
 
+def read_extended(spark: SparkSession, target: str) -> DataFrame:
+    """A dictionary kept by :func:`extend_dictionary`; empty before the first extension."""
+    parts = [f"{target.rstrip('/')}/{version}" for version in committed_versions(spark, target)]
+    if not parts:
+        return spark.createDataFrame([], EXTENDED_SCHEMA)
+    return spark.read.schema(EXTENDED_SCHEMA).parquet(*parts)
+
+
+def extend_dictionary(counts: DataFrame, target: str, added: date) -> DataFrame:
+    """Append the labels of ``counts`` that a kept dictionary lacks; known ones keep their number.
+
+    ``counts`` has ``label`` and ``n``. New labels get the next free numbers, the
+    most frequent first and ties by ascending binary order, and the date
+    ``added``. Each extension is a folder of its own that counts once it is
+    complete: a run that breaks off leaves no trace, and running it again adds
+    nothing twice. One job may extend a dictionary at a time. Returns the whole
+    dictionary: ``label``, ``idx``, ``added``.
+    """
+    spark = counts.sparkSession
+    kept = read_extended(spark, target)
+    new = counts.where("label is not null").join(kept.select("label"), "label", "left_anti")
+    numbered = number_in_order(new, [F.col("n").desc(), F.col("label").asc()])
+    idx = (F.col("idx") + F.lit(kept.count())).cast("int").alias("idx")
+    add_version(numbered.select("label", idx, F.lit(added).alias("added")), target)
+    return read_extended(spark, target)
+
+
 def save_dictionary(dictionary: DataFrame, path: str, mode: str = "errorifexists") -> DataFrame:
     """Keep a dictionary as a table and return the stored copy."""
     dictionary.write.mode(mode).parquet(path)

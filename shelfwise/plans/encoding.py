@@ -6,11 +6,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from shelfwise.functions.isbn import canonical_isbn
+from shelfwise.functions.tokens import utc_date
 from shelfwise.operators.indexing import (
     apply_dictionaries,
     apply_dictionary,
+    extend_dictionary,
     fit_dictionaries,
     frequency_dictionary,
+    read_extended,
     save_dictionary,
 )
 from shelfwise.operators.split import TRAIN, keyed_split, random_split
@@ -49,6 +52,34 @@ def index_isbns(spark: SparkSession, tables_dir: str) -> DataFrame:
     return isbn_dictionary(_valid(spark, tables_dir), new_scratch_path(spark, "isbn-dictionary"))
 
 
+def extend_isbn_index(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ISBN dictionary as monthly refreshes would have grown it.
+
+    Each month of arrival (UTC) extends the kept dictionary, so a book keeps the
+    number of its first month for good.
+    """
+    month = F.trunc(utc_date("loaded_at"), "month").alias("month")
+    path, target = new_scratch_path(spark, "monthly-isbns"), new_scratch_path(spark, "isbn-index")
+    counts = _valid(spark, tables_dir).groupBy(month, F.col("isbn").alias("label")).agg(F.count("*").alias("n"))
+    counts.write.partitionBy("month").parquet(path)
+    counts = spark.read.schema("label string, n long, month date").parquet(path)
+    dictionary = read_extended(spark, target)
+    for row in counts.select("month").distinct().orderBy("month").collect():
+        dictionary = extend_dictionary(counts.where(F.col("month") == F.lit(row["month"])), target, row["month"])
+    return dictionary.select(F.col("label").alias("isbn"), "idx", "added")
+
+
+# A book's number follows from its first month and its rank there.
+EXTEND_ISBN_INDEX_SQL = "WITH " + VALID_RATINGS_CTE + """,
+monthly AS (
+  SELECT isbn, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE) AS month, count(*) AS n,
+         row_number() OVER (PARTITION BY isbn ORDER BY CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE)) AS place
+  FROM valid GROUP BY isbn, CAST(date_trunc('month', timezone('UTC', loaded_at)) AS DATE)
+)
+SELECT isbn, CAST(row_number() OVER (ORDER BY month, n DESC, isbn) - 1 AS INTEGER) AS idx, month AS added
+FROM monthly WHERE place = 1"""
+
+
 def index_user_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
     """User ids numbered by falling row count, ids compared as text on ties."""
     dictionary = frequency_dictionary(_valid(spark, tables_dir), F.col("user_id").cast("string"))

@@ -5,8 +5,9 @@ writes a complete new version next to the current one; Spark writes the
 ``_SUCCESS`` marker only after every data file is committed, and readers pick
 the newest version that has it. Readers therefore switch from the old table to
 the new one in one step, and a publish that fails part way leaves the old
-version current. A replaced version is removed if the same process published
-it; what others wrote is left alone.
+version current. A replaced version stays for a while, so that readers who opened
+it can finish; the first publish after that removes it. This only concerns
+versions that the same process published; what others wrote is left alone.
 
 Tables that are updated by key (:func:`replace_by_key`) deal their rows to a
 fixed number of buckets. A version then holds only the buckets that changed,
@@ -15,6 +16,7 @@ and readers take each bucket from the newest version that has it.
 
 from __future__ import annotations
 
+import time
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -24,8 +26,13 @@ VERSION_PREFIX = "v-"
 SUCCESS_MARKER = "_SUCCESS"
 KEY_BUCKETS = 64
 
+#: How long a replaced version can still be read.
+GRACE_SECONDS = 600.0
+
 # Folders that this process has published; only these are ever removed.
 _published_here: set[str] = set()
+# Those among them that have been replaced, and when.
+_replaced_at: dict[str, float] = {}
 
 
 def _filesystem(spark: SparkSession, path: str):
@@ -68,26 +75,40 @@ def _next_version_name(spark: SparkSession, target: str) -> str:
     return f"{VERSION_PREFIX}{seq:012d}-{uuid.uuid4().hex[:8]}"
 
 
-def publish(df: DataFrame, target: str, fmt: str = "parquet") -> str:
+def publish(df: DataFrame, target: str, fmt: str = "parquet", grace_seconds: float = GRACE_SECONDS) -> str:
     """Publish ``df`` as the new current version of ``target``.
 
-    The first publish creates the table. The version it replaces is removed if
-    this process published it. Returns the new version's path.
+    The first publish creates the table. Versions that this process published and
+    replaced at least ``grace_seconds`` ago are removed. Returns the new version's
+    path.
     """
     spark = df.sparkSession
     replaced = current_version_path(spark, target)
     path = f"{target.rstrip('/')}/{_next_version_name(spark, target)}"
     df.write.mode("errorifexists").format(fmt).save(path)
     _published_here.add(path)
-    _remove_own(spark, replaced)
+    _retire(spark, target, [replaced], grace_seconds)
+    return path
+
+
+def add_version(df: DataFrame, target: str) -> str:
+    """Write ``df`` next to the versions of ``target``, which all stay; for tables that are the sum of their versions."""
+    path = f"{target.rstrip('/')}/{_next_version_name(df.sparkSession, target)}"
+    df.write.parquet(path)
     return path
 
 
-def _remove_own(spark: SparkSession, path: str | None) -> None:
-    if path in _published_here:
+def _retire(spark: SparkSession, target: str, replaced: list[str | None], grace_seconds: float) -> None:
+    """Note what was replaced now, and remove what was replaced long enough ago."""
+    now = time.monotonic()
+    for path in _published_here.intersection(replaced):
+        _replaced_at.setdefault(path, now)
+    root = f"{target.rstrip('/')}/"
+    for path in [path for path, at in _replaced_at.items() if path.startswith(root) and now - at >= grace_seconds]:
         fs, jpath = _filesystem(spark, path)
         fs.delete(jpath, True)
         _published_here.discard(path)
+        del _replaced_at[path]
 
 
 def _buckets(spark: SparkSession, target: str) -> dict[int, str]:
@@ -103,12 +124,13 @@ def _buckets(spark: SparkSession, target: str) -> dict[int, str]:
 
 
 def replace_by_key(rows: DataFrame, target: str, keys: list[str], replaced: DataFrame | None = None,
-                   buckets: int = KEY_BUCKETS) -> None:
+                   buckets: int = KEY_BUCKETS, grace_seconds: float = GRACE_SECONDS) -> None:
     """Put ``rows`` in place of a keyed table's rows with the same keys.
 
     ``replaced`` names the keys whose stored rows go, if they aren't those of
     ``rows``. Only buckets with such keys are read and written again. The number
-    of buckets must stay the same for a table.
+    of buckets must stay the same for a table. Replaced buckets can be read for
+    ``grace_seconds`` more.
     """
     spark = rows.sparkSession
     bucket = F.pmod(F.xxhash64(*keys), F.lit(buckets)).cast("int").alias("bucket")
@@ -130,8 +152,7 @@ def replace_by_key(rows: DataFrame, target: str, keys: list[str], replaced: Data
         if number in written and not written[number].startswith(path):
             spark.createDataFrame([], rows.schema).write.parquet(f"{path}/bucket={number}")
     _published_here.update(f"{path}/bucket={number}" for number in touched)
-    for folder in stored:
-        _remove_own(spark, folder)
+    _retire(spark, target, stored, grace_seconds)
 
 
 def read_keyed(spark: SparkSession, target: str, schema: str | None = None) -> DataFrame:

@@ -124,3 +124,62 @@ def test_only_changed_users_are_renewed(spark, fitted, tmp_dir):
         best = sorted((float(vector @ y) for y in items.values()), reverse=True)[:10]
         assert np.allclose([float(vector @ items[labels[isbn]]) for isbn in tuple(r)[1:11]], best, atol=1e-3)
     assert rr.last_publish(spark, f"{tmp_dir}/state") > dt.datetime(2024, 6, 1)
+
+
+def test_drift_equals_plain_overlap(spark):
+    rng = np.random.default_rng(6)
+    names = [f"recommendation{i}" for i in range(1, 11)]
+    schema = "user_id int, " + ", ".join(f"{name} string" for name in names)
+
+    def table(users):
+        rows = {u: [f"b{i}" for i in rng.permutation(14)[: rng.choice([0, 4, 10])]] for u in users}
+        return rows, spark.createDataFrame([(u, *books, *[None] * (10 - len(books))) for u, books in rows.items()], schema)
+
+    (old, old_table), (new, new_table) = table(range(0, 40)), table(range(10, 50))
+    new[11], new_table = old[11], new_table.where("user_id != 11").union(old_table.where("user_id = 11"))
+    found = {r["user_id"]: r for r in insights.list_drift(old_table, new_table).collect()}
+    assert found.keys() == old.keys() | new.keys()
+    for user, r in found.items():
+        a, b = old.get(user), new.get(user)
+        assert (r["old_list"], r["new_list"]) == (a, b)
+        if a is None or b is None:
+            assert r["shared"] is None and r["similarity"] is None
+            continue
+        shares = [len(set(a[:d]) & set(b[:d])) / max(len(a[:d]), len(b[:d])) if a or b else 1 for d in range(1, 11)]
+        expected = sum(0.9**d * share for d, share in enumerate(shares)) / sum(0.9**d for d in range(10))
+        assert r["shared"] == len(set(a) & set(b)) and math.isclose(r["similarity"], expected, abs_tol=1e-12)
+    assert found[11]["similarity"] == pytest.approx(1)
+
+
+def test_gains_equal_redrawing_users_one_by_one(spark):
+    from shelfwise.operators.metrics import compare_errors, redraw
+
+    rng = np.random.default_rng(3)
+    rows = [(int(u), float(a), float(b)) for u, a, b in zip(rng.integers(0, 300, 4000), rng.normal(0, 1, 4000), rng.normal(0, 1.1, 4000))]
+    frame = spark.createDataFrame(rows, "user_id int, model double, mean double")
+    found = compare_errors(frame, "user_id", "model", ["mean"]).first()
+    users = np.array([r[0] for r in rows])
+    times, squares = redraw(users), np.array([r[1:] for r in rows]) ** 2
+    assert abs(times.mean() - 1) < 0.01 and abs(times.var() - 1) < 0.02
+    rmse = np.sqrt(times.T @ squares / times.sum(axis=0)[:, None])
+    assert np.allclose([found["gain_low"], found["gain_high"]], np.quantile(rmse[:, 1] - rmse[:, 0], [0.025, 0.975]))
+    # The usual way, drawing as many users as there are, gives nearly the same.
+    by_user = [squares[users == u] for u in range(300)]
+    drawn = [np.sqrt(np.concatenate([by_user[u] for u in rng.integers(0, 300, 300)]).mean(axis=0)) for _ in range(1500)]
+    plain = np.quantile([b - a for a, b in drawn], [0.025, 0.975])
+    assert np.allclose([found["gain_low"], found["gain_high"]], plain, atol=0.1 * (plain[1] - plain[0]))
+    assert found["n"] == 4000 and found["gain"] == pytest.approx(found["baseline_rmse"] - found["model_rmse"])
+    assert compare_errors(frame.limit(0), "user_id", "model", ["mean"]).collect()[0][1:] == (0, None, None, None, None, None)
+
+
+def test_quarters_do_not_follow_the_session_time_zone(spark):
+    rows = [(u, f"b{u % 3}", u % 11, dt.datetime(2024, month, day, hour)) for u in range(6) for month, day, hour in ((3, 31, 23), (4, 1, 1), (7, 1, 0))]
+    frame = spark.createDataFrame(rows, "user_id int, isbn string, rating int, loaded_at timestamp")
+    before, found = spark.conf.get("spark.sql.session.timeZone"), []
+    try:
+        for zone in ("UTC", "Asia/Tokyo"):
+            spark.conf.set("spark.sql.session.timeZone", zone)
+            found.append([tuple(r)[:4] for r in insights.backtest(frame).collect()])
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", before)
+    assert found[0] == found[1] and [r[2] for r in found[0]] == [6, 6, 6]

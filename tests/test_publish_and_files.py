@@ -30,8 +30,12 @@ def test_first_publish_creates_then_replaces(spark, tmp_dir):
     new = spark.createDataFrame([(1, "c", None), (2, "d", "e")], WIDE)
     publish(old, target)
     assert _rows(read_published(spark, target)) == _rows(old)
+    opened = read_published(spark, target)
     publish(new, target)
     assert _rows(read_published(spark, target)) == _rows(new)
+    assert _rows(opened) == _rows(old)  # a reader at work can finish
+    publish(new, target, grace_seconds=0)
+    assert _rows(read_published(spark, target)) == _rows(new)
     assert len(committed_versions(spark, target)) == 1
 
 

@@ -1,10 +1,11 @@
 """Properties of the splits and of the distributed dictionaries."""
 
+import datetime as dt
 from collections import Counter
 
 from pyspark.sql import functions as F
 
-from shelfwise.operators.indexing import apply_dictionary, frequency_dictionary, number_in_order
+from shelfwise.operators.indexing import apply_dictionary, extend_dictionary, frequency_dictionary, number_in_order, read_extended
 from shelfwise.operators.split import keyed_split, random_split, sample_rows
 from shelfwise.operators.validate import ingest
 from shelfwise.sources.tables import read_table
@@ -55,3 +56,19 @@ def test_unseen_labels_share_the_extra_index(spark):
     probe = spark.createDataFrame([("c",), ("z",), (None,)], "x string")
     got = {r["x"]: r["i"] for r in apply_dictionary(probe, dictionary, "x", "i", handle_unseen="keep").collect()}
     assert got == {"c": 0, "z": 4, None: None}
+
+
+def test_extended_dictionary_keeps_its_numbers(spark, tmp_dir):
+    target, first, second = f"{tmp_dir}/index", dt.date(2024, 1, 1), dt.date(2024, 2, 1)
+    counts = lambda rows: spark.createDataFrame(rows, "label string, n long")
+    numbers = lambda df: {r["label"]: (r["idx"], r["added"]) for r in df.collect()}
+    january = {"b": (0, first), "a": (1, first), "c": (2, first)}
+    assert numbers(extend_dictionary(counts([("a", 2), ("b", 5), ("c", 2), (None, 9)]), target, first)) == january
+    february = counts([("c", 90), ("z", 1), ("d", 1)])
+    grown = january | {"d": (3, second), "z": (4, second)}
+    assert numbers(extend_dictionary(february, target, second)) == grown
+    assert numbers(extend_dictionary(february, target, second)) == grown
+    # A run that broke off has no mark of success and doesn't count.
+    february.select("label", F.lit(7).alias("idx"), F.lit(second).alias("added")).write.option(
+        "mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(f"{target}/v-000000000099-cut")
+    assert numbers(read_extended(spark, target)) == grown

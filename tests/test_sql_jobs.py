@@ -15,6 +15,7 @@ from tests.conftest import TABLES
 
 JOBS = [
     (ingestion.ingest_rates, ingestion.INGEST_RATES_SQL),
+    (encoding.extend_isbn_index, encoding.EXTEND_ISBN_INDEX_SQL),
     (ingestion.rates_rejects, ingestion.RATES_REJECTS_SQL),
     (ingestion.snapshot_rates, ingestion.SNAPSHOT_RATES_SQL),
     (ingestion.normalize_isbn, ingestion.NORMALIZE_ISBN_SQL),
