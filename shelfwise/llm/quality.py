@@ -3,18 +3,18 @@
 The *content* view sees what a text is written with: hashed runs of three bytes.
 The *metadata* view sees what is known about a page without reading it: source,
 language, length, and counts such as lines, words and the share of capitals, each
-in bins. Both start from the same labelled documents. In every round each view
-labels the unlabelled documents that it is surest about, and the other view
-learns from them. At the end both are calibrated on labelled documents that
-neither has seen, and a document's score joins their log-odds.
+in bins. Both start from the same labelled documents. In every round both views
+score all unlabelled documents, each labels those that it is surest about in the
+whole corpus, and the other view learns from them. At the end both are calibrated on
+labelled documents that neither has seen, and a document's score joins their log-odds.
 
-Training happens on the driver, on bounded samples (``LABELLED`` and
-``UNLABELLED`` documents); scoring reads every whole text.
+Texts are read and turned into features in tasks. What the driver trains on are rows
+of features, ``LABELLED`` labelled ones and ``PASSED_ON`` per view and round at most.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -22,14 +22,14 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import held_out, read_columns
+from shelfwise.llm.tables import held_out, read_columns, store
 from shelfwise.llm.words import BORDERS, SPACE, TextBlock, find_words, hash_spans, text_blocks
 
 LABELLED = 4000
-UNLABELLED = 3000
-ROUNDS = 5
-#: Unlabelled documents that a view passes on per round, as a share of all, dealt by class as in the labels.
-PASSED_ON = 0.1
+ROUNDS = 3
+#: Unlabelled documents that a view passes on per round, and their largest share in all, dealt by class as in the labels.
+PASSED_ON = 500
+LARGEST_SHARE = 0.1
 CONTENT_BITS = 11
 BINS = 12
 NAME_BUCKETS = 64
@@ -114,28 +114,25 @@ def fit_logistic(features: np.ndarray, labels: np.ndarray, steps: int = 300, rat
     return weights
 
 
-def co_train(views: list[np.ndarray], labels: np.ndarray, unlabelled: list[np.ndarray], rounds: int = ROUNDS) -> list[np.ndarray]:
+#: Documents that a view passes on: their features in both views, and their labels.
+Passed = tuple[list[np.ndarray], np.ndarray]
+
+
+def co_train(views: list[np.ndarray], labels: np.ndarray, surest: Callable[[list[np.ndarray], float], list[Passed]], rounds: int = ROUNDS) -> list[np.ndarray]:
     """The weights of two views after exchanging confident labels.
 
-    ``views`` and ``unlabelled`` have each view's features of the same documents.
+    ``views`` has each view's features of the labelled documents. ``surest`` gets both
+    views' weights and the share of label 1, and returns what each view passes on.
     """
-    taught = [np.full(len(unlabelled[0]), np.nan) for _ in views]
     share = labels.mean() if len(labels) else 0.0
-    weights: list[np.ndarray] = []
+    learned = [([features], [labels]) for features in views]
     for turn in range(rounds + 1):
-        weights = []
-        for features, more, own in zip(views, unlabelled, taught):
-            known = ~np.isnan(own)
-            weights.append(fit_logistic(np.concatenate([features, more[known]]), np.concatenate([labels, own[known]])))
+        weights = [fit_logistic(np.concatenate(features), np.concatenate(known)) for features, known in learned]
         if turn == rounds or not 0 < share < 1:
             break
-        for view, other in ((0, 1), (1, 0)):
-            open_rows = np.flatnonzero(np.isnan(taught[other]))
-            order = open_rows[np.argsort(log_odds(unlabelled[view][open_rows], weights[view]))]
-            amount = min(len(order), round(PASSED_ON * len(taught[other])))
-            good = round(share * amount)
-            taught[other][order[: amount - good]] = 0
-            taught[other][order[len(order) - good :]] = 1
+        for view, (features, found) in enumerate(surest(weights, share)):
+            learned[1 - view][0].append(features[1 - view])
+            learned[1 - view][1].append(found)
     return weights
 
 
@@ -148,36 +145,91 @@ def _calibrate(odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
     return slope / scale, offset
 
 
-def _sample(documents: DataFrame, labels: DataFrame) -> pa.Table:
-    """The labelled and unlabelled documents that come first by a hash of their id; only ids are sorted."""
-    order = F.xxhash64("doc_id")
-    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    rest = documents.select("doc_id").where(~held_out(F.col("doc_id"))).join(labels.select("doc_id"), "doc_id", "left_anti").distinct()
-    chosen = known.orderBy(order, "doc_id").limit(LABELLED).union(
-        rest.withColumn("quality", F.lit(None).cast("int")).orderBy(order, "doc_id").limit(UNLABELLED)
-    )
-    # The samples' sizes bound the broadcast.
-    return documents.select("doc_id", "text", "lang", "source").join(F.broadcast(chosen), "doc_id").toArrow().sort_by("doc_id")
+def _views(batch: pa.RecordBatch, cuts: np.ndarray) -> Iterator[tuple[int, list[np.ndarray]]]:
+    """Per block of texts its first row, and the features of both views."""
+    names = [_name_buckets(batch.column(name)) for name in ("source", "lang")]
+    for block in text_blocks(batch.column("text")):
+        rows = slice(block.first, block.first + len(block.offsets) - 1)
+        yield block.first, [content_features(block), metadata_features(page_figures(block), [own[rows] for own in names], cuts)]
+
+
+def _bin_edges(documents: DataFrame) -> np.ndarray:
+    """For each figure of a page the edges between bins that hold about as many of all documents."""
+
+    def figures(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for block in text_blocks(batch.column("text")):
+                yield pa.record_batch(list(page_figures(block).T), columns)
+
+    columns = [f"figure{number}" for number in range(9)]
+    rows = documents.select("text").mapInArrow(figures, ", ".join(f"{name} double" for name in columns))
+    edges = rows.approxQuantile(columns, [place / BINS for place in range(1, BINS)], 0.002)
+    return np.array([own or [0.0] * (BINS - 1) for own in edges])
+
+
+def _features_of(documents: DataFrame, chosen: DataFrame, cuts: np.ndarray) -> tuple[pa.Table, list[np.ndarray]]:
+    """The rows of ``chosen`` in the order of their ``doc_id``, and both views' features of their texts."""
+    others = [name for name in chosen.columns if name != "doc_id"]
+
+    def features(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            for first, views in _views(batch, cuts):
+                part = batch.select(["doc_id", *others]).slice(first, len(views[0]))
+                yield pa.record_batch([*part.columns, *[pa.array([row.tobytes() for row in view], pa.binary()) for view in views]], [*part.schema.names, "content", "metadata"])
+
+    kept = "".join(f"{field.name} {field.dataType.simpleString()}, " for field in chosen.select("doc_id", *others).schema)
+    # The bound on the rows of ``chosen`` bounds the broadcast.
+    rows = documents.join(F.broadcast(chosen), "doc_id").select("doc_id", *others, "text", "source", "lang")
+    table = rows.mapInArrow(features, f"{kept}content binary, metadata binary").toArrow().sort_by("doc_id")
+    widths = 1 << CONTENT_BITS, len(cuts) * BINS + 2 * NAME_BUCKETS
+    return table, [np.frombuffer(b"".join(table[name].to_pylist()), dtype=np.float32).reshape(-1, width) for name, width in zip(("content", "metadata"), widths)]
+
+
+def _surest_in(documents: DataFrame, labels: DataFrame, cuts: np.ndarray) -> Callable[[list[np.ndarray], float], list[Passed]]:
+    """What each view is surest about among all documents that are neither labelled nor held out."""
+    spark = documents.sparkSession
+    passed: list[set[int]] = [set(), set()]
+
+    def surest(weights: list[np.ndarray], share: float) -> list[Passed]:
+        def odds(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for batch in batches:
+                for first, views in _views(batch, cuts):
+                    both = [log_odds(features, own) for features, own in zip(views, weights)]
+                    yield pa.record_batch([batch.column("doc_id").slice(first, len(both[0])), *both], ["doc_id", "content", "metadata"])
+
+        scored = documents.where(~held_out(F.col("doc_id"))).select("doc_id", "text", "source", "lang").mapInArrow(odds, "doc_id long, content double, metadata double")
+        scored = store(scored.join(labels.select("doc_id"), "doc_id", "left_anti"), "log-odds")
+        amount = min(PASSED_ON, round(LARGEST_SHARE * scored.count()))
+        good = round(share * amount)
+        rows = []
+        for view, name in enumerate(("content", "metadata")):
+            for label, wanted, order in ((1, good, F.desc(name)), (0, amount - good, F.asc(name))):
+                first = [row["doc_id"] for row in scored.orderBy(order, "doc_id").limit(wanted + len(passed[view])).select("doc_id").collect()]
+                new = [doc_id for doc_id in dict.fromkeys(first) if doc_id not in passed[view]][:wanted]
+                passed[view].update(new)
+                rows += [(doc_id, view, label) for doc_id in new]
+        table, features = _features_of(documents, spark.createDataFrame(rows, "doc_id long, view int, label int"), cuts)
+        views, found = table["view"].to_numpy(), table["label"].to_numpy().astype(np.float64)
+        return [([own[views == view] for own in features], found[views == view]) for view in (0, 1)]
+
+    return surest
 
 
 def fit_quality(documents: DataFrame, labels: DataFrame) -> Classifier:
     """Co-train on documents that aren't held out; ``labels`` has ``doc_id`` and ``quality`` (0 or 1).
 
-    Every fifth labelled document only serves for calibration. Without labels
-    every document gets a score of one half.
+    The labelled documents are the first ``LABELLED`` by a hash of their id. Every
+    fifth of them only serves for calibration. Without labels every document gets a
+    score of one half.
     """
-    sample = _sample(documents, labels)
-    blocks = [(content_features(block), page_figures(block)) for block in text_blocks(sample["text"])]
-    content, figures = (np.concatenate(part) for part in zip(*blocks)) if blocks else (np.zeros((0, 1 << CONTENT_BITS), np.float32), np.zeros((0, 9)))
-    names = [_name_buckets(sample[name]) for name in ("source", "lang")]
+    documents = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text", "source", "lang")
+    known = labels.where(F.col("quality").isNotNull() & ~held_out(F.col("doc_id"))).groupBy("doc_id").agg(F.max("quality").alias("quality"))
+    cuts = _bin_edges(documents)
+    sample, views = _features_of(documents, known.orderBy(F.xxhash64("doc_id"), "doc_id").limit(LABELLED), cuts)
     quality = sample["quality"].to_numpy().astype(np.float64)
-    cuts = np.quantile(figures, np.arange(1, BINS) / BINS, axis=0).T if len(figures) else np.zeros((9, BINS - 1))
-    views = [content, metadata_features(figures, names, cuts)]
-    labelled = np.flatnonzero(~np.isnan(quality))
-    spared = np.arange(len(labelled)) % 5 == 4
-    learned, checked, free = labelled[~spared], labelled[spared], np.flatnonzero(np.isnan(quality))
-    weights = co_train([view[learned] for view in views], quality[learned], [view[free] for view in views])
-    found = [View(own, _calibrate(log_odds(view[checked], own), quality[checked])) for view, own in zip(views, weights)]
+    spared = np.arange(len(quality)) % 5 == 4
+    weights = co_train([view[~spared] for view in views], quality[~spared], _surest_in(documents, labels, cuts))
+    found = [View(own, _calibrate(log_odds(view[spared], own), quality[spared])) for view, own in zip(views, weights)]
     return Classifier(*found, cuts)
 
 
@@ -194,20 +246,17 @@ def score_quality(documents: DataFrame, classifier: Classifier) -> DataFrame:
     model = documents.sparkSession.sparkContext.broadcast(classifier)
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        content, metadata, cuts = model.value
+        classifier = model.value
         for batch in batches:
-            names = [_name_buckets(batch.column(name)) for name in ("source", "lang")]
-            for block in text_blocks(batch.column("text")):
-                rows = slice(block.first, block.first + len(block.offsets) - 1)
-                pages = metadata_features(page_figures(block), [own[rows] for own in names], cuts)
+            for first, views in _views(batch, classifier.cuts):
                 odds = [
                     view.calibration[0] * log_odds(features, view.weights) + view.calibration[1]
-                    for view, features in ((content, content_features(block)), (metadata, pages))
+                    for view, features in zip((classifier.content, classifier.metadata), views)
                 ]
                 joint = _chance((odds[0] + odds[1]) / 2)
                 yield pa.record_batch(
                     {
-                        "doc_id": batch.column("doc_id").slice(block.first, len(joint)),
+                        "doc_id": batch.column("doc_id").slice(first, len(joint)),
                         "score": joint,
                         "kept": joint >= THRESHOLD,
                         "content_score": _chance(odds[0]),

@@ -24,7 +24,14 @@ def test_a_view_learns_from_the_other():
     signal = np.where(truth, 1.0, -1.0)[:, None].astype(np.float32)
     first, second = signal + rng.normal(0, 0.3, (600, 1)).astype(np.float32), signal + rng.normal(0, 0.3, (600, 1)).astype(np.float32)
     labelled = [first[:20], np.zeros((20, 1), dtype=np.float32)]
-    before, after = (co_train(labelled, truth[:20].astype(float), [first[20:], second[20:]], rounds)[1] for rounds in (0, 5))
+    free = [first[20:], second[20:]]
+
+    def surest(weights, share):
+        orders = [np.argsort(log_odds(features, own)) for features, own in zip(free, weights)]
+        chosen = [np.append(order[:100], order[-100:]) for order in orders]
+        return [([features[rows] for features in free], np.repeat([0.0, 1.0], 100)) for rows in chosen]
+
+    before, after = (co_train(labelled, truth[:20].astype(float), surest, rounds)[1] for rounds in (0, 5))
     right = lambda weights: ((log_odds(second, weights) > 0) == truth).mean()
     assert right(before) < 0.7 and right(after) > 0.95
 
@@ -45,3 +52,16 @@ def test_without_labels_and_empty(spark):
     assert [(r.score, r.kept) for r in rows] == [(0.5, True)] * 4
     none = frame(spark, [])
     assert score_quality(none, fit_quality(none, labels)).count() == 0
+
+
+def test_every_unlabelled_document_can_be_passed_on(spark):
+    """Texts of the only two kinds that no labelled document has reach the model, wherever they are."""
+    good, bad = "a calm and plain line of text about rivers " * 5, "$$$ WIN!!! 777 $$$ "
+    texts = [good if k % 2 else bad for k in range(60)] + [f"{good} {k}" for k in range(400)] + [bad * 30] * 40
+    sources = ["known"] * 460 + ["rare"] * 40
+    documents = frame(spark, texts, sources=sources)
+    labels = spark.createDataFrame([(k, k % 2) for k in range(60)], "doc_id long, quality int")
+    learned = fit_quality(documents, labels)
+    without = fit_quality(documents.where("source = 'known' "), labels)
+    scores = [{r.doc_id: r.metadata_score for r in score_quality(documents.where("source = 'rare'"), model).collect()} for model in (learned, without)]
+    assert np.mean(list(scores[0].values())) < np.mean(list(scores[1].values()))
