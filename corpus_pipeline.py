@@ -10,6 +10,7 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from shelfwise.llm.benchmark_leaks import drop_leaking
 from shelfwise.llm.curriculum import mix_sources, order_by_time
@@ -20,20 +21,25 @@ from shelfwise.llm.toxicity import fit_toxicity, is_toxic, score_toxicity
 from shelfwise.session import new_scratch_path
 
 
+def _packed(docs: DataFrame, *read: str) -> DataFrame:
+    """The columns that a stage reads, and whole rows in ``document``, where no added column can clash with theirs."""
+    return docs.select(*read, F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
+
+
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that reach the toxicity threshold of their language."""
     network, thresholds = fit_toxicity(docs, read_columns(spark, tables_dir, "labels", "doc_id", "toxic"))
-    return score_toxicity(docs, network).where(~is_toxic(thresholds)).select(*docs.columns)
+    return score_toxicity(_packed(docs, "text", "lang"), network).where(~is_toxic(thresholds)).select("document.*")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Keep one document of each group of near copies, the one with the smallest id.
 
-    Of rows that share a ``doc_id`` one stays. Rows without one can't be looked up
-    and all stay.
+    Rows that share a ``doc_id`` go or stay together, each different text once. Rows
+    without one can't be looked up and all stay.
     """
     kept = group_near_copies(docs).where("kept").select("doc_id")
-    named = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    named = docs.join(kept.hint("shuffle_hash"), "doc_id", "left_semi").dropDuplicates(["doc_id", "text"])
     return named.union(docs.where("doc_id is null")).select(*docs.columns)
 
 
@@ -47,7 +53,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A document that the mix takes twice has two rows.
     """
-    return order_by_time(mix_sources(docs)).select(*docs.columns)
+    return order_by_time(mix_sources(_packed(docs, "doc_id", "source", "text"))).select("document.*")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
