@@ -8,6 +8,7 @@ return the columns of the ``documents`` table.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,15 +22,17 @@ from shelfwise.llm.toxicity import fit_toxicity, is_toxic, score_toxicity
 from shelfwise.session import new_scratch_path
 
 
-def _packed(docs: DataFrame, *read: str) -> DataFrame:
-    """The columns that a stage reads, and whole rows in ``document``, where no added column can clash with theirs."""
-    return docs.select(*read, F.struct(*[F.col(f"`{name}`") for name in docs.columns]).alias("document"))
+def _with_others_packed(docs: DataFrame, stage: Callable[[DataFrame], DataFrame], *read: str) -> DataFrame:
+    """Apply a stage to the columns that it reads; the others travel in one column, where none that it adds can clash with them."""
+    others = [F.col(f"`{name}`") for name in docs.columns if name not in read]
+    done = stage(docs.select(*read, F.struct(F.lit(0), *others).alias("others")))
+    return done.select(*[name if name in read else F.col(f"others.`{name}`") for name in docs.columns])
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
     """Leave out documents that reach the toxicity threshold of their language."""
     network, thresholds = fit_toxicity(docs, read_columns(spark, tables_dir, "labels", "doc_id", "toxic"))
-    return score_toxicity(_packed(docs, "text", "lang"), network).where(~is_toxic(thresholds)).select("document.*")
+    return _with_others_packed(docs, lambda rows: score_toxicity(rows, network).where(~is_toxic(thresholds)), "text", "lang")
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
@@ -53,7 +56,7 @@ def mix_by_curriculum(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
     A document that the mix takes twice has two rows.
     """
-    return order_by_time(mix_sources(_packed(docs, "doc_id", "source", "text"))).select("document.*")
+    return _with_others_packed(docs, lambda rows: order_by_time(mix_sources(rows)), "doc_id", "source", "text")
 
 
 def encode_tokens(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
