@@ -111,6 +111,11 @@ def _retire(spark: SparkSession, target: str, replaced: list[str | None], grace_
         del _replaced_at[path]
 
 
+def drop_replaced(spark: SparkSession, target: str) -> None:
+    """Remove the replaced versions of ``target`` that this process published, whoever may still read them."""
+    _retire(spark, target, [], 0.0)
+
+
 def _buckets(spark: SparkSession, target: str) -> dict[int, str]:
     """The current folder of each bucket of a keyed table."""
     found = {}
