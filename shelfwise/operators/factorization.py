@@ -63,6 +63,22 @@ def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_
     return FactorModel(users, items)
 
 
+def fit_reading(reads: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
+                reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
+                item_col: str = "item_idx") -> FactorModel:
+    """Fit who read what, whatever they scored; a row of ``reads`` is one reading.
+
+    Every pair of a user and an item counts: read ones should score 1, the more
+    so the more often they were read, and all others 0. Scores given play no part,
+    so a book read but not scored speaks for its reader's taste like any other.
+    An empty table cannot be fitted.
+    """
+    pairs = snapshot(reads.groupBy(user_col, item_col).agg(F.count(F.lit(1)).alias("times")))
+    start = snapshot(alternating.seeded_start(pairs.select(F.col(user_col).alias("id")).distinct(), rank, seed))
+    items, users = alternating.sweeps(pairs, start, rank, reg, max_iter, item_col, user_col, "times", all_pairs=True)
+    return FactorModel(users, items)
+
+
 def dot(a: Column, b: Column) -> Column:
     """Dot product of two equal-length numeric arrays, computed in the JVM."""
     return F.aggregate(F.zip_with(a, b, lambda x, y: x.cast("double") * y.cast("double")),

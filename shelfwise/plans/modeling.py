@@ -85,6 +85,19 @@ def recommend_unseen_job(spark: SparkSession, tables_dir: str) -> DataFrame:
     return ranking.recommend_unseen(model, prepared.train, prepared.dictionary)
 
 
+def recommend_from_reading(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each trained user's ten best unread books, judged by what people read and not by their scores.
+
+    The user and book vectors are kept as tables next to the refresh's other work.
+    """
+    work = new_scratch_path(spark, "reading")
+    prepared = rr.prepare(rr.read_rates(spark, tables_dir), work)
+    if prepared.train.isEmpty():
+        return rr.empty_ranked(spark)
+    fz.fit_reading(prepared.train).save(f"{work}/model")
+    return ranking.recommend_unseen(fz.FactorModel.load(spark, f"{work}/model"), prepared.train, prepared.dictionary)
+
+
 def score_candidates(spark: SparkSession, tables_dir: str, candidates: int = CANDIDATES) -> DataFrame:
     """Every trained user scored against the most rated trained books.
 
