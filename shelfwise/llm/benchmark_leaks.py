@@ -16,6 +16,7 @@ Words are compared in lower case and without ASCII punctuation.
 
 from __future__ import annotations
 
+from collections import deque
 from collections.abc import Iterator
 
 import numpy as np
@@ -94,41 +95,66 @@ def seed_bitmap(items: DataFrame) -> np.ndarray:
     return bitmap.ravel()
 
 
+class _Runs:
+    """Rolling hashes of a word sequence's runs, and which of its words no tile covers yet.
+
+    A prefix sum of ``word * FACTOR ** place`` gives the hash of any run as a
+    difference, whatever its length.
+    """
+
+    FACTOR = 0x9E3779B97F4A7C15
+
+    def __init__(self, values: np.ndarray):
+        scale, unscale = (np.cumprod(np.r_[np.uint64(1), np.full(len(values), factor, dtype=np.uint64)], dtype=np.uint64)
+                          for factor in (self.FACTOR, pow(self.FACTOR, -1, 1 << 64)))
+        self.sums = np.r_[np.uint64(0), np.cumsum(values * scale[:-1], dtype=np.uint64)]
+        self.unscale = unscale
+        self.free = np.ones(len(values), dtype=bool)
+
+    def open(self, length: int) -> tuple[np.ndarray, np.ndarray]:
+        """Starts and hashes of the runs of ``length`` unmarked words."""
+        marked = np.r_[0, np.cumsum(~self.free)]
+        starts = np.flatnonzero(marked[length:] == marked[: len(marked) - length])
+        return starts, (self.sums[starts + length] - self.sums[starts]) * self.unscale[starts]
+
+
+def _longest(text: _Runs, item: _Runs, least: int, most: int) -> int:
+    """Length of the longest common run of unmarked words, or less than ``least``."""
+    # A common run holds common runs of every smaller length.
+    while least <= most:
+        middle = (least + most + 1) // 2
+        if np.isin(item.open(middle)[1], text.open(middle)[1]).any():
+            least = middle + 1
+        else:
+            most = middle - 1
+    return most
+
+
 def tile(text: np.ndarray, item: np.ndarray, least: int = SEED_WORDS) -> list[tuple[int, int, int]]:
     """Greedy tiles of two word sequences, as start in the text, start in the item, and length.
 
     Always takes the longest common stretch of unmarked words, the first one
-    among equals, until none has ``least`` words.
+    among equals, until none has ``least`` words. Stretches of one length are
+    taken in one go, so the work follows the number of different lengths.
     """
-    free_text, free_item = np.ones(len(text), dtype=bool), np.ones(len(item), dtype=bool)
-    tiles, length = [], max(least, len(item))
-    while len(item) >= least and len(text) >= least:
-        size = min(length, len(text))
-        longest = (0, 0, 0)
-        places: dict[int, list[int]] = {}
-        for at, run in enumerate(hash_runs(item, size).tolist()):
-            if free_item[at : at + size].all():
-                places.setdefault(run, []).append(at)
-        runs = hash_runs(text, size)
-        for at in np.flatnonzero(np.isin(runs, np.fromiter(places, dtype=np.uint64, count=len(places)))).tolist():
-            for start in places[int(runs[at])] if free_text[at : at + size].all() else ():
-                end = size
-                while (
-                    at + end < len(text) and start + end < len(item) and text[at + end] == item[start + end]
-                    and free_text[at + end] and free_item[start + end]
-                ):
-                    end += 1
-                if end > longest[2]:
-                    longest = (at, start, end)
-        if longest[2]:
-            at, start, end = longest
-            free_text[at : at + end] = free_item[start : start + end] = False
-            tiles.append(longest)
-            length = end
-        elif size > least:
-            length = max(least, size // 2)
-        else:
-            break
+    tiles, length = [], min(len(text), len(item))
+    text, item = _Runs(text), _Runs(item)
+    while (length := _longest(text, item, least, length)) >= least:
+        places: dict[int, deque[int]] = {}
+        for start, run in zip(*(side.tolist() for side in item.open(length))):
+            places.setdefault(run, deque()).append(start)
+        for at, run in zip(*(side.tolist() for side in text.open(length))):
+            starts = places.get(run)
+            if not starts or not text.free[at : at + length].all():
+                continue
+            # A place that a tile has reached never opens again.
+            while starts and not item.free[starts[0] : starts[0] + length].all():
+                starts.popleft()
+            if starts:
+                start = starts.popleft()
+                text.free[at : at + length] = item.free[start : start + length] = False
+                tiles.append((at, start, length))
+        length -= 1
     return tiles
 
 
