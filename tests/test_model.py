@@ -284,3 +284,21 @@ def test_ratings_stay_in_place_between_half_steps(spark):
     join = plan.index("SortMergeJoin")
     ratings_side = plan[join : plan.index("InMemoryRelation", join)]
     assert "Exchange" not in ratings_side
+
+
+def test_factors_never_pass_through_the_driver(spark):
+    """Copies of factor blocks go from task to task, however small the planner takes them to be."""
+    from shelfwise.operators import alternating as al
+
+    ratings = spark.createDataFrame([(u, i, (u * i) % 11) for u in range(40) for i in range(30)], "user_id int, item_idx int, rating int")
+    start = al.seeded_start(ratings.select(F.col("user_id").alias("id")).distinct(), 3, 1)
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", "200")
+    try:
+        pieces = al._keep_packed(al.pack_ratings(ratings, "item_idx", "user_id", "rating", 1, 1))
+        plan = al.solve_blocks(pieces, al.to_factor_blocks(start, 1), 3, 0.1)._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert "Broadcast" not in plan
+    assert pieces.copies <= pieces.table.count()
+    pieces.table.unpersist()
