@@ -302,3 +302,33 @@ def test_factors_never_pass_through_the_driver(spark):
     assert "Broadcast" not in plan
     assert pieces.copies <= pieces.table.count()
     pieces.table.unpersist()
+
+
+def test_top_items_over_many_blocks_write_each_user_once(spark):
+    """Equal scores go by item id, also across blocks, and no block adds rows of its own."""
+    rng = np.random.default_rng(8)
+    users = {int(u): rng.integers(-2, 3, 3) for u in range(0, 90, 3)}
+    items = {int(i): rng.integers(-2, 3, 3) for i in range(70)}
+    tables = [spark.createDataFrame([(i, [float(v) for v in x]) for i, x in side.items()], "id int, features array<double>") for side in (users, items)]
+    seen = {(u, (u * 7 + step) % 70) for u in users for step in range(u % 64)}
+    pairs = spark.createDataFrame(sorted(seen | {(0, i) for i in range(70)}), "user int, item int")
+    ranked = ranking.top_items(*tables, 8, pairs, users_per_block=7, items_per_block=9)
+    got = {}
+    for row in sorted(ranked.collect()):
+        got.setdefault(row["user"], []).append((row["rank"], row["item"], row["score"]))
+    for u, x in users.items():
+        best = sorted((-float(x @ y), i) for i, y in items.items() if u and (u, i) not in seen)[:8]
+        assert got.get(u, []) == [(rank, i, -score) for rank, (score, i) in enumerate(best, 1)]
+    assert "Window" not in ranked._jdf.queryExecution().executedPlan().toString()
+
+
+def test_users_without_a_taste_get_the_first_items():
+    """Someone who only gave 0 has a zero vector, for which all items score alike."""
+    best = ranking._Best(np.arange(300), np.zeros((300, 4), np.float32), 5)
+    rng = np.random.default_rng(3)
+    for start in (2000, 0, 1000):
+        items = rng.permutation(np.arange(start, start + 999))
+        best.meet(items, rng.normal(size=(999, 4)).astype(np.float32), (np.array([7]), np.array([items.min()])))
+    rows = best.rows().to_pydict()
+    first = {u: [i for o, i in zip(rows["user"], rows["item"]) if o == u] for u in range(300)}
+    assert first.pop(7) == [1, 2, 3, 4, 5] and all(items == [0, 1, 2, 3, 4] for items in first.values())
