@@ -18,7 +18,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from shelfwise.llm.tables import read_columns
+from shelfwise.llm.tables import add_stored_place, read_columns, store
 
 BUCKETS = 4096
 MAX_REPEATS = 2
@@ -123,7 +123,27 @@ def order_by_time(mixed: DataFrame) -> DataFrame:
     return copies.repartitionByRange("time", "doc_id").sortWithinPartitions("time", "doc_id")
 
 
+def number_stored(ordered: DataFrame, name: str) -> DataFrame:
+    """Add the 0-based place of every row of a stored table, in stored order."""
+    rows = add_stored_place(ordered, "_at")
+    files = rows.groupBy("_at.length", "_at.file").agg(F.count("*").alias("_rows"))
+    # One row per file.
+    before = Window.orderBy("length", "file").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = files.select(F.col("file").alias("_file"), F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_before"))
+    return rows.join(offsets, F.col("_at.file") == F.col("_file")).withColumn(name, F.col("_before") + F.col("_at.row")).drop("_at", "_file", "_before")
+
+
 def source_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Per document of the ``documents`` table, the words that the training mix takes from it."""
+    """Per document of the ``documents`` table, the words that the training mix takes from it.
+
+    The mix is put in order of training; ``positions`` says where in it the
+    document's copies stand.
+    """
     documents = read_columns(spark, tables_dir, "documents", "doc_id", "source", "text")
-    return mix_sources(documents).select("doc_id", "size", "source_size", "target", "taken", "copies", "times")
+    mixed = add_stored_place(store(mix_sources(documents).drop("text"), "source-mix"), "_row")
+    ordered = store(order_by_time(mixed.select("doc_id", "size", "times", "_row")), "training-order")
+    trained = number_stored(ordered, "position").groupBy("_row").agg(
+        F.sum("size").alias("_words"), F.sort_array(F.collect_list("position")).alias("positions"))
+    return mixed.drop("taken").join(trained, "_row", "left").select(
+        "doc_id", "size", "source_size", "target", F.coalesce("_words", F.lit(0)).cast("long").alias("taken"), "copies", "times",
+        F.coalesce("positions", F.array().cast("array<bigint>")).alias("positions"))

@@ -4,7 +4,7 @@ import re
 
 import pytest
 
-from shelfwise.llm.curriculum import Plan, mix_sources, order_by_time, training_time
+from shelfwise.llm.curriculum import Plan, mix_sources, order_by_time, source_mix, training_time
 from tests.llm.documents import frame, words
 
 
@@ -73,3 +73,16 @@ def test_odd_tables(spark):
     assert mix_sources(frame(spark, [])).count() == 0
     rows = mix_sources(frame(spark, [None, "", " "])).collect()
     assert [(r.size, r.taken, r.target) for r in rows] == [(0, 0, 0)] * 3
+
+
+def test_positions_follow_the_order_of_training(spark, tmp_dir):
+    df = documents(spark)
+    # Rows without an id, and one that is there twice, keep their own places.
+    df = df.union(df.limit(1)).union(df.limit(2).selectExpr("cast(null as long) as doc_id", *df.columns[1:]))
+    df.write.parquet(f"{tmp_dir}/documents.parquet")
+    rows = source_mix(spark, tmp_dir).collect()
+    assert len(rows) == df.count()
+    assert all(r.taken == r.size * r.copies and len(r.positions) == r.copies for r in rows)
+    copies = sorted((position, time) for r in rows for position, time in zip(r.positions, sorted(r.times)))
+    assert [position for position, _ in copies] == list(range(len(copies)))
+    assert [time for _, time in copies] == sorted(time for _, time in copies)
