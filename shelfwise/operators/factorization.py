@@ -2,10 +2,10 @@
 
 The model minimises sum (r_ui - x_u.y_i)^2 + reg * (sum n_u |x_u|^2 +
 sum n_i |y_i|^2), n counting a user's or an item's rating rows; every row
-counts, repeats included, and there is no bias term. It is fitted with the
-half-steps of :mod:`shelfwise.operators.alternating`, which add up a key's rows
-in parts: the same job serves a book with a handful of ratings and one with a
-tenth of all rows.
+counts, repeats included, and there is no bias term. Spark's own ALS fits it: ratings
+stay packed on the executors, twelve bytes or so each, and only factors travel.
+Single half-steps, and fits from given factors, are in
+:mod:`shelfwise.operators.alternating`.
 
 Items must be integer ids; the recommender numbers canonical ISBNs with a
 frequency dictionary (see :mod:`shelfwise.operators.indexing`) and maps
@@ -16,16 +16,22 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+from pyspark.ml.recommendation import ALS
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from shelfwise.operators import alternating
+from shelfwise.session import scratch_root
 from shelfwise.sources.tables import snapshot
 
 DEFAULT_RANK = 10
 DEFAULT_MAX_ITER = 10
 DEFAULT_REG = 0.01
 DEFAULT_SEED = 42
+#: Blocks per side at least, and ratings in a block on average at most.
+LEAST_BLOCKS = 12
+BLOCK_RATINGS = 1 << 21
+#: Sweeps after which factors are written, so that a lost executor costs no more, and shuffle files go.
+SWEEPS_PER_CHECKPOINT = 2
 
 
 @dataclass
@@ -46,6 +52,16 @@ class FactorModel:
         return cls(spark.read.parquet(f"{path}/users"), spark.read.parquet(f"{path}/items"))
 
 
+def _fit(ratings: DataFrame, user_col: str, item_col: str, rating_col: str, user_blocks: int | None,
+         item_blocks: int | None, **settings: int | float | bool) -> FactorModel:
+    scratch_root(ratings.sparkSession)
+    blocks = max(LEAST_BLOCKS, -(-ratings.count() // BLOCK_RATINGS))
+    als = ALS(userCol=user_col, itemCol=item_col, ratingCol=rating_col, numUserBlocks=user_blocks or blocks,
+              numItemBlocks=item_blocks or blocks, checkpointInterval=SWEEPS_PER_CHECKPOINT, **settings)
+    model = als.fit(ratings.select(user_col, item_col, F.col(rating_col).cast("float").alias(rating_col)))
+    return FactorModel(snapshot(model.userFactors), snapshot(model.itemFactors))
+
+
 def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
             reg: float = DEFAULT_REG, seed: int = DEFAULT_SEED, user_col: str = "user_id",
             item_col: str = "item_idx", rating_col: str = "rating",
@@ -54,13 +70,11 @@ def fit_als(train: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_
 
     Each of ``max_iter`` sweeps renews every item's factors and then every
     user's. The block counts set how many partitions each side is solved in;
-    Spark decides when they are left out. An empty training set cannot be
-    fitted; callers skip the fit instead.
+    they follow the number of ratings when left out. An empty training set cannot
+    be fitted; callers skip the fit instead.
     """
-    start = snapshot(alternating.seeded_start(train.select(F.col(user_col).alias("id")).distinct(), rank, seed))
-    items, users = alternating.sweeps(train, start, rank, reg, max_iter, item_col, user_col, rating_col,
-                                      first_blocks=num_item_blocks, second_blocks=num_user_blocks)
-    return FactorModel(users, items)
+    return _fit(train, user_col, item_col, rating_col, num_user_blocks, num_item_blocks,
+                rank=rank, maxIter=max_iter, regParam=reg, seed=seed)
 
 
 def fit_reading(reads: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFAULT_MAX_ITER,
@@ -74,9 +88,8 @@ def fit_reading(reads: DataFrame, rank: int = DEFAULT_RANK, max_iter: int = DEFA
     An empty table cannot be fitted.
     """
     pairs = snapshot(reads.groupBy(user_col, item_col).agg(F.count(F.lit(1)).alias("times")))
-    start = snapshot(alternating.seeded_start(pairs.select(F.col(user_col).alias("id")).distinct(), rank, seed))
-    items, users = alternating.sweeps(pairs, start, rank, reg, max_iter, item_col, user_col, "times", all_pairs=True)
-    return FactorModel(users, items)
+    return _fit(pairs, user_col, item_col, "times", None, None, rank=rank, maxIter=max_iter, regParam=reg, seed=seed,
+                implicitPrefs=True, alpha=1.0)
 
 
 def dot(a: Column, b: Column) -> Column:

@@ -68,6 +68,15 @@ def test_one_book_with_half_of_all_rows(spark):
     assert set(items) == set(range(38))
 
 
+def test_a_fit_takes_few_jobs_per_sweep(spark):
+    # Made-up ratings. Each job costs time whatever the data, so sweeps share them.
+    train = spark.createDataFrame([(k % 70, k % 37, k % 10) for k in range(3000)], "user_id int, item_idx int, rating int")
+    spark.sparkContext.setJobGroup("one fit", "one fit")
+    fz.fit_als(train, rank=4, max_iter=10)
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert 0 < len(spark.sparkContext.statusTracker().getJobIdsForGroup("one fit")) <= 30
+
+
 def test_factor_table_covers_train_users_and_items(spark, fitted):
     prepared, model = fitted
     table = fz.factor_table(model, prepared.dictionary)
