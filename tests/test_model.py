@@ -341,3 +341,29 @@ def test_users_without_a_taste_get_the_first_items():
     rows = best.rows().to_pydict()
     first = {u: [i for o, i in zip(rows["user"], rows["item"]) if o == u] for u in range(300)}
     assert first.pop(7) == [1, 2, 3, 4, 5] and all(items == [0, 1, 2, 3, 4] for items in first.values())
+
+
+def test_top_items_with_short_vectors_equal_ties_and_no_taste():
+    # Made-up whole-number vectors, so that many scores are equal; lengths differ much.
+    rng = np.random.default_rng(5)
+    users = rng.integers(-3, 4, (300, 3)).astype(np.float32)
+    users[::9] = 0
+    items = (rng.integers(-3, 4, (3000, 3)) * rng.integers(0, 4, (3000, 1))).astype(np.float32)
+    seen = np.argwhere(rng.random((300, 3000)) < 0.02)
+    scores = users @ items.T
+    scores[seen[:, 0], seen[:, 1]] = -np.inf
+    best, scored = ranking._Best(np.arange(300), users, 7), 0
+    good = best._good
+
+    def counted(group, all_items, vectors, chosen, *pairs):
+        nonlocal scored
+        scored += len(group) * len(chosen)
+        return good(group, all_items, vectors, chosen, *pairs)
+
+    best._good = counted
+    for block in np.array_split(rng.permutation(3000), 6):
+        pairs = seen[np.isin(seen[:, 1], block)]
+        best.meet(block, items[block], (pairs[:, 0], pairs[:, 1]))
+    expected = np.argsort(-scores, axis=1, kind="stable")[:, :7]
+    assert np.array_equal(best.items.reshape(300, 7), expected)
+    assert scored < scores.size * 0.7
