@@ -238,7 +238,10 @@ def add_starts(rows: DataFrame, files: DataFrame) -> DataFrame:
 
 
 def _checksums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    # A worker that encoded texts before still holds its pieces.
+    _encoder.cache_clear()
     for batch in batches:
+        pa.default_memory_pool().release_unused()
         ids = batch.column("ids")
         data, bounds = memoryview(ids.values.to_numpy().astype("<u4", copy=False)).cast("B"), (4 * ids.offsets.to_numpy().astype(np.int64)).tolist()
         sums = [crc32(data[a:b]) for a, b in zip(bounds[:-1], bounds[1:])]
